@@ -130,3 +130,17 @@ def rule_history(rules: DataFrame) -> DataFrame:
         "column_name", "version", "column_status", "expected_null",
         F.coalesce(prev != F.col("column_status"), F.lit(False)).alias("changed"),
     )
+
+
+def save_column_rules(spark: SparkSession, ws: Workspace, definition: str, version: int,
+                      statuses: list[tuple[str, str]]) -> None:
+    """Append the rule rows of one saved view version: per column its status and expected NULL.
+
+    Rows of older versions stay; each version is its own batch.
+    """
+    rows = [
+        {"definition": definition, "version": version, "ordinal": i + 1, "column_name": name,
+         "column_status": status, "expected_null": status == "Retired"}
+        for i, (name, status) in enumerate(statuses)
+    ]
+    append_records(spark, ws, COLUMN_RULES, f"{definition}-v{version}", rows)

@@ -311,3 +311,72 @@ def legacy_shape_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     runs.append_frame(snapshot, ws, runs.SHAPES, new_run_id("shape"))
     return runs.read_records(spark, ws, runs.SHAPES).select("ordinal", "column_name", "column_type", "nullable")
+
+
+def _single(name: str, shape_cols, mappings, edges=()) -> ViewDefinition:
+    return ViewDefinition(name, f"legacy_{name}", tuple(shape_cols), tuple(mappings), tuple(edges))
+
+
+def view_left_reversed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A LEFT edge drawn from loan_collateral to the root still keeps every application."""
+    from cutover.plans.specs import LegacyColumn
+
+    definition = _single(
+        "application_collateral",
+        [LegacyColumn("application_id", "BIGINT"), LegacyColumn("loan_amount_cents", "BIGINT"),
+         LegacyColumn("collateral_type", "NVARCHAR(MAX)")],
+        [_m("application_id", "loan_application", "application_id"),
+         _m("loan_amount_cents", "loan_application", "loan_amount_cents"),
+         _m("collateral_type", "loan_collateral", "collateral_type")],
+        [JoinEdge("loan_collateral", "application_id", "loan_application", "application_id", "left")],
+    )
+    return compat.build_view(_tables(spark, base_dir), definition)
+
+
+def view_enum_case(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loan status translated inside a view: unknown or differently cased codes give NULL, rows stay."""
+    from cutover.plans.specs import LegacyColumn
+
+    definition = _single(
+        "application_status",
+        [LegacyColumn("application_id", "BIGINT"), LegacyColumn("status_code", "NVARCHAR(MAX)"),
+         LegacyColumn("status", "NVARCHAR(MAX)")],
+        [_m("application_id", "loan_application", "application_id"),
+         _m("status_code", "loan_application", "status_code"),
+         _m("status", "loan_application", "status_code", LOAN_STATUS)],
+    )
+    translations = {LOAN_STATUS: load_translation(read_table(spark, base_dir, "code_translation"), LOAN_STATUS)}
+    return compat.build_view(_tables(spark, base_dir), definition, translations)
+
+
+def view_raw_expression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """View columns given as Spark SQL expressions over the joined tables, a bare NULL included."""
+    from cutover.plans.specs import LegacyColumn
+
+    definition = _single(
+        "applicant_summary",
+        [LegacyColumn("application_id", "BIGINT"), LegacyColumn("applicant_full_name", "NVARCHAR(MAX)"),
+         LegacyColumn("amount_per_month", "BIGINT"), LegacyColumn("legacy_fax", "NVARCHAR(MAX)")],
+        [_m("application_id", "loan_application", "application_id"),
+         ColumnMapping("applicant_full_name", None, "concat(loan_applicant.first_name, ' ', loan_applicant.last_name)"),
+         ColumnMapping("amount_per_month", None, "loan_application.loan_amount_cents div loan_application.term_months"),
+         ColumnMapping("legacy_fax", None, "NULL")],
+        [LOAN_EDGES[0]],
+    )
+    return compat.build_view(_tables(spark, base_dir), definition)
+
+
+def view_cast_truncate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loan columns cast to sized legacy types: NVARCHAR(8) keeps the first 8 characters."""
+    from cutover.plans.specs import LegacyColumn
+
+    definition = _single(
+        "application_short",
+        [LegacyColumn("application_id", "BIGINT"), LegacyColumn("loan_purpose", "NVARCHAR(8)"),
+         LegacyColumn("document_ref_number", "NVARCHAR(8)"), LegacyColumn("interest_rate_bps", "SMALLINT")],
+        [_m("application_id", "loan_application", "application_id"),
+         _m("loan_purpose", "loan_application", "loan_purpose"),
+         _m("document_ref_number", "loan_application", "document_ref_number"),
+         _m("interest_rate_bps", "loan_application", "interest_rate_bps")],
+    )
+    return compat.build_view(_tables(spark, base_dir), definition)
