@@ -98,9 +98,9 @@ def deploy(spark: SparkSession, base_dir: str, ws: Workspace, *, version: int =
     definition = loan_definition(spark, base_dir, retired=retired)
     view = build_loan_view(spark, base_dir, retired=retired)
     compat.register_view(view, definition)
-    bad = [r for r in compat.verify_columns(spark, view, definition).collect() if not r["ok"]]
+    bad = [r[0] for r in compat.column_comparison(spark.table(definition.name), definition) if not r[5]]
     if bad:
-        raise compat.ViewDefinitionError(f"deployed columns differ from the legacy shape at {[r['ordinal'] for r in bad]}")
+        raise compat.ViewDefinitionError(f"deployed columns differ from the legacy shape at {bad}")
     previous = runs.latest_deployments(runs.read_records(spark, ws, runs.DEPLOYMENTS)).where(
         F.col("definition") == VIEW_NAME
     ).collect()

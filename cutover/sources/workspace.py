@@ -106,16 +106,21 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema, keep_batch: bool = False) -> DataFrame:
     """All committed batches of an append-only table, by default without the batch column.
 
     ``schema`` must name the ``batch`` column when ``keep_batch`` is set. A table that has no
     batch yet reads as empty with the given schema.
     """
-    try:
-        df = spark.read.schema(schema).option("basePath", table_dir).parquet(f"{table_dir}/batch=*")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).option("basePath", table_dir).parquet(f"{table_dir}/batch=*")
     return df.select(*[f.name for f in df.schema.fields if keep_batch or f.name != "batch"])
