@@ -14,7 +14,7 @@ Rows of one identity are taken in the given read order. Instead of a window over
 (which would put a hot identity in one task), the first translatable row per identity is found
 with a grouped minimum, whose partial aggregation runs before the shuffle; rows are then classed
 against it. A dry run has no writes, so it does not recognise repeats within the run (each
-repeat counts as would-write), as the legacy tool reported.
+repeat counts as would-write); its would-write count can exceed what an execute writes.
 """
 
 from __future__ import annotations

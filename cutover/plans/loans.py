@@ -19,7 +19,7 @@ from cutover.operators import compat, recon, runs, shape, xmlfield
 from cutover.operators.enums import load_translation
 from cutover.plans.specs import RETIRED, ColumnMapping, JoinEdge, TranslationRef, ViewDefinition
 from cutover.sources.tables import read_table
-from cutover.sources.workspace import Workspace, new_run_id, utc_now
+from cutover.sources.workspace import Workspace, new_run_id, path_exists, utc_now
 
 LOAN_STATUS = TranslationRef("loan_status", 1)
 LEGACY_TABLE = "legacy_loan_application"
@@ -101,9 +101,11 @@ def deploy(spark: SparkSession, base_dir: str, ws: Workspace, *, version: int =
     bad = [r[0] for r in compat.column_comparison(spark.table(definition.name), definition) if not r[5]]
     if bad:
         raise compat.ViewDefinitionError(f"deployed columns differ from the legacy shape at {bad}")
-    previous = runs.latest_deployments(runs.read_records(spark, ws, runs.DEPLOYMENTS)).where(
-        F.col("definition") == VIEW_NAME
-    ).collect()
+    previous = []
+    if path_exists(spark, ws.records(runs.DEPLOYMENTS)):
+        previous = runs.latest_deployments(runs.read_records(spark, ws, runs.DEPLOYMENTS)).where(
+            F.col("definition") == VIEW_NAME
+        ).collect()
     new_columns = [m.legacy_column for m in definition.mappings]
     diff = {"columns_added": "", "columns_removed": "", "columns_reordered": ""}
     if previous:
@@ -156,10 +158,11 @@ def view_verify_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def loan_reconciliation(spark: SparkSession, base_dir: str, *, retired: tuple[str, ...] = (),
-                        compare: list[str] | None = None) -> recon.Reconciliation:
-    """The per-identity comparison of the old table with the (deployed) loan view."""
+                        compare: list[str] | None = None, view: DataFrame | None = None) -> recon.Reconciliation:
+    """The per-identity comparison of the old table with the loan view (built unless given)."""
     old = read_table(spark, base_dir, LEGACY_TABLE)
-    view = build_loan_view(spark, base_dir, retired=retired)
+    if view is None:
+        view = build_loan_view(spark, base_dir, retired=retired)
     return recon.reconcile(old, view, IDENTITY, compare, retired=set(retired))
 
 
@@ -181,7 +184,8 @@ def reconcile_deployed(spark: SparkSession, base_dir: str, ws: Workspace, *, ver
 
     started = utc_now()
     run_id = new_run_id("loan_reconcile")
-    result = loan_reconciliation(spark, base_dir)
+    deployed = spark.table(VIEW_NAME) if spark.catalog.tableExists(VIEW_NAME) else None
+    result = loan_reconciliation(spark, base_dir, view=deployed)
     result_observation = Observation("recon_counts")
     k = F.col("klass")
     observed = recon.Reconciliation(

@@ -11,6 +11,7 @@ from cutover.plans.specs import ColumnLink, TranslationRef
 from cutover.sources.workspace import Workspace
 from cutover.streaming.copy_stream import copied_rows, start_copy_stream, stream_counts
 
+# Translation entries made up for the test: a padded code and an entry without value.
 ENTRIES = [(1, "s", 1, "1", "Active"), (2, "s", 1, "2", "Suspended"), (3, "s", 1, " 3", "Padded"),
            (4, "s", 1, "4", None)]
 REF = TranslationRef("s", 1)
