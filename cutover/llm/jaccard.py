@@ -22,7 +22,7 @@ from cutover.llm.components import connected_components
 
 #: Words in a shingle, and the similarity in percent from which two sets link.
 SHINGLE_WORDS, LEAST_PERCENT = 5, 80
-#: Hashes in a sketch. Of two sets that link, more than half of the sketch is common, but for a chance below 1e-12.
+#: Hashes in a sketch.
 SKETCH = 128
 #: Leaders of each token, and classes in a group of the matrix at most.
 LEADERS, GROUP_CLASSES = 3, 64
@@ -85,8 +85,20 @@ def _text_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _least_common(n: Column) -> Column:
-    """Tokens of a sketch that any partner shares: the exact bound where all its partners' sketches are whole too."""
-    return F.when(n <= SKETCH * LEAST_PERCENT // 100, F.ceil(n * LEAST_PERCENT / 100)).otherwise(F.least(n, F.lit(SKETCH)) / 2).cast("int")
+    """Tokens of the sketch of a set of ``n`` that any partner's sketch shares.
+
+    Where all partners' sketches are whole too, four fifths are common; where only the set's own is, three quarters.
+    A longer set's sketch is a sample of the union. Its common part lies 8.5 standard deviations below the expected
+    one, or lower, with a chance below 1e-12.
+    """
+    part = LEAST_PERCENT / 100
+    deviation = F.sqrt(SKETCH * part * (1 - part) * (1 - SKETCH * part / n))
+    return (
+        F.when(n <= SKETCH * part, F.ceil(n * part))
+        .when(n <= SKETCH, F.ceil(n * (2 - 1 / part)))
+        .otherwise(F.floor(SKETCH * part - 8.5 * deviation))
+        .cast("int")
+    )
 
 
 def shared_tokens(sets: DataFrame) -> DataFrame:
