@@ -1,10 +1,9 @@
 """Near duplicates by a Jaccard join of word shingles, with a token-group matrix.
 
 Copies of a shingle set are one *class*, and all later steps see each class once. A class is known by a sketch, its
-lowest shingle hashes; short texts are in it whole. Similar classes are compared with a few leaders first and so
-gather in groups. Then the token-group matrix takes over: each group keeps the union of its members' tokens, and a
-class is compared with the members of another group only if that union can hold enough of its tokens. Whether two
-classes link is always decided on their whole sets.
+lowest shingle hashes; short texts are in it whole. Similar classes form groups, and a token-group matrix says which
+groups hold a token. A class meets the groups of its rare tokens, and opens one only if the union of its members'
+tokens can hold enough of the class's own. Whether two classes link is always decided on their whole sets.
 """
 
 from __future__ import annotations
@@ -24,8 +23,8 @@ from cutover.llm.components import connected_components
 SHINGLE_WORDS, LEAST_PERCENT = 5, 80
 #: Hashes in a sketch.
 SKETCH = 128
-#: Leaders of each token, and classes in a group of the matrix at most.
-LEADERS, GROUP_CLASSES = 3, 64
+#: Classes in a group of the matrix, and classes that a task compares with one group, about.
+GROUP_CLASSES, GROUP_QUERIES = 64, 2000
 #: Rows up to which the keys of texts to be read again are broadcast; beyond, texts are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 #: Words held at most before the memory starts anew.
@@ -117,60 +116,88 @@ def shared_tokens(sets: DataFrame) -> DataFrame:
     )
 
 
-def _linked(pairs: DataFrame, whole: DataFrame) -> DataFrame:
-    """The pairs ``a``-``b`` of classes whose whole sets are similar enough."""
-    for side in ("a", "b"):
-        pairs = pairs.join(whole.select(F.col("class").alias(side), F.col("hashes").alias(f"{side}_set")), side)
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    union = F.size("a_set") + F.size("b_set") - common
-    return pairs.where(100 * common >= LEAST_PERCENT * union).select("a", "b")
+def group_classes(classes: DataFrame) -> DataFrame:
+    """Put similar classes in one ``group`` of about ``GROUP_CLASSES``: those whose rare tokens lead to the same class."""
+    postings = classes.select(F.explode("rare").alias("token"), "class")
+    order = F.struct(F.xxhash64("class").alias("order"), F.col("class").alias("leader"))
+    leaders = postings.groupBy("token").agg(F.min(order).alias("by"))
+    led = stored(postings.join(leaders, "token").groupBy("class").agg(F.min("by").alias("by")).select("class", "by.leader"), "leaders")
+    parts = led.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_CLASSES).alias("parts"))
+    group = F.xxhash64("leader", F.pmod(F.xxhash64("class", F.lit(1)), F.col("parts")))
+    return stored(led.join(parts, "leader").select("class", group.alias("group")).join(classes, "class"), "grouped_classes")
 
 
-def _sizes_fit(a: str, b: str) -> Column:
-    return (100 * F.col(a) >= LEAST_PERCENT * F.col(b)) & (100 * F.col(b) >= LEAST_PERCENT * F.col(a))
+def groups_to_open(grouped: DataFrame) -> DataFrame:
+    """The token-group matrix at work: each ``class`` with every ``group`` that may hold a partner.
 
-
-def leader_pairs(classes: DataFrame) -> DataFrame:
-    """Each class with the leaders of its rare tokens; a few pairs a class, however common the tokens are."""
-    postings = classes.select(F.explode("rare").alias("token"), "class", "n")
-    order = [F.struct(F.xxhash64("class", F.lit(seed)).alias("order"), F.col("class").alias("leader"), F.col("n").alias("leader_n")) for seed in range(LEADERS)]
-    leaders = postings.groupBy("token").agg(F.array_distinct(F.array(*(F.min(one) for one in order))).alias("leaders"))
-    met = postings.join(leaders, "token").select("class", "n", F.explode("leaders").alias("by"))
-    pairs = met.select("class", "n", "by.leader", "by.leader_n").where(_sizes_fit("n", "leader_n") & (F.col("class") != F.col("leader")))
-    return pairs.select(F.least("class", "leader").alias("a"), F.greatest("class", "leader").alias("b")).distinct()
-
-
-def matrix_pairs(classes: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of classes in different groups that the token-group matrix leaves open.
-
-    A group holds up to ``GROUP_CLASSES`` classes of one component. A class meets groups of other components through
-    its rare tokens. It opens a group when sizes fit and the group's token union holds as many of the class's tokens
-    as a partner must share.
+    A column of the matrix names the groups that hold a token. A class meets the groups of its rare tokens; of two
+    classes only one meets the other's group. Groups whose sets are all too small or too large are left out.
     """
-    placed = classes.join(components, F.col("class") == F.col("node"), "left").select(
-        "class", "n", "tokens", "rare", F.coalesce("component", "class").alias("component")
-    )
-    sizes = placed.groupBy("component").agg(F.ceil(F.count("*") / GROUP_CLASSES).alias("groups"))
-    placed = stored(
-        placed.join(sizes, "component").withColumn("group", F.xxhash64("component", F.pmod(F.xxhash64("class"), F.col("groups")))), "grouped_classes"
-    )
-    matrix = stored(
-        placed.groupBy("group", "component").agg(
-            F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union"), F.min("n").alias("low"), F.max("n").alias("high")
-        ), "token_groups",
-    )
-    columns = placed.select("group", F.col("component").alias("other"), F.explode("rare").alias("token")).distinct()
-    met = placed.select("class", "n", "component", F.explode("rare").alias("token")).join(columns, "token")
-    met = met.where("component < other").select("class", "n", "group").distinct()
+    tokens = grouped.select("class", "n", F.col("group").alias("own"), F.explode("rare").alias("token"))
+    columns = tokens.groupBy("token").agg(F.collect_set("own").alias("groups"))
+    met = tokens.join(columns, "token").groupBy("class", "n", "own").agg(F.array_distinct(F.flatten(F.collect_set("groups"))).alias("groups"))
+    met = met.select("class", "n", F.explode(F.filter("groups", lambda group: group >= F.col("own"))).alias("group"))
+    sizes = grouped.groupBy("group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     fits = (100 * F.col("high") >= LEAST_PERCENT * F.col("n")) & (100 * F.col("n") >= LEAST_PERCENT * F.col("low"))
-    bounded = met.join(matrix.select("group", "union", "low", "high"), "group").where(fits)
-    opened = bounded.join(placed.select("class", "tokens"), "class").where(
-        F.size(F.array_intersect("tokens", "union")) >= _least_common(F.col("n"))
-    ).select("class", "n", "group")
-    members = placed.select("group", F.col("class").alias("member"), F.col("n").alias("member_n"))
-    return opened.join(members, "group").where(_sizes_fit("n", "member_n")).select(
-        F.least("class", "member").alias("a"), F.greatest("class", "member").alias("b")
-    ).distinct()
+    return met.join(sizes, "group").where(fits).select("class", "group")
+
+
+def _links_in_group(queries: list[tuple[int, np.ndarray]], members: list[tuple[int, np.ndarray]]) -> list[tuple[int, int]]:
+    """Links between queries and members of one group, without those that others already imply."""
+    owner = np.repeat(np.arange(len(members)), [len(tokens) for _, tokens in members])
+    tokens = np.concatenate([tokens for _, tokens in members])
+    order = np.argsort(tokens, kind="stable")
+    tokens, owner = tokens[order], owner[order]
+    union = np.unique(tokens)
+    sizes = np.array([len(tokens) for _, tokens in members])
+    root = {name: name for name, _ in (*queries, *members)}
+
+    def find(name: int) -> int:
+        while root[name] != name:
+            root[name] = name = root[root[name]]
+        return name
+
+    links = []
+    for name, own in queries:
+        place = np.minimum(np.searchsorted(union, own), len(union) - 1)
+        held = own[union[place] == own]
+        if 100 * len(held) < LEAST_PERCENT * len(own):
+            continue  # the group's token union can't hold a partner
+        first, last = np.searchsorted(tokens, held), np.searchsorted(tokens, held, side="right")
+        spans = last - first
+        at = np.repeat(first - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
+        common = np.bincount(owner[at], minlength=len(members))
+        for member in np.flatnonzero(100 * common >= LEAST_PERCENT * (len(own) + sizes - common)):
+            a, b = find(name), find(members[member][0])
+            if a != b:
+                root[a] = b
+                links.append((name, members[member][0]))
+    return links
+
+
+def open_groups(opened: DataFrame, grouped: DataFrame, whole: DataFrame) -> DataFrame:
+    """Compare each class with the members of the groups it opens, on whole sets; returns links ``a``-``b``.
+
+    The classes that open one group are dealt in parts, so that a task holds ``GROUP_QUERIES`` of them.
+    """
+    opened = stored(opened, "groups_to_open")
+    parts = opened.groupBy("group").agg(F.ceil(F.count("*") / GROUP_QUERIES).alias("parts"))
+    queries = opened.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("class", F.lit(2)), F.col("parts"))).drop("parts")
+    members = grouped.select("group", "class").join(parts, "group").select(
+        "group", "class", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part")
+    )
+
+    def compare(queries: pa.Table, members: pa.Table) -> pa.Table:
+        sides = [
+            [(name, np.array(tokens, "i8")) for name, tokens in zip(t["class"].to_pylist(), (x.values.to_numpy() for x in t["hashes"]))]
+            for t in (queries, members)
+        ]
+        links = _links_in_group(*sides) if all(sides) else []
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    columns = ("group", "part", "class", "hashes")
+    sides = [side.join(whole, "class").select(*columns).toDF(*columns).groupBy("group", "part") for side in (queries, members)]
+    return sides[0].cogroup(sides[1]).applyInArrow(compare, "a bigint, b bigint")
 
 
 def similar_groups(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -192,9 +219,8 @@ def similar_groups(docs: DataFrame, id_column: str, text_column: str) -> DataFra
     again = rows.join(keys, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left_semi")
     whole = stored(_sets(again, whole=True).dropDuplicates(["class"]).select("class", "hashes"), "shingle_sets")
 
-    near = stored(_linked(leader_pairs(classes), whole), "leader_links")
-    further = _linked(matrix_pairs(classes, connected_components(near)), whole)
-    components = connected_components(near.union(further))
+    grouped = group_classes(classes)
+    components = connected_components(open_groups(groups_to_open(grouped), grouped, whole))
 
     placed = sets.select("id", "n", "class").join(components, F.col("class") == F.col("node"), "left").select(
         "id", "n", F.coalesce("component", "class").alias("component")
