@@ -20,6 +20,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 BATCH_BYTES = 2_000_000
 #: Words held at most before the memory starts anew.
 KNOWN_WORDS = 1_000_000
+#: Characters of a word that is encoded by single steps.
+SHORT_WORD = 32
 
 # Every round looks at the words that still have a pair to merge and contracts the pair of lowest rank in each: the
 # leftmost, and in the same round the next ones of that rank that do not overlap it, as single steps would do in turn. (A
@@ -52,6 +54,30 @@ WITH RECURSIVE tokens AS (
 SELECT word, list(id ORDER BY position) AS ids FROM tokens WHERE best IS NULL GROUP BY word ORDER BY word
 """
 
+# The same for short words, where single steps are few: contracts the leftmost pair of lowest rank only. ``best`` packs
+# rank and position into one number, so that its minimum is that pair.
+ENCODE_SHORT = """
+WITH RECURSIVE tokens AS (
+    SELECT word, position, id, min(pair::BIGINT << 32 | position) OVER (PARTITION BY word) AS best
+    FROM (SELECT word, position, id, lead(id) OVER (PARTITION BY word ORDER BY position) AS next_id FROM letters)
+    LEFT JOIN merges USING (id, next_id)
+  UNION ALL
+    SELECT word, position, id, min(pair::BIGINT << 32 | position) OVER (PARTITION BY word) AS best
+    FROM (
+        SELECT word, position, CASE WHEN position = best & 4294967295 THEN (best >> 32)::INTEGER ELSE id END AS id,
+               lead(CASE WHEN position = best & 4294967295 THEN (best >> 32)::INTEGER ELSE id END) OVER in_word AS next_id
+        FROM (
+            SELECT word, position, id, best, lag(position) OVER (PARTITION BY word ORDER BY position) AS before
+            FROM tokens WHERE best IS NOT NULL
+        )
+        WHERE before IS DISTINCT FROM best & 4294967295
+        WINDOW in_word AS (PARTITION BY word ORDER BY position)
+    )
+    LEFT JOIN merges USING (id, next_id)
+)
+SELECT word, list(id ORDER BY position) AS ids FROM tokens WHERE best IS NULL GROUP BY word ORDER BY word
+"""
+
 DECODE = """
 SELECT text, string_agg(letters, '' ORDER BY position) AS letters
 FROM ids JOIN vocabulary USING (id) GROUP BY text ORDER BY text
@@ -73,7 +99,7 @@ class BytePairs:
         with open(rank_file, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
         self._find = regex.compile(SPLIT).findall
-        self._letters = np.array([ranks[bytes([byte])] for byte in range(256)], "i8")
+        self._letters = np.array([ranks[bytes([byte])] for byte in range(256)], "i4")
         merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
             for token, rank in ranks.items()
@@ -81,7 +107,7 @@ class BytePairs:
             if token[:cut] in ranks and token[cut:] in ranks
         ]
         self._duck = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
-        left, right, rank = (pa.array(column) for column in zip(*merges))
+        left, right, rank = (pa.array(column, pa.int32()) for column in zip(*merges))
         self._load("merges", pa.table({"id": left, "next_id": right, "pair": rank}))
         # Bytes as characters of the same number: their order is kept and any byte is allowed.
         words = pa.table({"id": pa.array(ranks.values()), "letters": pa.array([t.decode("latin-1") for t in ranks])})
@@ -101,18 +127,21 @@ class BytePairs:
         if len(self._known) + len(new) > KNOWN_WORDS:
             self._known.clear()
             new = distinct
-        if new:
-            self._learn(sorted(new))
+        for query, words in (
+            (ENCODE_SHORT, [word for word in new if len(word) <= SHORT_WORD]), (ENCODE, [word for word in new if len(word) > SHORT_WORD])
+        ):
+            if words:
+                self._learn(query, words)
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, query: str, words: list[str]) -> None:
         raw = [word.encode() for word in words]
         sizes = np.array([len(word) for word in raw])
         word = np.repeat(np.arange(len(raw)), sizes)
         position = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1
         ids = self._letters[np.frombuffer(b"".join(raw), "u1")]
-        self._duck.register("letters", pa.table({"word": word, "position": position, "id": ids}))
-        found = self._duck.sql(ENCODE).to_arrow_table().column("ids").combine_chunks()
+        self._duck.register("letters", pa.table({"word": word.astype("i4"), "position": position.astype("i4"), "id": ids}))
+        found = self._duck.sql(query).to_arrow_table().column("ids").combine_chunks()
         self._duck.unregister("letters")
         flat, ends = found.flatten().to_numpy().astype("<u4").tobytes(), found.offsets.to_numpy() * 4
         self._known.update((w, flat[a:b]) for w, a, b in zip(words, ends.tolist(), ends[1:].tolist()))
