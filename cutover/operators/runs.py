@@ -77,6 +77,15 @@ def run_record(run_id: str, definition: str, mode: str, started_at: _dt.datetime
     }
 
 
+def utc_instants(df: DataFrame) -> DataFrame:
+    """``df`` with its zone-less times, which are stored in UTC, as timestamps; independent of the session's zone."""
+    zoned = {
+        f.name: F.from_utc_timestamp(F.col(f.name).cast("timestamp"), F.current_timezone())
+        for f in df.schema.fields if f.dataType.simpleString() == "timestamp_ntz"
+    }
+    return df.withColumns(zoned) if zoned else df
+
+
 def numbered(df: DataFrame, order: list) -> DataFrame:
     """Number records 1..n in ``order`` as ``position``.
 
@@ -92,20 +101,20 @@ def run_history(runs: DataFrame, definition: str, mode: str | None = None) -> Da
     if mode is not None:
         cond = cond & (F.col("mode") == F.lit(mode))
     listed = numbered(runs.where(cond), [F.col("started_at").desc(), F.col("rows_read").desc_nulls_last()])
-    return listed.select("position", "definition", "mode", "started_at", "outcome", "rows_read", "rows_written")
+    return utc_instants(listed.select("position", "definition", "mode", "started_at", "outcome", "rows_read", "rows_written"))
 
 
 def reconciliation_history(records: DataFrame, definition: str) -> DataFrame:
     """Reconciliation runs of one view definition, oldest first, numbered from 1."""
     listed = numbered(records.where(F.col("definition") == F.lit(definition)), [F.col("started_at"), F.col("version")])
-    return listed.select("position", "version", "started_at", "rows_matched", "rows_with_column_mismatch")
+    return utc_instants(listed.select("position", "version", "started_at", "rows_matched", "rows_with_column_mismatch"))
 
 
 def latest_deployments(deployments: DataFrame) -> DataFrame:
     """Per definition, the completed deploy with the latest start (ties: higher version)."""
     done = deployments.where((F.col("mode") == "deploy") & (F.col("outcome") == "completed"))
     top = done.groupBy("definition").agg(F.max(F.struct("started_at", "version")).alias("top"))
-    return top.select("definition", F.col("top.version").alias("version"), F.col("top.started_at").alias("started_at"))
+    return utc_instants(top.select("definition", F.col("top.version").alias("version"), F.col("top.started_at").alias("started_at")))
 
 
 def eligible_requests(requests: DataFrame, deployments: DataFrame) -> DataFrame:

@@ -370,14 +370,14 @@ def account_retirement_execute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Record every closed account in the audit table; return the appended audit rows."""
     ws = Workspace.isolated(spark, "account_retirement")
     run_retirement(spark, base_dir, ws, "account_retirement")
-    return _audit_appended(spark, base_dir, ws)
+    return runs.utc_instants(_audit_appended(spark, base_dir, ws))
 
 
 def customer_retirement_joined(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retire closed customers from the account-customer join, each customer at most once."""
     ws = Workspace.isolated(spark, "customer_retirement")
     run_retirement(spark, base_dir, ws, "customer_retirement")
-    return _audit_appended(spark, base_dir, ws)
+    return runs.utc_instants(_audit_appended(spark, base_dir, ws))
 
 
 def _run_counts(spark: SparkSession, ws: Workspace, run_id: str) -> DataFrame:

@@ -1,93 +1,115 @@
-"""Join assembly of a view definition: breadth-first order from the root over undirected edges.
+"""How the tables of a view hang together: a tree from the root table, and its rows.
 
-This works on the definition (a handful of edges), not on data: it decides the logical join
-order, and Spark's optimizer then picks each join's physical strategy.
+The tree decides which rows match which, on a handful of definitions. How each join runs is up to Spark.
 """
 
 from __future__ import annotations
 
-from collections import deque
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 from cutover.plans.specs import JoinEdge
 
 
 class JoinGraphError(ValueError):
-    """A referenced table cannot be reached from the root through the edges."""
+    """A table of the view has no path of edges to the root."""
 
 
 @dataclass(frozen=True)
-class JoinStep:
-    """Table joined at ``step`` (1-based) through ``edge``; the edge's type applies to it."""
+class Link:
+    """``table`` hangs from ``above`` by ``edge``."""
 
-    step: int
     table: str
+    above: str
     edge: JoinEdge
 
+    @property
+    def optional(self) -> bool:
+        return self.edge.join_type == "left"
+
 
 @dataclass(frozen=True)
-class JoinPlan:
+class JoinTree:
+    """Links in joining order, and the ``spare`` edges between tables that other edges join."""
+
     root: str
-    steps: tuple[JoinStep, ...]
-    dropped: tuple[JoinEdge, ...]
+    links: tuple[Link, ...]
+    spare: tuple[JoinEdge, ...] = ()
+
+    def without_unread(self, read: set[str]) -> JoinTree:
+        """Leave out LEFT-joined tables that no live column reads and no kept table needs.
+
+        They can only repeat rows, which a view whose columns of them are Retired must not do.
+        """
+        kept: list[Link] = []
+        for link in reversed(self.links):
+            if link.table in read or not link.optional or any(k.above == link.table for k in kept):
+                kept.insert(0, link)
+        return JoinTree(self.root, tuple(kept), self.spare)
+
+    def rows(self, tables: Mapping[str, DataFrame], use_spare: bool = False) -> DataFrame:
+        """Join the tables; each is aliased by its name.
+
+        A branch is put together before it meets the table above it. So a large root is joined once for each
+        branch, and not once for each table. An inner join below an optional table filters the root's rows too; it
+        waits for the root.
+        """
+        frame, held, waiting = self._branch(self.root, tables, use_spare, False)
+        while waiting:
+            link = waiting.pop(0)
+            branch, names, more = self._branch(link.table, tables, use_spare, False)
+            frame = frame.join(branch, self._condition(link, held, names, use_spare), "inner")
+            held, waiting = held | names, waiting + more
+        return frame
+
+    def _branch(self, top: str, tables, use_spare: bool, optional: bool) -> tuple[DataFrame, set[str], list[Link]]:
+        frame, held, waiting = tables[top].alias(top), {top}, []
+        for link in (link for link in self.links if link.above == top):
+            if optional and not link.optional:
+                waiting.append(link)
+                continue
+            branch, names, more = self._branch(link.table, tables, use_spare, optional or link.optional)
+            frame = frame.join(branch, self._condition(link, held, names, use_spare), link.edge.join_type)
+            held, waiting = held | names, waiting + more
+        return frame, held, waiting
 
+    def _condition(self, link: Link, left: set[str], right: set[str], use_spare: bool) -> Column:
+        condition = _matches(link.edge)
+        for edge in self.spare if use_spare else ():
+            ends = {edge.left_table, edge.right_table}
+            if ends & left and ends & right:
+                condition &= _matches(edge)
+        return condition
 
-def join_order(tables: list[str], edges: list[JoinEdge], root: str) -> JoinPlan:
-    """Visit tables breadth-first from ``root``; a table's neighbours are taken in edge order.
 
-    Edges count in both directions for reachability, but the ON condition keeps the sides as
-    authored, and the join type always applies to the table being joined in (so a LEFT edge
-    drawn from child to root still keeps every root row). An edge reaching an already-joined
-    table is dropped. Only edges between ``tables`` are considered.
-    """
-    known = set(tables) | {root}
-    adjacency: dict[str, list[tuple[str, JoinEdge]]] = {t: [] for t in known}
-    for edge in edges:
-        if edge.left_table in known and edge.right_table in known:
-            adjacency[edge.left_table].append((edge.right_table, edge))
-            adjacency[edge.right_table].append((edge.left_table, edge))
-    visited, steps, used = {root}, [], set()
-    queue = deque([root])
-    while queue:
-        current = queue.popleft()
-        for neighbour, edge in adjacency[current]:
-            if neighbour in visited:
-                continue
-            visited.add(neighbour)
-            used.add(id(edge))
-            steps.append(JoinStep(len(steps) + 1, neighbour, edge))
-            queue.append(neighbour)
-    unreachable = sorted(known - visited)
-    if unreachable:
-        raise JoinGraphError(f"tables not reachable through the join graph: {unreachable}")
-    dropped = tuple(e for e in edges if id(e) not in used and e.left_table in known and e.right_table in known)
-    return JoinPlan(root, tuple(steps), dropped)
-
-
-def prune_unused_left_leaves(plan: JoinPlan, needed: set[str]) -> JoinPlan:
-    """Drop LEFT-joined tables that no live column reads and nothing else hangs from.
-
-    Such a join can add rows (several matches) but never removes one, and nothing reads it, so
-    leaving it out is what a view with Retired columns means: their tables are not joined.
-    Inner joins stay, because they filter rows.
-    """
-    steps = list(plan.steps)
-    changed = True
-    while changed:
-        changed = False
-        for step in reversed(steps):
-            if step.table in needed or step.edge.join_type != "left":
-                continue
-            others = [s for s in steps if s is not step]
-            if any(_parent(s, steps) == step.table for s in others):
-                continue
-            steps.remove(step)
-            changed = True
-            break
-    renumbered = tuple(JoinStep(i + 1, s.table, s.edge) for i, s in enumerate(steps))
-    return JoinPlan(plan.root, renumbered, plan.dropped)
+def _matches(edge: JoinEdge) -> Column:
+    return F.col(f"{edge.left_table}.{edge.left_column}") == F.col(f"{edge.right_table}.{edge.right_column}")
 
 
-def _parent(step: JoinStep, steps: list[JoinStep]) -> str:
-    edge = step.edge
-    return edge.left_table if edge.right_table == step.table else edge.right_table
+def join_tree(root: str, tables: set[str], edges: list[JoinEdge]) -> JoinTree:
+    """Hang every table from the root by as few edges as possible; earlier edges win.
+
+    Tables are taken in rings: those next to the root, then those next to these, and so on. An edge may be
+    walked either way, and its type always applies to the table that it adds.
+    """
+    links: dict[str, Link] = {}
+    ring = [root]
+    while ring:
+        reach = [
+            Link(far, near, edge)
+            for near in ring
+            for edge in edges
+            for far in {edge.left_table: [edge.right_table], edge.right_table: [edge.left_table]}.get(near, [])
+        ]
+        ring = []
+        for link in reach:
+            if link.table != root and link.table not in links:
+                links[link.table] = link
+                ring.append(link.table)
+    if apart := sorted(tables - links.keys() - {root}):
+        raise JoinGraphError(f"no edges lead from {root} to {', '.join(apart)}")
+    used = [link.edge for link in links.values()]
+    return JoinTree(root, tuple(links.values()), tuple(e for e in edges if not any(e is u for u in used)))

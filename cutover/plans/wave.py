@@ -105,7 +105,7 @@ def migration_wave(spark: SparkSession, base_dir: str, ws: Workspace | None = No
             try:
                 outcome, read, written, detail = step.run()
             except Exception as exc:
-                outcome, read, written, detail = "failed", None, None, type(exc).__name__ + ": " + str(exc)[:200]
+                outcome, read, written, detail = "failed", None, None, type(exc).__name__ + ": " + str(exc)
         results[step.name] = outcome
         rows.append((i, step.name, outcome, read, written, detail))
     return spark.createDataFrame(rows, WAVE_SCHEMA)

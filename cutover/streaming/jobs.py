@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cutover.operators import enums
+from cutover.operators import enums, runs
 from cutover.plans import bank
 from cutover.sources.tables import declared_schema, read_table, table_path
 from cutover.sources.workspace import Workspace
@@ -44,4 +44,4 @@ def retirement_stream(spark: SparkSession, base_dir: str, ws: Workspace | None =
         query = start_retirement_stream(spark, _arrivals(base_dir, "bank_account"), declared_schema("bank_account"),
                                         "account_retirement", spec, entries, audit, ws)
         query.awaitTermination()
-    return audit.appended(spark)
+    return runs.utc_instants(audit.appended(spark))

@@ -4,7 +4,7 @@ import pytest
 
 from cutover.functions.types import engine_type
 from cutover.operators import compat, shape
-from cutover.plans.joins import JoinGraphError, join_order
+from cutover.plans.joins import JoinGraphError, join_tree
 from cutover.plans.specs import ColumnMapping, JoinEdge, LegacyColumn, ViewDefinition
 
 
@@ -37,12 +37,42 @@ def test_join_order_drops_edges_to_joined_tables():
         JoinEdge("bank_account", "customer_id", "bank_customer", "customer_id", "left", "e3"),
         JoinEdge("bank_account", "account_id", "bank_transaction", "account_id", "inner", "e4"),
     ]
-    plan = join_order(["bank_transaction", "bank_account", "bank_customer", "branch"], edges, "bank_transaction")
-    assert [(s.step, s.table, s.edge.name) for s in plan.steps] == [
-        (1, "bank_account", "e2"), (2, "bank_customer", "e3"), (3, "branch", "e1")]
-    assert [e.name for e in plan.dropped] == ["e4"]
+    tree = join_tree("bank_transaction", {"bank_transaction", "bank_account", "bank_customer", "branch"}, edges)
+    assert [(link.table, link.edge.name) for link in tree.links] == [
+        ("bank_account", "e2"), ("bank_customer", "e3"), ("branch", "e1")]
+    assert [e.name for e in tree.spare] == ["e4"]
     with pytest.raises(JoinGraphError):
-        join_order(["a", "b"], [], "a")
+        join_tree("a", {"a", "b"}, [])
+
+
+def test_inner_join_below_an_optional_table_filters_the_root(spark):
+    edges = [JoinEdge("a", "x", "b", "x", "left"), JoinEdge("b", "y", "c", "y", "inner")]
+    tables = {
+        "a": spark.createDataFrame([(1,), (2,), (3,)], "x int"),
+        "b": spark.createDataFrame([(1, 10), (2, 20)], "x int, y int"),
+        "c": spark.createDataFrame([(10,)], "y int"),
+    }
+    rows = join_tree("a", {"a", "b", "c"}, edges).rows(tables)
+    assert [tuple(r) for r in rows.select("a.x", "c.y").collect()] == [(1, 10)]
+
+
+def test_large_root_is_shuffled_once(spark):
+    edges = [JoinEdge("a", "x", "b", "x"), JoinEdge("b", "y", "c", "y"), JoinEdge("c", "z", "d", "z")]
+    tables = {
+        "a": spark.range(50).selectExpr("id x"), "b": spark.range(9).selectExpr("id x", "id y"),
+        "c": spark.range(9).selectExpr("id y", "id z"), "d": spark.range(9).selectExpr("id z"),
+    }
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tree = join_tree("a", set(tables), edges)
+        assert [link.above for link in tree.links] == ["a", "b", "c"]
+        plan = tree.rows(tables)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    # The outermost join is the root's only one: its left side has no join.
+    assert len(joins) == 3 and all(line.index("Join") > joins[0].index("Join") for line in joins[1:])
 
 
 def test_orphan_tables(spark):
