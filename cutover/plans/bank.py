@@ -163,7 +163,8 @@ def run_copy(spark: SparkSession, base_dir: str, ws: Workspace, job: CopyJob, *,
 
     Execute first checks that every linked column exists in the live source and target (no row
     is read otherwise), writes the translated rows and the set-aside rows as one batch each, and
-    returns the target rows. A dry run writes no target rows and returns its counters.
+    returns the target rows. The batches are named for the job, so a copy that runs again, after a
+    stop or not, replaces them and every row is there once. A dry run writes no target rows and returns its counters.
     """
     started, run_id = utc_now(), new_run_id(job.name)
     source = SOURCES[job.name](spark, base_dir)
@@ -173,7 +174,7 @@ def run_copy(spark: SparkSession, base_dir: str, ws: Workspace, job: CopyJob, *,
     plan = plan_copy(source, list(job.links), _translations(spark, base_dir, job.translation_refs()),
                      absent_as_null=mode != "execute")
     if mode == "execute":
-        done = execute_copy(plan, ws.target(job.name), ws.set_aside(job.name), run_id)
+        done = execute_copy(plan, ws.target(job.name), ws.set_aside(job.name), job.name)
         counts = {"rows_read": done.rows_read, "rows_written": done.rows_written, "rows_flagged": done.rows_flagged}
         outcome = done.outcome
     else:

@@ -98,8 +98,8 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: str) -> str:
     """Write ``df`` as one batch of an append-only table, idempotently.
 
     The batch lands in ``<table_dir>/batch=<batch_id>`` and replaces only that folder, so
-    repeating a batch after a failure (same id) writes its rows once. Spark's file commit
-    makes the batch visible all at once or not at all.
+    repeating a batch after a failure (same id) writes its rows once. ``read_batches`` sees the
+    batch only once its write has finished.
     """
     path = f"{table_dir}/batch={batch_id}"
     df.write.mode("overwrite").parquet(path)
@@ -114,13 +114,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def finished_batches(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders of the batches whose write was committed; Spark marks those with a ``_SUCCESS`` file."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batch=*/_SUCCESS")
+    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(found.getPath().getParent()) for found in fs.globStatus(marks) or [])
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema, keep_batch: bool = False) -> DataFrame:
-    """All committed batches of an append-only table, by default without the batch column.
+    """All finished batches of an append-only table, by default without the batch column.
 
     ``schema`` must name the ``batch`` column when ``keep_batch`` is set. A table that has no
-    batch yet reads as empty with the given schema.
+    finished batch yet reads as empty with the given schema.
     """
-    if not path_exists(spark, table_dir):
+    batches = finished_batches(spark, table_dir)
+    if not batches:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", table_dir).parquet(f"{table_dir}/batch=*")
+    df = spark.read.schema(schema).option("basePath", table_dir).parquet(*batches)
     return df.select(*[f.name for f in df.schema.fields if keep_batch or f.name != "batch"])
