@@ -119,9 +119,10 @@ def licence_notices(docs: DataFrame, id_column: str, text_column: str) -> DataFr
     """
     spark = docs.sparkSession
     known = _known_sentences(spark).select("words", F.concat_ws("/", "name", "part").alias("sentence_id"))
-    numbered = docs.select(
-        F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row_number"), F.posexplode(sentences_of(F.col(text_column))).alias("place", "sentence")
-    ).select("id", "row_number", "place", plain_words(F.col("sentence")).alias("words"))
+    # The number is given before the text is split; all its sentences share it.
+    rows = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row_number"), F.col(text_column).alias("text"))
+    split = rows.select("id", "row_number", F.posexplode(sentences_of(F.col("text"))).alias("place", "sentence"))
+    numbered = split.select("id", "row_number", "place", plain_words(F.col("sentence")).alias("words"))
     found = numbered.join(F.broadcast(known), "words")
     sequences = found.groupBy("row_number", "id").agg(F.sort_array(F.collect_list(F.struct("place", "sentence_id"))).alias("seen"))
 
