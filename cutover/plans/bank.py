@@ -235,6 +235,12 @@ def copy_quarantine_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def customer_quarantine_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer rows the copy sets aside, with the source columns that did not translate."""
+    aside = copy_plan(spark, base_dir, CUSTOMER_COPY).set_aside()
+    return aside.select("customer_id", F.col("status_enum_id").alias("status_code"), "untranslatable_columns")
+
+
 def copy_counters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows read, written and flagged by the transaction copy, and the run outcome."""
     return copy_plan(spark, base_dir, TRANSACTION_COPY).counters()

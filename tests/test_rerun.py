@@ -28,3 +28,12 @@ def test_byte_order_mark_and_external_type_are_read(spark):
     rows = spark.createDataFrame([(d,) for d in documents], "x string").withColumn("ok", xml_well_formed("x"))
     got = rows.select("ok", F.when(F.col("ok"), xml_node_text(F.col("x"), "/A/B"))).collect()
     assert [tuple(r) for r in got] == [(True, "1"), (True, "2"), (False, None), (None, None)]
+
+
+def test_each_customer_is_copied_or_set_aside(spark, sf001):
+    written = bank.customer_copy_execute(spark, sf001).select("id")
+    aside = bank.customer_quarantine_rows(spark, sf001)
+    assert aside.columns == ["customer_id", "status_code", "untranslatable_columns"] and not aside.isEmpty()
+    both = written.union(aside.select("customer_id"))
+    customers = spark.read.parquet(f"{sf001}/bank_customer.parquet").select("customer_id")
+    assert both.exceptAll(customers).isEmpty() and customers.exceptAll(both).isEmpty()
