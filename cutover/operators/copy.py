@@ -20,8 +20,12 @@ UNTRANSLATABLE = "__untranslatable"
 SOURCE = "__source"
 
 
-class CopyDriftError(RuntimeError):
-    """Linked columns are missing from the live source or target; nothing was written."""
+class DriftError(RuntimeError):
+    """Needed columns are missing from the live source or target; nothing was written."""
+
+    def __init__(self, job: str, missing: list[tuple[str, str]]):
+        super().__init__(f"{job}: columns missing: " + ", ".join(f"{side} {name}" for side, name in missing))
+        self.missing = missing
 
 
 def _quoted(name: str) -> Column:
@@ -117,11 +121,11 @@ def plan_copy(
       NULL, unknown codes and NULL values are untranslatable and the source column is listed,
       in link order, in the row's untranslatable list (a source linked twice is listed twice).
     * ``absent_as_null`` lets a dry run read a source column that does not exist as NULL;
-      otherwise a missing column raises ``CopyDriftError`` before anything is read.
+      otherwise a missing column raises ``DriftError`` before anything is read.
     """
     missing = [c for side, c in missing_columns(links, source.columns, None) if side == "source"]
     if missing and not absent_as_null:
-        raise CopyDriftError(f"source columns missing: {missing}")
+        raise DriftError("copy", [("source", c) for c in missing])
 
     df = source
     values: dict[str, Column] = {}

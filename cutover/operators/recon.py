@@ -112,7 +112,7 @@ class Reconciliation:
         )
 
     def detail(self, cap: int | None = DETAIL_CAP) -> DataFrame:
-        """Discrepancy entries in a fixed order, the first ``cap`` of them numbered from 1.
+        """Discrepancy entries: the first ``cap`` in a fixed order, numbered from 1, or all of them, without number.
 
         Order: old-only identities, then view-only, then common ones (inflated and mismatched
         together); identities sorted by their text; a row's cells in compared-column order.
@@ -148,9 +148,9 @@ class Reconciliation:
             F.explode(F.when(k == MISMATCHED, differing).otherwise(presence)).alias("e")
         ).select("e.*")
         order = [F.col("section"), F.col("identity").asc_nulls_first(), F.col("ordinal")]
-        if cap is not None:
-            entries = entries.orderBy(*order).limit(cap)
-        numbered = entries.withColumn("seq", F.row_number().over(Window.orderBy(*order)).cast("int"))
+        if cap is None:
+            return entries.select("identity", "column_name", "old_value", "view_value")
+        numbered = entries.orderBy(*order).limit(cap).withColumn("seq", F.row_number().over(Window.orderBy(*order)).cast("int"))
         return numbered.select("seq", "identity", "column_name", "old_value", "view_value")
 
 

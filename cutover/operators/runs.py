@@ -11,6 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cutover.plans.specs import ViewDefinition
 from cutover.sources.workspace import Workspace, read_batches, write_batch
 
 RUN_SCHEMA = (
@@ -34,19 +35,21 @@ COLUMN_RULE_SCHEMA = (
     "definition string, version int, ordinal int, column_name string, column_status string, "
     "expected_null boolean"
 )
+VIEW_VERSION_SCHEMA = "definition string, version int, body string"
 SHAPE_SCHEMA = (
     "snapshot string, captured_at timestamp_ntz, ordinal int, column_name string, "
     "column_type string, nullable boolean"
 )
 
-RUNS, DEPLOYMENTS, RECONCILIATIONS, COLUMN_RULES, SHAPES = (
-    "runs", "deployments", "reconciliations", "column_rules", "shapes"
+RUNS, DEPLOYMENTS, RECONCILIATIONS, COLUMN_RULES, VIEW_VERSIONS, SHAPES = (
+    "runs", "deployments", "reconciliations", "column_rules", "view_versions", "shapes"
 )
 _SCHEMAS = {
     RUNS: RUN_SCHEMA,
     DEPLOYMENTS: DEPLOYMENT_SCHEMA,
     RECONCILIATIONS: RECONCILIATION_SCHEMA,
     COLUMN_RULES: COLUMN_RULE_SCHEMA,
+    VIEW_VERSIONS: VIEW_VERSION_SCHEMA,
     SHAPES: SHAPE_SCHEMA,
 }
 
@@ -153,3 +156,20 @@ def save_column_rules(spark: SparkSession, ws: Workspace, definition: str, versi
         for i, (name, status) in enumerate(statuses)
     ]
     append_records(spark, ws, COLUMN_RULES, f"{definition}-v{version}", rows)
+
+
+def saved_view(spark: SparkSession, ws: Workspace, name: str, version: int) -> ViewDefinition | None:
+    """The definition saved as ``version`` of a view, if there is one."""
+    saved = read_records(spark, ws, VIEW_VERSIONS).where((F.col("definition") == name) & (F.col("version") == version)).first()
+    return ViewDefinition.from_json(saved["body"]) if saved else None
+
+
+def save_view(spark: SparkSession, ws: Workspace, definition: ViewDefinition, version: int) -> None:
+    """Save a view version with its column rules. A saved version never changes: another definition is refused."""
+    saved = saved_view(spark, ws, definition.name, version)
+    if saved not in (None, definition):
+        raise ValueError(f"version {version} of {definition.name} is saved with another definition")
+    if saved is None:
+        save_column_rules(spark, ws, definition.name, version, [(m.legacy_column, m.status) for m in definition.mappings])
+        append_records(spark, ws, VIEW_VERSIONS, f"{definition.name}-v{version}",
+                       [{"definition": definition.name, "version": version, "body": definition.to_json()}])

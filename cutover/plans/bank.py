@@ -9,17 +9,18 @@ customers are recorded in the append-only retirement audit table. Each entry poi
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutover.operators import compat, enums, recon, runs
-from cutover.operators.copy import CopyDriftError, CopyPlan, constraint_violations, execute_copy, missing_columns, plan_copy
+from cutover.operators.copy import CopyPlan, DriftError, constraint_violations, execute_copy, missing_columns, plan_copy
 from cutover.operators.retire import AuditLog, RetirementSpec, execute_retirement, plan_retirement
 from cutover.plans.specs import ColumnLink, ColumnMapping, JoinEdge, LegacyColumn, TranslationRef, ViewDefinition
 from cutover.sources.tables import read_table
-from cutover.sources.workspace import Workspace, new_run_id, read_batches, utc_now
+from cutover.sources.workspace import Workspace, finished_batches, new_run_id, read_batches, utc_now
 
 ACCOUNT_TYPE_V1 = TranslationRef("account_type", 1)
 ACCOUNT_STATUS_V1 = TranslationRef("account_status", 1)
@@ -158,6 +159,12 @@ def copy_plan(spark: SparkSession, base_dir: str, job: CopyJob, *, links=None, a
     return plan_copy(source, links, _translations(spark, base_dir, refs), absent_as_null=absent_as_null)
 
 
+def target_columns(spark: SparkSession, ws: Workspace, job: CopyJob) -> list[str]:
+    """Columns of the job's live target table; a target that does not exist yet is created with the job's columns."""
+    written = finished_batches(spark, ws.target(job.name))
+    return spark.read.parquet(*written).columns if written else list(job.target_columns)
+
+
 def run_copy(spark: SparkSession, base_dir: str, ws: Workspace, job: CopyJob, *, mode: str = "execute") -> DataFrame:
     """Run a copy job as ``execute`` or ``dry_run`` and append its run record.
 
@@ -168,9 +175,9 @@ def run_copy(spark: SparkSession, base_dir: str, ws: Workspace, job: CopyJob, *,
     """
     started, run_id = utc_now(), new_run_id(job.name)
     source = SOURCES[job.name](spark, base_dir)
-    missing = missing_columns(list(job.links), source.columns, list(job.target_columns))
+    missing = missing_columns(list(job.links), source.columns, target_columns(spark, ws, job))
     if missing and mode == "execute":
-        raise CopyDriftError(f"{job.name}: linked columns missing: {missing}")
+        raise DriftError(job.name, missing)
     plan = plan_copy(source, list(job.links), _translations(spark, base_dir, job.translation_refs()),
                      absent_as_null=mode != "execute")
     if mode == "execute":
@@ -343,16 +350,20 @@ def audit_log(spark: SparkSession, base_dir: str, ws: Workspace) -> AuditLog:
     return AuditLog(read_table(spark, base_dir, "retirement_audit"), ws.table("retirement_audit"))
 
 
-def run_retirement(spark: SparkSession, base_dir: str, ws: Workspace, job: str, *, mode: str = "execute") -> dict:
+def run_retirement(spark: SparkSession, base_dir: str, ws: Workspace, job: str, *, mode: str = "execute",
+                   source: DataFrame | None = None, audited: DataFrame | None = None) -> dict:
     """Run a retirement job and append its run record; return the run's counts.
 
-    Execute appends the audit rows of this run as one batch; a dry run appends nothing.
+    Execute appends the audit rows of this run as one batch; a dry run appends nothing. ``source`` and ``audited``
+    stand in for the job's own source and for the audit rows of earlier tools.
     """
     spec, source_of = RETIREMENT_SOURCES[job]
     started, run_id = utc_now(), new_run_id(job)
     entries = enums.load_translation(read_table(spark, base_dir, "code_translation"), spec.reason_translation)
     audit = audit_log(spark, base_dir, ws)
-    source = source_of(spark, base_dir)
+    if audited is not None:
+        audit = replace(audit, seed=audited)
+    source = source_of(spark, base_dir) if source is None else source
     if mode == "execute":
         done = execute_retirement(spark, source, spec, entries, audit, started, run_id)
         counts = {"considered": done.considered, "retirement_records_written": done.written,
@@ -369,6 +380,21 @@ def run_retirement(spark: SparkSession, base_dir: str, ws: Workspace, job: str,
     return {"run_id": run_id, **counts}
 
 
+def drift_report(spark: SparkSession, executes: dict[str, Callable[[], tuple[str, int]]]) -> DataFrame:
+    """Run each execute, which gives its outcome and written rows; one row each, with the columns that made it refuse."""
+    rows = []
+    for job, execute in executes.items():
+        missing, error = [], None
+        try:
+            outcome, written = execute()
+        except DriftError as drift:
+            outcome, written, missing, error = "failed", 0, drift.missing, "schema_mismatch"
+        sides = [",".join(sorted(name for at, name in missing if at == side)) for side in ("source", "target")]
+        rows.append((job, *sides, outcome, error, written))
+    return spark.createDataFrame(rows, "job string, missing_source string, missing_target string, outcome string, "
+                                       "error_code string, rows_written bigint")
+
+
 def _audit_appended(spark: SparkSession, base_dir: str, ws: Workspace) -> DataFrame:
     return audit_log(spark, base_dir, ws).appended(spark)
 

@@ -11,6 +11,7 @@ holds. Each entry point takes ``(spark, base_dir)``, ``base_dir`` holding one Pa
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from cutover.operators import compat, recon, runs, shape, xmlfield
 from cutover.operators.enums import load_translation
 from cutover.plans.specs import RETIRED, ColumnMapping, JoinEdge, TranslationRef, ViewDefinition
 from cutover.sources.tables import read_table
-from cutover.sources.workspace import Workspace, new_run_id, path_exists, utc_now
+from cutover.sources.workspace import Workspace, new_run_id, utc_now
 
 LOAN_STATUS = TranslationRef("loan_status", 1)
 LEGACY_TABLE = "legacy_loan_application"
@@ -82,44 +83,67 @@ def _tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 def build_loan_view(spark: SparkSession, base_dir: str, *, retired: tuple[str, ...] = ()) -> DataFrame:
     """The loan compatibility view as a lazy DataFrame."""
-    definition = loan_definition(spark, base_dir, retired=retired)
-    translations = {LOAN_STATUS: load_translation(read_table(spark, base_dir, "code_translation"), LOAN_STATUS)}
-    return compat.build_view(_tables(spark, base_dir), definition, translations)
+    return _view_rows(spark, base_dir, loan_definition(spark, base_dir, retired=retired))
+
+
+def _view_rows(spark: SparkSession, base_dir: str, definition: ViewDefinition) -> DataFrame:
+    refs = {m.translation for m in definition.mappings if m.live and m.translation}
+    entries = read_table(spark, base_dir, "code_translation")
+    return compat.build_view(_tables(spark, base_dir), definition, {ref: load_translation(entries, ref) for ref in refs})
+
+
+def _was_deployed(spark: SparkSession, ws: Workspace, version: int) -> bool:
+    requests = spark.createDataFrame([(1, version)], "request_id long, view_version int")
+    deployments = runs.read_records(spark, ws, runs.DEPLOYMENTS).where(F.col("definition") == VIEW_NAME)
+    return runs.eligible_requests(requests, deployments.withColumnRenamed("version", "view_version")).first()["eligible"]
+
+
+def open_deployed(spark: SparkSession, base_dir: str, ws: Workspace, version: int) -> tuple[ViewDefinition, DataFrame]:
+    """A deployed version of the loan view, from its saved definition, registered in this session.
+
+    Any later session that reaches the workspace gets the same view. A version without a completed deploy is refused.
+    """
+    definition = runs.saved_view(spark, ws, VIEW_NAME, version)
+    if definition is None or not _was_deployed(spark, ws, version):
+        raise PermissionError(f"loan view version {version} has no completed deployment")
+    name = compat.register_view(_view_rows(spark, base_dir, definition), definition, version)
+    return definition, spark.table(name)
 
 
-def deploy(spark: SparkSession, base_dir: str, ws: Workspace, *, version: int = 1, retired: tuple[str, ...] = ()) -> DataFrame:
-    """Validate, build, register and verify the loan view; append a deployment record.
+def _diff_to_live(spark: SparkSession, ws: Workspace, definition: ViewDefinition) -> dict[str, str]:
+    """Columns added to, removed from and reordered against the version deployed last; empty for a first deploy."""
+    deployed = runs.latest_deployments(runs.read_records(spark, ws, runs.DEPLOYMENTS))
+    last = deployed.where(F.col("definition") == definition.name).first()
+    if last is None:
+        return {}
+    before = runs.saved_view(spark, ws, definition.name, last["version"])
+    pair = [(1, [c.name for c in before.shape], [c.name for c in definition.shape])]
+    row = shape.column_diff(spark.createDataFrame(pair, "pair_id int, previous array<string>, new array<string>")).first()
+    return {f"columns_{change}": row[change] for change in ("added", "removed", "reordered")}
+
+
+def deploy(spark: SparkSession, base_dir: str, ws: Workspace, *, version: int = 1, retired: tuple[str, ...] = (),
+           definition: ViewDefinition | None = None) -> DataFrame:
+    """Validate, save, register and verify a version of the loan view; append a deployment record.
 
     The mapping must cover every legacy column; the translation version must exist; the view's
-    name differs from the legacy table; after registering, its columns must equal the legacy
-    shape in order and type. The record carries the column diff against the last deployed version.
+    name differs from the legacy table; its columns must equal the legacy shape in order and type.
+    The record carries the column diff against the last deployed version.
     """
-    started = utc_now()
-    definition = loan_definition(spark, base_dir, retired=retired)
-    view = build_loan_view(spark, base_dir, retired=retired)
-    compat.register_view(view, definition)
-    bad = [r[0] for r in compat.column_comparison(spark.table(definition.name), definition) if not r[5]]
+    started, run_id = utc_now(), new_run_id("loan_view_deploy")
+    definition = definition or loan_definition(spark, base_dir, retired=retired)
+    view = _view_rows(spark, base_dir, definition)
+    bad = [r[0] for r in compat.column_comparison(view, definition) if not r[5]]
     if bad:
-        raise compat.ViewDefinitionError(f"deployed columns differ from the legacy shape at {bad}")
-    previous = []
-    if path_exists(spark, ws.records(runs.DEPLOYMENTS)):
-        previous = runs.latest_deployments(runs.read_records(spark, ws, runs.DEPLOYMENTS)).where(
-            F.col("definition") == VIEW_NAME
-        ).collect()
-    new_columns = [m.legacy_column for m in definition.mappings]
-    diff = {"columns_added": "", "columns_removed": "", "columns_reordered": ""}
-    if previous:
-        # The previous version's column list is the legacy order of its mappings.
-        old_columns = new_columns
-        pair = spark.createDataFrame([(1, old_columns, new_columns)], "pair_id int, previous array<string>, new array<string>")
-        row = shape.column_diff(pair).first()
-        diff = {"columns_added": row["added"], "columns_removed": row["removed"], "columns_reordered": row["reordered"]}
-    run_id = new_run_id("loan_view_deploy")
+        raise compat.ViewDefinitionError(f"the view's columns differ from the legacy shape at {bad}")
+    diff = _diff_to_live(spark, ws, definition)
+    runs.save_view(spark, ws, definition, version)
+    name = compat.register_view(view, definition, version)
     runs.append_records(spark, ws, runs.DEPLOYMENTS, run_id, [{
-        "run_id": run_id, "definition": VIEW_NAME, "version": version, "mode": "deploy",
-        "outcome": "completed", "started_at": started, "view_name": VIEW_NAME, **diff,
+        "run_id": run_id, "definition": definition.name, "version": version, "mode": "deploy",
+        "outcome": "completed", "started_at": started, "view_name": name, **diff,
     }])
-    return view
+    return spark.table(name)
 
 
 def loan_view_deploy(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,51 +193,56 @@ def loan_reconciliation(spark: SparkSession, base_dir: str, *, retired: tuple[st
 def reconcile_deployed(spark: SparkSession, base_dir: str, ws: Workspace, *, version: int = 1) -> DataFrame:
     """Reconcile the old table against a deployed loan view version and record the run.
 
-    Refuses when the version has no completed deploy in the workspace, or when the identity is
-    not a legacy column. One pass over both tables yields the counters (observed while the
-    discrepancy detail is written) and the first 500 detail entries; the detail is also exported
-    as JSON, and a reconciliation record with the counts is appended. Returns the recorded counts.
+    The version is compared by its own saved definition and Retired columns. Refuses when it has no completed
+    deploy in the workspace, or when the identity is not a legacy column. Identities that do not match are
+    written once; the counters are taken in that write, whose tasks count once even when they run
+    again. The first 500 discrepancy entries are stored and exported as JSON from there. Returns the recorded counts.
     """
-    requests = spark.createDataFrame([(1, version)], "request_id long, view_version int")
-    deployments = runs.read_records(spark, ws, runs.DEPLOYMENTS).withColumnRenamed("version", "view_version")
-    if not runs.eligible_requests(requests, deployments).first()["eligible"]:
-        raise PermissionError(f"loan view version {version} has no completed deployment")
-    definition = loan_definition(spark, base_dir)
+    definition, view = open_deployed(spark, base_dir, ws, version)
     if IDENTITY not in {c.name for c in definition.shape}:
         raise ValueError(f"identity {IDENTITY!r} is not a legacy column")
 
-    started = utc_now()
-    run_id = new_run_id("loan_reconcile")
-    deployed = spark.table(VIEW_NAME) if spark.catalog.tableExists(VIEW_NAME) else None
-    result = loan_reconciliation(spark, base_dir, view=deployed)
-    result_observation = Observation("recon_counts")
-    k = F.col("klass")
-    observed = recon.Reconciliation(
-        result.frame.observe(
-            result_observation,
-            F.count_if(k == recon.MATCHED).alias("rows_matched"),
-            F.count_if(k == recon.OLD_ONLY).alias("rows_old_only"),
-            F.count_if(k == recon.VIEW_ONLY).alias("rows_view_only"),
-            F.count_if(k == recon.MISMATCHED).alias("rows_with_column_mismatch"),
-            F.count_if(k == recon.INFLATED).alias("rows_inflated"),
-        ),
-        result.identity, result.compare, result.types,
-    )
+    started, run_id = utc_now(), new_run_id("loan_reconcile")
+    result = loan_reconciliation(spark, base_dir, view=view, retired=tuple(definition.retired_columns))
+    observation, k = Observation("recon_counts"), F.col("klass")
+    classes = [recon.MATCHED, recon.OLD_ONLY, recon.VIEW_ONLY, recon.MISMATCHED, recon.INFLATED]
+    tallies = [F.count_if(k == klass).alias(name) for klass, name in zip(classes, recon.COUNT_COLUMNS, strict=True)]
     detail_dir = ws.path("reconciliation_detail", run_id)
-    observed.detail(recon.DETAIL_CAP).write.mode("overwrite").parquet(detail_dir + "/parquet")
-    counts = result_observation.get
-    spark.read.parquet(detail_dir + "/parquet").coalesce(1).write.mode("overwrite").json(detail_dir + "/json")
-    has = any(counts[c] > 0 for c in ("rows_old_only", "rows_view_only", "rows_with_column_mismatch", "rows_inflated"))
+    result.frame.observe(observation, *tallies).where(k != recon.MATCHED).write.parquet(f"{detail_dir}/identities")
+    counts = observation.get
+    differing = replace(result, frame=spark.read.schema(result.frame.schema).parquet(f"{detail_dir}/identities"))
+    differing.detail(recon.DETAIL_CAP).write.json(f"{detail_dir}/json")
     runs.append_records(spark, ws, runs.RECONCILIATIONS, run_id, [{
-        "run_id": run_id, "definition": "loan_view", "version": version, "identity_column": IDENTITY,
+        "run_id": run_id, "definition": VIEW_NAME, "version": version, "identity_column": IDENTITY,
         "started_at": started, "outcome": "completed", **counts,
-        "row_inflation_flagged": counts["rows_inflated"] > 0, "has_discrepancies": has,
+        "row_inflation_flagged": counts["rows_inflated"] > 0,
+        "has_discrepancies": any(counts[c] > 0 for c in recon.COUNT_COLUMNS[1:]),
         "detail_path": detail_dir,
     }])
     recorded = runs.read_records(spark, ws, runs.RECONCILIATIONS).where(F.col("run_id") == run_id)
     return recorded.select(*recon.COUNT_COLUMNS, "row_inflation_flagged", "has_discrepancies")
 
 
+def view_version_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deploy the loan view with and without its Retired columns, then compare each version with the old table.
+
+    Version 3 is saved but never deployed, so it isn't compared and has no counts.
+    """
+    ws = Workspace.isolated(spark, "view_version_reconcile")
+    deploy(spark, base_dir, ws, version=1)
+    deploy(spark, base_dir, ws, version=2, retired=RETIRED_IN_V2)
+    runs.save_view(spark, ws, loan_definition(spark, base_dir), 3)
+    rows = []
+    for version in (1, 2, 3):
+        retired = len(runs.saved_view(spark, ws, VIEW_NAME, version).retired_columns)
+        done = _was_deployed(spark, ws, version)
+        counts = reconcile_deployed(spark, base_dir, ws, version=version).first() if done else {}
+        values = [counts[c] if done else None for c in recon.COUNT_COLUMNS]
+        rows.append((version, retired, "completed" if done else "not_deployed", *values))
+    counters = ", ".join(f"{c} bigint" for c in recon.COUNT_COLUMNS)
+    return spark.createDataFrame(rows, f"version int, retired_columns int, outcome string, {counters}")
+
+
 def loan_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deploy the loan view, reconcile the old table against it, return the identity counts."""
     ws = Workspace.isolated(spark, "loan_reconcile")
@@ -306,6 +335,22 @@ def recon_xml_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(IDENTITY, "old_value", "view_value", "outcome", F.col("value").alias("xml_value"))
 
 
+def recon_xml_verdict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every mismatched cell that the XML documents cover: which side the old document agrees with."""
+    result, verdicts = loan_reconciliation(spark, base_dir), []
+    for field in XML_FIELDS:
+        found = _lookup(spark, base_dir, result.typed_cells(field.legacy_column), field.legacy_column)
+        value = F.col("value")
+        supports = (F.when(value.isNull(), "undecided").when(value.eqNullSafe(F.col("old_value")), "old")
+                    .when(value.eqNullSafe(F.col("view_value")), "view").otherwise("neither"))
+        verdicts.append(found.select(
+            IDENTITY, F.lit(field.legacy_column).alias("column_name"),
+            *[F.col(c).cast("string").alias(c) for c in ("old_value", "view_value")],
+            "outcome", value.cast("string").alias("xml_value"), supports.alias("supports"),
+        ))
+    return reduce(DataFrame.unionByName, verdicts)
+
+
 def legacy_shape_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Capture the old loan table's shape and store it as a named snapshot; return the shape."""
     ws = Workspace.isolated(spark, "legacy_shape_capture")

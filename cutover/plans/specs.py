@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field
 
 MAPPED = "Mapped"
 RETIRED = "Retired"
@@ -87,3 +88,17 @@ class ViewDefinition:
     @property
     def retired_columns(self) -> set[str]:
         return {m.legacy_column for m in self.mappings if m.status == RETIRED}
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> ViewDefinition:
+        """The definition that ``to_json`` wrote."""
+        stored = json.loads(text)
+        mappings = [
+            ColumnMapping(**m | {"translation": TranslationRef(**m["translation"]) if m["translation"] else None})
+            for m in stored["mappings"]
+        ]
+        return cls(stored["name"], stored["legacy_table"], tuple(LegacyColumn(**c) for c in stored["shape"]),
+                   tuple(mappings), tuple(JoinEdge(**e) for e in stored["edges"]))

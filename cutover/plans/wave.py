@@ -1,8 +1,8 @@
 """One migration wave end to end: checks, copies, retirement, view deploy, reconciliation.
 
-Steps run in order; each names the steps it depends on and runs only when they completed (fully
-or partially). A step that fails, or whose dependency did not complete, leaves its outputs
-unwritten and is reported as ``failed`` or ``skipped``. The wave returns one row per step.
+Steps run in order, each only when the one before completed (fully or partially). So transactions never
+reach a target that refused their accounts. The first step that fails is reported as ``failed``, those after it as
+``skipped``; none of them writes anything. The wave returns one row per step.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ WAVE_SCHEMA = "step int, name string, outcome string, rows_read bigint, rows_wri
 @dataclass(frozen=True)
 class Step:
     name: str
-    after: tuple[str, ...]
     run: Callable[[], tuple[str, int | None, int | None, str]]
 
 
@@ -43,9 +42,9 @@ def migration_wave(spark: SparkSession, base_dir: str, ws: Workspace | None = No
     def translations():
         code_translation = read_table(spark, base_dir, "code_translation")
         dangling = enums.dangling_references(bank.translation_references(spark), code_translation).collect()
-        used = {(ref.table, ref.version) for _, ref in bank.JOB_TRANSLATIONS}
-        problems = [r for r in enums.entry_problems(code_translation).collect()
-                    if (r["translation_table"], r["version"]) in used and r["problem"] != "missing_value"]
+        used = bank.translation_references(spark).select("translation_table", "version").distinct()
+        entries = code_translation.join(F.broadcast(used), ["translation_table", "version"], "left_semi")
+        problems = enums.entry_problems(entries).where(F.col("problem") != "missing_value").collect()
         issues = [f"{r['job']}:{r['translation_table']}:{r['version']}" for r in dangling]
         issues += [f"{r['translation_table']}:{r['version']}:{r['problem']}" for r in problems]
         return ("failed" if issues else "completed", None, None, ",".join(issues))
@@ -55,7 +54,7 @@ def migration_wave(spark: SparkSession, base_dir: str, ws: Workspace | None = No
         for job in (bank.CUSTOMER_COPY, bank.ACCOUNT_COPY, bank.TRANSACTION_COPY):
             source = bank.SOURCES[job.name](spark, base_dir)
             missing += [f"{job.name}:{side}:{c}" for side, c in
-                        missing_columns(list(job.links), source.columns, list(job.target_columns))]
+                        missing_columns(list(job.links), source.columns, bank.target_columns(spark, ws, job))]
         return ("failed" if missing else "completed", None, None, ",".join(missing))
 
     def copy(job: bank.CopyJob):
@@ -87,25 +86,25 @@ def migration_wave(spark: SparkSession, base_dir: str, ws: Workspace | None = No
         return ("completed", None, None, detail)
 
     steps = [
-        Step("load_extracts", (), extracts),
-        Step("check_translations", ("load_extracts",), translations),
-        Step("check_drift", ("load_extracts",), drift),
-        Step("customer_copy", ("check_translations", "check_drift"), copy(bank.CUSTOMER_COPY)),
-        Step("account_copy", ("check_translations", "check_drift"), copy(bank.ACCOUNT_COPY)),
-        Step("transaction_copy", ("check_translations", "check_drift"), copy(bank.TRANSACTION_COPY)),
-        Step("account_retirement", ("check_translations",), retire),
-        Step("loan_view_deploy", ("check_translations",), deploy),
-        Step("loan_reconcile", ("loan_view_deploy",), reconcile),
+        Step("load_extracts", extracts),
+        Step("check_translations", translations),
+        Step("check_drift", drift),
+        Step("customer_copy", copy(bank.CUSTOMER_COPY)),
+        Step("account_copy", copy(bank.ACCOUNT_COPY)),
+        Step("transaction_copy", copy(bank.TRANSACTION_COPY)),
+        Step("account_retirement", retire),
+        Step("loan_view_deploy", deploy),
+        Step("loan_reconcile", reconcile),
     ]
-    results, rows = {}, []
-    for i, step in enumerate(steps, start=1):
-        if any(results.get(d) not in ("completed", "partially_completed") for d in step.after):
-            outcome, read, written, detail = "skipped", None, None, "dependency did not complete"
+    rows, stopped = [], False
+    for number, step in enumerate(steps, start=1):
+        if stopped:
+            result = ("skipped", None, None, "an earlier step did not complete")
         else:
             try:
-                outcome, read, written, detail = step.run()
-            except Exception as exc:
-                outcome, read, written, detail = "failed", None, None, type(exc).__name__ + ": " + str(exc)
-        results[step.name] = outcome
-        rows.append((i, step.name, outcome, read, written, detail))
+                result = step.run()
+            except Exception as error:
+                result = ("failed", None, None, f"{type(error).__name__}: {error}")
+            stopped = result[0] == "failed"
+        rows.append((number, step.name, *result))
     return spark.createDataFrame(rows, WAVE_SCHEMA)

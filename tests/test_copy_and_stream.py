@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cutover.operators import enums
-from cutover.operators.copy import CopyDriftError, constraint_violations, plan_copy
+from cutover.operators.copy import DriftError, constraint_violations, plan_copy
 from cutover.plans.specs import ColumnLink, TranslationRef
 from cutover.sources.workspace import Workspace
 from cutover.streaming.copy_stream import copied_rows, start_copy_stream, stream_counts
@@ -37,7 +37,7 @@ def test_translate_quarantine_and_counts(spark):
 def test_missing_source_column_refused_unless_dry_run(spark):
     source = spark.createDataFrame([(1,)], "account_id int")
     links = [ColumnLink("account_id", "id"), ColumnLink("tier", "tier")]
-    with pytest.raises(CopyDriftError):
+    with pytest.raises(DriftError):
         plan_copy(source, links, {})
     assert plan_copy(source, links, {}, absent_as_null=True).written().first()["tier"] is None
 

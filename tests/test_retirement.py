@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cutover.operators import enums
+from cutover.operators.copy import DriftError
 from cutover.operators.retire import RetirementSpec, plan_retirement
 from cutover.plans import bank
 from cutover.plans.specs import TranslationRef
+from cutover.sources.workspace import Workspace
 
 
 def _model(rows, audited, entries):
@@ -65,8 +67,35 @@ def test_customer_retirement_matches_row_by_row_model(spark, request, which):
     entries = {r["code"]: r["translated_value"] for r in spark.read.parquet(f"{base}/code_translation.parquet")
                .where("translation_table = 'closure_reason' AND version = 2").collect()}
     expected_counts, expected_rows = _model(rows, audited, entries)
-    got = {r["row_identity"]: r["retirement_reason"] for r in bank.customer_retirement_joined(spark, base).collect()}
-    assert got == expected_rows
+    ws = Workspace.isolated(spark, "customer_retirement_test")
+    done = bank.run_retirement(spark, base, ws, "customer_retirement")
+    appended = bank.audit_log(spark, base, ws).appended(spark).collect()
+    assert {r["row_identity"]: r["retirement_reason"] for r in appended} == expected_rows
+    assert len(appended) == len(expected_rows)
+    assert {"written": done["retirement_records_written"], "duplicate": done["duplicates"],
+            "untranslatable": done["untranslatable"], "null_identity": done["null_identity"]} == expected_counts
+
+
+def test_rows_are_grouped_before_they_are_shuffled(spark, sf001):
+    accounts = spark.read.parquet(f"{sf001}/bank_account.parquet")
+    entries = enums.load_translation(spark.read.parquet(f"{sf001}/code_translation.parquet"), bank.CLOSURE_REASON_V1)
+    audit = spark.read.parquet(f"{sf001}/retirement_audit.parquet")
+    plan = plan_retirement(accounts, bank.ACCOUNT_RETIREMENT, audit, entries).audit_rows(None)
+    lines = plan._jdf.queryExecution().sparkPlan().toString().splitlines()
+    source = next(i for i, line in enumerate(lines) if "account_id" in line and "FileScan" in line)
+    above = [line for line in lines[:source] if "Join" in line or "partial_min" in line]
+    assert "partial_min" in above[-1] or "partial_min" in above[-2], above
+
+
+@pytest.mark.parametrize("changed", ["source", "audited"])
+def test_missing_column_stops_a_retirement_before_it_writes(spark, sf001, changed):
+    ws = Workspace.isolated(spark, "retirement_drift_test")
+    table, column = {"source": ("bank_account", "closure_reason_enum_id"),
+                     "audited": ("retirement_audit", "mapping_version")}[changed]
+    lacking = spark.read.parquet(f"{sf001}/{table}.parquet").drop(column)
+    with pytest.raises(DriftError, match=column):
+        bank.run_retirement(spark, sf001, ws, "account_retirement", **{changed: lacking})
+    assert bank.audit_log(spark, sf001, ws).appended(spark).isEmpty()
 
 
 def test_rerun_appends_nothing(spark, sf001):

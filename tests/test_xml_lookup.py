@@ -102,3 +102,20 @@ def test_small_documents_cover_every_outcome(spark):
 def test_unconfigured_column_is_refused_before_reading():
     with pytest.raises(xmlfield.XmlFieldNotConfigured):
         xmlfield.find_field(list(loans.XML_FIELDS), "applicant_fax")
+
+
+def test_payloads_are_not_shuffled(spark, sf001):
+    plan = loans.xml_collateral_lookup(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    above_parser, parser, _ = plan.partition("ArrowEvalPython")
+    assert parser and "Join" in above_parser and "xml_payload" not in above_parser
+
+
+def test_document_agrees_with_one_side_of_each_mismatch(spark, sf001):
+    cells = loans.recon_xml_verdict(spark, sf001).collect()
+    counts = {r["column_name"]: r["mismatched_rows"] for r in loans.recon_mismatch_by_column(spark, sf001).collect()}
+    fields = [f.legacy_column for f in loans.XML_FIELDS]
+    assert len(cells) == sum(counts.get(f, 0) for f in fields) > 0
+    for c in cells:
+        sides = {"old": c["old_value"], "view": c["view_value"]}
+        agreeing = [side for side, value in sides.items() if value == c["xml_value"]]
+        assert c["supports"] == ("undecided" if c["xml_value"] is None else (agreeing or ["neither"])[0])
