@@ -20,8 +20,8 @@ PATTERNS = {
 #: Spans of terms: those that name an entity outright are removed, weaker ones generalised.
 TERM_KINDS = ("removed_term", "general_term")
 KINDS = (*PATTERNS, *TERM_KINDS)
-#: Words looked at on each side of an entity, and the different contexts that a term must share with it.
-WINDOW, LEAST_CONTEXTS = 4, 3
+#: Words looked at on each side of an entity, and the different texts that a term must share with it.
+WINDOW, LEAST_TEXTS = 4, 3
 #: Part of an entity's information that a term reveals when it is generalised, and when it is removed.
 GENERALISED, REMOVED = 0.8, 0.95
 
@@ -63,7 +63,7 @@ def neighbours(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
 
 SCANNED = (
     "spans array<struct<kind:string,start:bigint,end:bigint>>, "
-    "near array<struct<entity:string,context:string,term:string,start:bigint,end:bigint>>"
+    "near array<struct<entity:string,term:string,start:bigint,end:bigint>>"
 )
 
 
@@ -73,7 +73,7 @@ def scan_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     named = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     kind = named.schema["id"].dataType.simpleString()
     types = [pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))]
-    types.append(pa.list_(pa.struct([*((n, pa.string()) for n in ("entity", "context", "term")), ("start", pa.int64()), ("end", pa.int64())])))
+    types.append(pa.list_(pa.struct([*((n, pa.string()) for n in ("entity", "term")), ("start", pa.int64()), ("end", pa.int64())])))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +83,7 @@ def scan_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                 words = [(text[a:b], neighbours(text, a, b)) for _, a, b in found]
                 spans.append([dict(zip(("kind", "start", "end"), span)) for span in found])
                 near.append([
-                    {"entity": entity, "context": " ".join(w for w, _, _ in beside), "term": w, "start": a, "end": b}
+                    {"entity": entity, "term": w, "start": a, "end": b}
                     for entity, beside in words for w, a, b in beside
                 ])
             yield pa.RecordBatch.from_arrays(
@@ -99,12 +99,12 @@ def disclosing_terms(scanned: DataFrame, docs: DataFrame, text_column: str) -> D
 
     The information of an entity is -log2 of the share of documents that hold it. What a term reveals is
     log2 p(entity, term) / (p(entity) p(term)), from document counts over the whole corpus. Only pairs seen in
-    ``LEAST_CONTEXTS`` different surroundings count, so a passage copied many times is one piece of evidence.
+    ``LEAST_TEXTS`` different texts count; all copies of a text are one piece of evidence.
     """
-    near = scanned.select("id", "text_hash", F.explode("near").alias("n")).select("id", "text_hash", "n.entity", "n.context", "n.term")
-    contexts = near.groupBy("entity", "term", "context").agg(F.count("*").alias("seen"))
+    near = scanned.select("id", "text_hash", F.explode("near").alias("n")).select("id", "text_hash", "n.entity", "n.term")
+    texts = near.select("entity", "term", "text_hash").distinct()
     pairs = stored(
-        contexts.groupBy("entity", "term").agg(F.count("*").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS),
+        texts.groupBy("entity", "term").agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS),
         "term_pairs",
     )
     together = (

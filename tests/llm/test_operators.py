@@ -174,6 +174,16 @@ def test_personal_data(spark):
     assert clean[50] == "plain words about nothing" and clean[201] is None
 
 
+def test_terms_of_a_fixed_signature_are_found(spark):
+    # Made-up people: one signs different texts with the same block, the other stands in copies of one text.
+    rows = [(n, f"{_text(n)} regards from Zorblatt zor@corp.example") for n in range(5)]
+    rows += [(10 + n, f"{_text(10)} regards from Quimby qui@corp.example") for n in range(5)]
+    rows += [(20 + n, f"{_text(20 + n)} regards from nobody") for n in range(60)]
+    clean = {r["i"]: r["t"] for r in personal_data.remove_personal_data(spark.createDataFrame(rows, "i int, t string"), "i", "t").collect()}
+    assert not any("Zorblatt" in clean[n] for n in range(5)) and all("regards from" in text for text in clean.values())
+    assert all("Quimby [EMAIL]" in clean[10 + n] for n in range(5))
+
+
 def test_neighbours(spark):
     vectors = np.random.default_rng(5).normal(size=(1500, 16))
     rows = [(n, v.tolist()) for n, v in enumerate(vectors)] + [(2000, None), (2001, [0.0] * 16), (2002, [float("nan")] * 16), (2003, [1.0])]
