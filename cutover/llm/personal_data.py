@@ -1,4 +1,4 @@
-"""Finds personal data by pattern, and the terms beside it that give it away by co-occurrence."""
+"""Finds personal data by pattern, and the terms in the same texts that give it away by co-occurrence."""
 
 from __future__ import annotations
 
@@ -20,10 +20,12 @@ PATTERNS = {
 #: Spans of terms: those that name an entity outright are removed, weaker ones generalised.
 TERM_KINDS = ("removed_term", "general_term")
 KINDS = (*PATTERNS, *TERM_KINDS)
-#: Words looked at on each side of an entity, and the different texts that a term must share with it.
-WINDOW, LEAST_TEXTS = 4, 3
+#: Different texts that a term must share with an entity.
+LEAST_TEXTS = 3
 #: Part of an entity's information that a term reveals when it is generalised, and when it is removed.
 GENERALISED, REMOVED = 0.8, 0.95
+#: Terms up to which they are broadcast to be counted; beyond, words are joined by a shuffle.
+BROADCAST_TERMS = 1_000_000
 
 _WORD = re.compile(r"[^\W\d_]{3,}")
 _MARK = {kind: mark for kind, mark in zip(PATTERNS, ("@", ".", None, "+"))}
@@ -52,96 +54,127 @@ def find_patterns(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def neighbours(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
-    """The words next to an entity, in lower case, with their places."""
-    reach = 40 * WINDOW
-    low = max(0, start - reach)
-    before = [(m[0].lower(), low + m.start(), low + m.end()) for m in _WORD.finditer(text[low:start])][-WINDOW:]
-    after = [(m[0].lower(), end + m.start(), end + m.end()) for m in _WORD.finditer(text[end : end + reach])][:WINDOW]
-    return before + after
+def free_words(text: str, spans: list[tuple[str, int, int]]) -> dict[str, list[tuple[int, int]]]:
+    """All places of each word outside the entities, by the word in lower case."""
+    places, begin = {}, 0
+    for start, end in [*sorted(span[1:] for span in spans), (len(text), len(text))]:
+        for match in _WORD.finditer(text, begin, max(begin, start)):
+            places.setdefault(match[0].lower(), []).append(match.span())
+        begin = max(begin, end)
+    return places
 
 
 SCANNED = (
-    "spans array<struct<kind:string,start:bigint,end:bigint>>, "
-    "near array<struct<entity:string,term:string,start:bigint,end:bigint>>"
+    "spans array<struct<kind:string,start:bigint,end:bigint>>, entities array<string>, "
+    "words array<struct<term:string,starts:array<int>,ends:array<int>>>"
 )
 
 
 def scan_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``id``, ``text_hash``, the entities in each whole text as ``spans``, and the words ``near`` them."""
+    """``id``, ``text_hash``, and the entities in each whole text as ``spans`` and as distinct ``entities``.
+
+    Texts that hold an entity also have their ``words`` outside of entities, each with all its places.
+    """
     text = F.coalesce(F.col(text_column), F.lit(""))
     named = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     kind = named.schema["id"].dataType.simpleString()
     types = [pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))]
-    types.append(pa.list_(pa.struct([*((n, pa.string()) for n in ("entity", "term")), ("start", pa.int64()), ("end", pa.int64())])))
+    types.append(pa.list_(pa.string()))
+    types.append(pa.list_(pa.struct([("term", pa.string()), ("starts", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32()))])))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, near = [], []
+            spans, entities, words = [], [], []
             for text in batch.column(2).to_pylist():
                 found = find_patterns(text)
-                words = [(text[a:b], neighbours(text, a, b)) for _, a, b in found]
                 spans.append([dict(zip(("kind", "start", "end"), span)) for span in found])
-                near.append([
-                    {"entity": entity, "term": w, "start": a, "end": b}
-                    for entity, beside in words for w, a, b in beside
-                ])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(spans, types[0]), pa.array(near, types[1])],
-                ["id", "text_hash", "spans", "near"],
-            )
+                entities.append(sorted({text[a:b] for _, a, b in found}))
+                places = free_words(text, found) if found else {}
+                words.append([{"term": w, "starts": [a for a, _ in at], "ends": [b for _, b in at]} for w, at in places.items()])
+            arrays = [pa.array(values, kind) for values, kind in zip((spans, entities, words), types)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *arrays], ["id", "text_hash", "spans", "entities", "words"])
 
     return named.mapInArrow(scan, f"id {kind}, text_hash bigint, {SCANNED}")
 
 
-def disclosing_terms(scanned: DataFrame, docs: DataFrame, text_column: str) -> DataFrame:
-    """Terms that give an entity away: ``entity``, ``term`` and the ``share`` of its information they reveal.
+def shared_entities(scanned: DataFrame) -> DataFrame:
+    """Each different text with its ``held`` entities, those that ``LEAST_TEXTS`` texts hold, and its ``words``."""
+    holders = stored(scanned.select("text_hash", F.explode("entities").alias("entity")).distinct(), "entity_texts")
+    shared = holders.groupBy("entity").agg(F.count("*").alias("entity_texts")).where(F.col("entity_texts") >= LEAST_TEXTS)
+    held = holders.join(shared, "entity").groupBy("text_hash").agg(F.collect_list(F.struct("entity", "entity_texts")).alias("held"))
+    words = scanned.where(F.size("words") > 0).select("text_hash", "words").dropDuplicates(["text_hash"])
+    return stored(words.join(held, "text_hash"), "shared_entities")
+
 
-    The information of an entity is -log2 of the share of documents that hold it. What a term reveals is
-    log2 p(entity, term) / (p(entity) p(term)), from document counts over the whole corpus. Only pairs seen in
-    ``LEAST_TEXTS`` different texts count; all copies of a text are one piece of evidence.
+def meetings(texts: DataFrame, total: int) -> DataFrame:
+    """A row for each text, shared entity and term in it that can be disclosing: ``text_hash``, ``entity``, ``entity_texts``, ``term``.
+
+    A term in too many texts for its entity reveals less than ``GENERALISED`` even if it is in all the entity's texts.
+    These frequent words are left out before they meet an entity.
     """
-    near = scanned.select("id", "text_hash", F.explode("near").alias("n")).select("id", "text_hash", "n.entity", "n.term")
-    texts = near.select("entity", "term", "text_hash").distinct()
-    pairs = stored(
-        texts.groupBy("entity", "term").agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS),
-        "term_pairs",
-    )
-    together = (
-        near.join(pairs, ["entity", "term"]).select("entity", "term", "id", "text_hash").distinct()
-        .groupBy("entity", "term").agg(F.count("*").alias("both"))
-    )
-    with_entity = (
-        near.join(pairs.select("entity").distinct(), "entity", "left_semi").select("entity", "id", "text_hash").distinct()
-        .groupBy("entity").agg(F.count("*").alias("entity_docs"))
+    most = lambda held: F.pow(F.lit(float(total)), 1 - GENERALISED) * F.pow(held, GENERALISED) * (1 + 1e-9)
+    words = texts.select("text_hash", F.explode("words.term").alias("term"))
+    uses = words.groupBy("term").agg(F.count("*").alias("uses")).where(F.col("uses") >= LEAST_TEXTS)
+    highest = texts.agg(F.max(F.array_max(F.transform("held", lambda e: e["entity_texts"])))).first()[0] or 0
+    listed = words.join(uses.where(F.col("uses") <= most(F.lit(highest))), "term").groupBy("text_hash").agg(
+        F.collect_list(F.struct("term", "uses")).alias("terms")
     )
-    words = F.explode(F.array_distinct(F.split(F.lower(F.col(text_column)), r"[^\p{L}]+"))).alias("term")
-    with_term = (
-        docs.select(words).join(pairs.select("term").distinct(), "term", "left_semi")
-        .groupBy("term").agg(F.count("*").alias("term_docs"))
-    )
-    total = F.lit(float(scanned.count()))
-    revealed = F.log2(F.col("both") * total / (F.col("entity_docs") * F.col("term_docs")))
-    shares = together.join(with_entity, "entity").join(with_term, "term").select(
-        "entity", "term", (revealed / F.greatest(F.log2(total / F.col("entity_docs")), F.lit(1e-9))).alias("share")
+    held = texts.select("text_hash", "held").join(listed, "text_hash").select("text_hash", "terms", F.explode("held").alias("e"))
+    held = held.select("text_hash", "e.*", "terms").withColumn("most", most(F.col("entity_texts")))
+    terms = F.filter("terms", lambda term: term["uses"] <= F.col("most"))
+    return stored(held.select("text_hash", "entity", "entity_texts", F.explode(F.transform(terms, lambda term: term["term"])).alias("term")), "meetings")
+
+
+def count_term_texts(scanned: DataFrame, docs: DataFrame, text_column: str, terms: DataFrame) -> DataFrame:
+    """The number of different texts that hold each of ``terms`` outside of entities, as ``term_texts``."""
+    if terms.count() <= BROADCAST_TERMS:
+        terms = F.broadcast(terms)
+    beside = scanned.select("text_hash", F.explode("words.term").alias("term")).join(terms, "term", "left_semi")
+    # The same words as in ``free_words``: letters, and numbers that are not decimal digits.
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    words = docs.select(F.xxhash64(text).alias("text_hash"), F.explode(F.array_distinct(F.split(text, r"[^\p{L}\p{Nl}\p{No}]+"))).alias("word"))
+    others = words.select("text_hash", F.lower("word").alias("term")).join(terms, "term", "left_semi").distinct()
+    with_entity = scanned.where(F.size("spans") > 0).select("text_hash").distinct()
+    others = others.join(with_entity, "text_hash", "left_anti")
+    return beside.distinct().unionByName(others).groupBy("term").agg(F.count("*").alias("term_texts"))
+
+
+def disclosing_terms(scanned: DataFrame, docs: DataFrame, text_column: str, met: DataFrame, total: int) -> DataFrame:
+    """Terms that give an entity away: ``entity``, ``term`` and the ``share`` of its information they reveal.
+
+    The information of an entity is -log2 of the share of texts that hold it. What a term reveals is
+    log2 p(entity, term) / (p(entity) p(term)), from counts of whole texts over the corpus. Only pairs seen in
+    ``LEAST_TEXTS`` different texts count; all copies of a text are one text.
+    """
+    together = met.groupBy("entity", "entity_texts", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_TEXTS)
+    together = stored(together, "term_pairs")
+    with_term = count_term_texts(scanned, docs, text_column, together.select("term").distinct())
+    total = F.lit(float(total))
+    revealed = F.log2(F.col("both") * total / (F.col("entity_texts") * F.col("term_texts")))
+    shares = together.join(with_term, "term").select(
+        "entity", "term", (revealed / F.greatest(F.log2(total / F.col("entity_texts")), F.lit(1e-9))).alias("share")
     )
     return stored(shares.where(F.col("share") >= GENERALISED), "disclosing_terms")
 
 
-def term_spans(scanned: DataFrame, terms: DataFrame) -> DataFrame:
-    """Spans of disclosing terms beside their entities, a row for each text that has any."""
-    near = scanned.select("id", "text_hash", F.explode("near").alias("n"))
-    found = near.join(terms, (F.col("n.entity") == terms["entity"]) & (F.col("n.term") == terms["term"]))
-    places = found.groupBy("id", "text_hash", F.col("n.start").alias("start"), F.col("n.end").alias("end")).agg(F.max("share").alias("share"))
+def term_spans(scanned: DataFrame, docs: DataFrame, text_column: str) -> DataFrame:
+    """Every place of a disclosing term in the texts that hold its entity, a row for each different text that has any."""
+    total = scanned.select("text_hash").distinct().count()
+    texts = shared_entities(scanned)
+    met = meetings(texts, total)
+    found = met.join(disclosing_terms(scanned, docs, text_column, met, total), ["entity", "term"])
+    found = found.groupBy("text_hash", "term").agg(F.max("share").alias("share"))
+    words = texts.select("text_hash", F.explode("words").alias("word")).select("text_hash", "word.*")
     kind = F.when(F.col("share") >= REMOVED, TERM_KINDS[0]).otherwise(TERM_KINDS[1])
-    return places.groupBy(F.col("id").alias("of_id"), F.col("text_hash").alias("of_hash")).agg(
-        F.sort_array(F.collect_list(F.struct(kind.alias("kind"), "start", "end"))).alias("terms")
+    places = words.join(found, ["text_hash", "term"]).select(
+        "text_hash", kind.alias("kind"), F.explode(F.arrays_zip("starts", "ends")).alias("place")
     )
+    span = F.struct("kind", F.col("place.starts").cast("bigint").alias("start"), F.col("place.ends").cast("bigint").alias("end"))
+    return stored(places.groupBy(F.col("text_hash").alias("of_hash")).agg(F.sort_array(F.collect_list(span)).alias("terms")), "term_places")
 
 
 def _with_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
-    same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash"))
-    return rows.join(terms, same, "left").drop("of_id", "of_hash")
+    return rows.join(terms, F.col("text_hash") == F.col("of_hash"), "left").drop("of_hash")
 
 
 def _of_kind(spans: str, *kinds: str) -> Column:
@@ -156,7 +189,7 @@ def find_personal_data(docs: DataFrame, id_column: str, text_column: str) -> Dat
     table gives no rows.
     """
     scanned = stored(scan_texts(docs, id_column, text_column), "personal_data")
-    terms = term_spans(scanned, disclosing_terms(scanned, docs, text_column))
+    terms = term_spans(scanned, docs, text_column)
     all_spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(
         F.concat("spans", *(_of_kind("terms", kind) for kind in TERM_KINDS))
     )
@@ -182,15 +215,15 @@ def remove_personal_data(docs: DataFrame, id_column: str, text_column: str) -> D
     where it is read; only the places of disclosing terms are looked up.
     """
     scanned = stored(scan_texts(docs, id_column, text_column), "personal_data")
-    terms = term_spans(scanned, disclosing_terms(scanned, docs, text_column))
+    terms = term_spans(scanned, docs, text_column)
 
     @F.pandas_udf("string")
     def clean(texts, places):
         return type(texts)([_clean(*pair) for pair in zip(texts, places)], index=texts.index, dtype=object)
 
     text = F.coalesce(F.col(f"row.{text_column}"), F.lit(""))
-    rows = docs.select(F.struct("*").alias("row")).select("row", F.col(f"row.{id_column}").alias("id"), F.xxhash64(text).alias("text_hash"))
-    cleaned = _with_terms(rows, stored(terms, "term_places")).withColumn("clean_text", clean(F.col(f"row.{text_column}"), F.col("terms")))
+    rows = docs.select(F.struct("*").alias("row")).select("row", F.xxhash64(text).alias("text_hash"))
+    cleaned = _with_terms(rows, terms).withColumn("clean_text", clean(F.col(f"row.{text_column}"), F.col("terms")))
     return cleaned.select(*(
         (F.col("clean_text") if name == text_column else F.col(f"row.`{name}`")).alias(name) for name in docs.columns
     ))

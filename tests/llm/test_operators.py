@@ -184,6 +184,19 @@ def test_terms_of_a_fixed_signature_are_found(spark):
     assert all("Quimby [EMAIL]" in clean[10 + n] for n in range(5))
 
 
+def test_terms_far_from_their_entity_are_found_everywhere(spark):
+    # A made-up person, named far from the address and twice more.
+    rows = [(n, f"Zorblatt {_text(n)} zor@corp.example {_text(50 + n)} ZORBLATT, zorblatt") for n in range(5)]
+    rows += [(20 + n, f"{_text(20 + n)} of nobody") for n in range(60)]
+    table = spark.createDataFrame(rows, "i int, t string")
+    found = {r["i"]: [tuple(s) for s in r["spans"]] for r in personal_data.find_personal_data(table, "i", "t").collect()}
+    for n, text in rows:
+        places = [("removed_term", *m.span()) for m in re.finditer("zorblatt", text, re.I)]
+        assert [span for span in found[n] if span[0] != "email"] == places
+    clean = personal_data.remove_personal_data(table, "i", "t").collect()
+    assert len(clean) == len(rows) and not any("zorblatt" in r["t"].lower() for r in clean)
+
+
 def test_neighbours(spark):
     vectors = np.random.default_rng(5).normal(size=(1500, 16))
     rows = [(n, v.tolist()) for n, v in enumerate(vectors)] + [(2000, None), (2001, [0.0] * 16), (2002, [float("nan")] * 16), (2003, [1.0])]
