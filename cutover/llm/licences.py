@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,13 +95,28 @@ RULES = [
 
 
 def sentences_of(text: Column) -> Column:
-    """A text's sentences. A line end counts as one unless the next line goes on in lower case."""
-    return F.split(text, r"[.!?:;]\s+|\n(?!\s*[a-z(\"])")
+    """A text's sentences, which end at punctuation or a blank line and may hold several lines.
+
+    Comment marks and all else before the first letter or digit of a line are left out.
+    """
+    bare = F.regexp_replace(text, r"(?md)^[^\p{L}\p{N}\n]*+(?:(?:dnl|rem|REM|[cC])[ \t]++)?", "")
+    return F.split(bare, r"[.!?:;]\s+|\n\s*\n")
 
 
 def plain_words(sentence: Column) -> Column:
-    """A sentence in lower case, with single blanks for all that is neither letter nor digit."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    """A sentence in lower case, with single blanks for all that is neither letter, digit nor line end."""
+    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}\n]+", " "))
+
+
+def sentences_in_lines(words: Column, known: list[str]) -> Column:
+    """The known sentences that fill whole lines of a sentence's plain words, in order.
+
+    A heading or a copyright line often stands before a notice without punctuation, so one may start and end at any
+    line. A list number before it is passed over. Of two that start alike, the longer one counts.
+    """
+    choices = "|".join(sentence.replace(" ", r"[ \n]++") for sentence in sorted(known, key=len, reverse=True))
+    found = F.regexp_extract_all(words, F.lit(rf"(?md)^ ?(?:[0-9a-z]{{1,2}} )?({choices}) ?$"), F.lit(1))
+    return F.transform(found, lambda sentence: F.regexp_replace(sentence, r"[ \n]+", " "))
 
 
 def _known_sentences(spark: SparkSession) -> DataFrame:
@@ -118,16 +135,17 @@ def licence_notices(docs: DataFrame, id_column: str, text_column: str) -> DataFr
     ignored.
     """
     spark = docs.sparkSession
-    known = _known_sentences(spark).select("words", F.concat_ws("/", "name", "part").alias("sentence_id"))
+    known_parts = _known_sentences(spark).orderBy("name", "part").collect()
+    known = spark.createDataFrame([(row["words"], f"{row['name']}/{row['part']}") for row in known_parts], "words string, sentence_id string")
     # The number is given before the text is split; all its sentences share it.
     rows = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row_number"), F.col(text_column).alias("text"))
     split = rows.select("id", "row_number", F.posexplode(sentences_of(F.col("text"))).alias("place", "sentence"))
-    numbered = split.select("id", "row_number", "place", plain_words(F.col("sentence")).alias("words"))
+    stated = sentences_in_lines(plain_words(F.col("sentence")), [row["words"] for row in known_parts])
+    numbered = split.select("id", "row_number", "place", F.posexplode(stated).alias("nth", "words"))
     found = numbered.join(F.broadcast(known), "words")
-    sequences = found.groupBy("row_number", "id").agg(F.sort_array(F.collect_list(F.struct("place", "sentence_id"))).alias("seen"))
+    sequences = found.groupBy("row_number", "id").agg(F.sort_array(F.collect_list(F.struct("place", "nth", "sentence_id"))).alias("seen"))
 
-    parts = _known_sentences(spark).orderBy("name", "part").groupBy("name").agg(F.count("*").alias("parts")).collect()
-    parts = {row["name"]: row["parts"] for row in parts}
+    parts = Counter(row["name"] for row in known_parts)
     rules = spark.createDataFrame(
         [(licence, [f"{name}/{part}" for name in names for part in range(parts[name])]) for licence, names in RULES],
         "licence string, rule array<string>",

@@ -3,7 +3,9 @@
 import base64
 import collections
 import hashlib
+import itertools
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -123,6 +125,43 @@ def test_every_licence_rule(spark):
     assert sorted((r["i"], r["licence"]) for r in found) == [(n, licence) for n, (licence, _) in enumerate(licences.RULES)]
 
 
+@pytest.mark.parametrize("capitals", [False, True])
+def test_every_licence_rule_in_wrapped_lines(spark, capitals):
+    rows, expected = [], []
+    for mark, width in itertools.product(("", "# ", " * ", "// ", ";; ", "dnl "), (50, 72)):
+        for licence, names in licences.RULES:
+            notice = " ".join(licences.SENTENCES[name] for name in names)
+            lines = ["Copyright 2020 Somebody", *textwrap.wrap(notice.upper() if capitals else notice, width), "", "More words"]
+            expected.append((len(rows), licence))
+            rows.append((len(rows), "\n".join((mark + line).rstrip() for line in lines)))
+    found = licences.licence_notices(spark.createDataFrame(rows, "i int, t string"), "i", "t").collect()
+    assert sorted((r["i"], r["licence"]) for r in found) == expected
+
+
+def test_bsd_notice_as_usually_wrapped(spark):
+    notice = """/*
+ * Copyright (c) 2020, Somebody
+ * All rights reserved.
+ *
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ *
+ * 1. Redistributions of source code must retain the above copyright notice, this
+ *    list of conditions and the following disclaimer.
+ * 2) Redistributions in binary form must reproduce the above copyright notice,
+ *    this list of conditions and the following disclaimer in the documentation
+ *    and/or other materials provided with the distribution.
+ *
+ * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+ * AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+ * IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+ * DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER BE LIABLE.
+ */"""
+    texts = spark.createDataFrame([(1, notice), (2, notice.replace("\n", "\r\n"))], "i int, t string")
+    found = licences.licence_notices(texts, "i", "t").collect()
+    assert sorted((r["i"], r["licence"]) for r in found) == [(1, "BSD-2-Clause"), (2, "BSD-2-Clause")]
+
+
 def test_byte_pairs_equal_tiktoken(docs):
     import tiktoken
 
