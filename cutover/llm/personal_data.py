@@ -106,37 +106,48 @@ def shared_entities(scanned: DataFrame) -> DataFrame:
     return stored(words.join(held, "text_hash"), "shared_entities")
 
 
+def _most_texts(entity_texts: Column, total: int) -> Column:
+    """Texts that a term can be in at most to be disclosing, if it is in all texts of the entity."""
+    return F.pow(F.lit(float(total)), 1 - GENERALISED) * F.pow(entity_texts, GENERALISED) * (1 + 1e-9)
+
+
 def meetings(texts: DataFrame, total: int) -> DataFrame:
     """A row for each text, shared entity and term in it that can be disclosing: ``text_hash``, ``entity``, ``entity_texts``, ``term``.
 
     A term in too many texts for its entity reveals less than ``GENERALISED`` even if it is in all the entity's texts.
     These frequent words are left out before they meet an entity.
     """
-    most = lambda held: F.pow(F.lit(float(total)), 1 - GENERALISED) * F.pow(held, GENERALISED) * (1 + 1e-9)
     words = texts.select("text_hash", F.explode("words.term").alias("term"))
     uses = words.groupBy("term").agg(F.count("*").alias("uses")).where(F.col("uses") >= LEAST_TEXTS)
     highest = texts.agg(F.max(F.array_max(F.transform("held", lambda e: e["entity_texts"])))).first()[0] or 0
-    listed = words.join(uses.where(F.col("uses") <= most(F.lit(highest))), "term").groupBy("text_hash").agg(
+    listed = words.join(uses.where(F.col("uses") <= _most_texts(F.lit(highest), total)), "term").groupBy("text_hash").agg(
         F.collect_list(F.struct("term", "uses")).alias("terms")
     )
     held = texts.select("text_hash", "held").join(listed, "text_hash").select("text_hash", "terms", F.explode("held").alias("e"))
-    held = held.select("text_hash", "e.*", "terms").withColumn("most", most(F.col("entity_texts")))
+    held = held.select("text_hash", "e.*", "terms").withColumn("most", _most_texts(F.col("entity_texts"), total))
     terms = F.filter("terms", lambda term: term["uses"] <= F.col("most"))
     return stored(held.select("text_hash", "entity", "entity_texts", F.explode(F.transform(terms, lambda term: term["term"])).alias("term")), "meetings")
 
 
-def count_term_texts(scanned: DataFrame, docs: DataFrame, text_column: str, terms: DataFrame) -> DataFrame:
-    """The number of different texts that hold each of ``terms`` outside of entities, as ``term_texts``."""
+def count_term_texts(scanned: DataFrame, docs: DataFrame, text_column: str, limits: DataFrame) -> DataFrame:
+    """The number of different texts that hold each ``term`` of ``limits`` outside of entities, as ``term_texts``.
+
+    Terms that are in more than ``most`` texts with entities already are left out, so their words are not shuffled.
+    """
+    beside = scanned.select("text_hash", F.explode("words.term").alias("term")).join(limits.select("term"), "term", "left_semi")
+    beside = stored(beside.distinct(), "words_beside")
+    uses = beside.groupBy("term").agg(F.count("*").alias("uses"))
+    terms = stored(uses.join(limits, "term").where(F.col("uses") <= F.col("most")).select("term"), "rare_terms")
     if terms.count() <= BROADCAST_TERMS:
         terms = F.broadcast(terms)
-    beside = scanned.select("text_hash", F.explode("words.term").alias("term")).join(terms, "term", "left_semi")
+    beside = beside.join(terms, "term", "left_semi")
     # The same words as in ``free_words``: letters, and numbers that are not decimal digits.
     text = F.coalesce(F.col(text_column), F.lit(""))
     words = docs.select(F.xxhash64(text).alias("text_hash"), F.explode(F.array_distinct(F.split(text, r"[^\p{L}\p{Nl}\p{No}]+"))).alias("word"))
     others = words.select("text_hash", F.lower("word").alias("term")).join(terms, "term", "left_semi").distinct()
     with_entity = scanned.where(F.size("spans") > 0).select("text_hash").distinct()
     others = others.join(with_entity, "text_hash", "left_anti")
-    return beside.distinct().unionByName(others).groupBy("term").agg(F.count("*").alias("term_texts"))
+    return beside.unionByName(others).groupBy("term").agg(F.count("*").alias("term_texts"))
 
 
 def disclosing_terms(scanned: DataFrame, docs: DataFrame, text_column: str, met: DataFrame, total: int) -> DataFrame:
@@ -148,7 +159,8 @@ def disclosing_terms(scanned: DataFrame, docs: DataFrame, text_column: str, met:
     """
     together = met.groupBy("entity", "entity_texts", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_TEXTS)
     together = stored(together, "term_pairs")
-    with_term = count_term_texts(scanned, docs, text_column, together.select("term").distinct())
+    most = F.col("both") / F.col("entity_texts") * _most_texts(F.col("entity_texts"), total)
+    with_term = count_term_texts(scanned, docs, text_column, together.groupBy("term").agg(F.max(most).alias("most")))
     total = F.lit(float(total))
     revealed = F.log2(F.col("both") * total / (F.col("entity_texts") * F.col("term_texts")))
     shares = together.join(with_term, "term").select(
