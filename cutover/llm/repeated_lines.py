@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from cutover.llm.common import documents, stored
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: Characters of the shortest line that can go, and documents that must hold it.
 LEAST_LENGTH, LEAST_DOCUMENTS = 10, 2
+#: Texts put together again at once.
+ROWS = 500
 
 
 def keyed_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -52,24 +56,22 @@ def drop_repeated_lines(docs: DataFrame, id_column: str, text_column: str) -> Da
         "dropped_lines",
     )
 
-    @F.pandas_udf("string")
-    def without_lines(texts, dropped):
-        kept = []
-        for text, places in zip(texts, dropped):
-            if places is not None:
-                gone = set(places.tolist())
-                text = "\n".join([line for place, line in enumerate(text.split("\n")) if place not in gone])
-            kept.append(text)
-        return type(texts)(kept, index=texts.index, dtype=object)
-
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    rows = rows.join(dropped, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left")
-    n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
-    return rows.select(
-        F.col("id").alias(id_column), n_lines.cast("bigint").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"), without_lines("text", "dropped").alias("kept"),
-    )
+    rows = rows.join(dropped, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left").select("id", "text", "dropped")
+
+    def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(start, ROWS) for whole in batches for start in range(0, whole.num_rows, ROWS)):
+            kept, counts = [], []
+            for text, places in zip(batch.column(1).cast(pa.binary()), batch.column(2)):
+                lines, gone = text.as_py().split(b"\n"), set(places.as_py() or ())
+                kept.append(b"\n".join([line for place, line in enumerate(lines) if place not in gone]))
+                counts.append((len(lines), len(gone)))
+            columns = [batch.column(0), *(pa.array(column, pa.int64()) for column in zip(*counts)), pa.array(kept, pa.binary()).cast(pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_lines", "n_dropped", "kept"])
+
+    kind = f"id {rows.schema['id'].dataType.simpleString()}, n_lines bigint, n_dropped bigint, kept string"
+    return rows.mapInArrow(reassemble, kind).withColumnRenamed("id", id_column)
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
