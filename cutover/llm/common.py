@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cutover.sources.workspace import Workspace
 
 
+_in_worker: dict[str, Any] = {}
+
+
+def shared_in_worker(name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` gives, kept for the later tasks of this Python worker until one of them asks for another name.
+
+    Spark uses a worker for one stage after another. So what one stage remembers does not take memory from the next.
+    """
+    if name not in _in_worker:
+        _in_worker.clear()
+        _in_worker[name] = make()
+    return _in_worker[name]
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared workspace and read it back.
 

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutover.llm.common import documents, stored
+from cutover.llm.common import documents, shared_in_worker, stored
 from cutover.llm.components import connected_components
 
 #: Words in a shingle, and the similarity in percent from which two sets link.
@@ -62,7 +62,7 @@ def _sets(rows: DataFrame, whole: bool) -> DataFrame:
     id_type = rows.schema["id"].dataType.simpleString()
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordHashes()
+        known = shared_in_worker("hashes of words", _WordHashes)
         for batch in batches:
             sets = [shingle_hashes(text, known) for text in batch.column(2).cast(pa.binary()).to_pylist()]
             classes = [xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None for found in sets]
@@ -200,20 +200,17 @@ def open_groups(opened: DataFrame, grouped: DataFrame, whole: DataFrame) -> Data
     return sides[0].cogroup(sides[1]).applyInArrow(compare, "a bigint, b bigint")
 
 
-def similar_groups(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The id column, ``n_shingles`` and ``component_id`` of each row.
+def linked_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``id``, ``text_hash`` and shingles ``n`` of each row, and the ``first`` row that links lead to, as id and text hash.
 
-    ``component_id`` is the smallest id that links lead to, the row's own included. Two rows link when their shingle
-    sets have a similarity of ``LEAST_PERCENT`` or more. Null and texts without words have no shingles and link with
-    nothing. Rows that share an id are compared one by one; a null id counts as the largest. Other columns are
-    ignored. An empty table gives no rows.
+    The first row has the smallest id, null last, and then the smallest hash. It is null where a text has no words.
     """
     rows = _text_rows(docs, id_column, text_column)
     sets = stored(_sets(rows, whole=False), "shingle_sketches")
     classes = stored(shared_tokens(sets.where("n > 0")), "shared_tokens")
-    # One row of each class that may have a partner is read again for its whole set.
-    keys = sets.join(classes.select("class"), "class", "left_semi").groupBy("class").agg(F.min(F.struct("id", "text_hash")).alias("key"))
-    keys = stored(keys.select(F.col("key.id").alias("of_id"), F.col("key.text_hash").alias("of_hash")), "texts_to_read")
+    # One row of each class that may have a partner is read again for its whole set. Copies are grouped before the join.
+    keys = sets.where("n > 0").groupBy("class").agg(F.min(F.struct("id", "text_hash")).alias("key"))
+    keys = stored(keys.join(classes.select("class"), "class", "left_semi").select(F.col("key.id").alias("of_id"), F.col("key.text_hash").alias("of_hash")), "texts_to_read")
     if keys.count() <= BROADCAST_ROWS:
         keys = F.broadcast(keys)
     again = rows.join(keys, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left_semi")
@@ -222,27 +219,42 @@ def similar_groups(docs: DataFrame, id_column: str, text_column: str) -> DataFra
     grouped = group_classes(classes)
     components = connected_components(open_groups(groups_to_open(grouped), grouped, whole))
 
-    placed = sets.select("id", "n", "class").join(components, F.col("class") == F.col("node"), "left").select(
-        "id", "n", F.coalesce("component", "class").alias("component")
+    placed = sets.select("id", "text_hash", "n", "class").join(components, F.col("class") == F.col("node"), "left").select(
+        "id", "text_hash", "n", F.coalesce("component", "class").alias("component")
     )
     placed = stored(placed, "placed_rows")
-    smallest = stored(placed.where("component is not null").groupBy(F.col("component").alias("of")).agg(F.min("id").alias("smallest")), "smallest_ids")
-    return placed.join(smallest, F.col("component") == F.col("of"), "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id")
+    order = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "text_hash"))
+    first = stored(placed.where("component is not null").groupBy(F.col("component").alias("of")).agg(order.alias("first")), "first_rows")
+    return placed.join(first, F.col("component") == F.col("of"), "left").select("id", "text_hash", "n", "first")
+
+
+def similar_groups(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The id column, ``n_shingles`` and ``component_id`` of each row.
+
+    ``component_id`` is the smallest id that links lead to, the row's own included. Two rows link when their shingle
+    sets have a similarity of ``LEAST_PERCENT`` or more. Null and texts without words have no shingles and link with
+    nothing. Rows that share an id are compared one by one; a null id counts as the largest. Other columns are
+    ignored. An empty table gives no rows.
+    """
+    return linked_rows(docs, id_column, text_column).select(
+        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("first.id", "id").alias("component_id")
     )
 
 
 def keep_one_of_similar(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The row with the smallest id of each group of similar texts, with all its columns.
+    """One row of each group of similar texts, with all its columns: the one with the smallest id, null last.
 
-    Rows whose text links with nothing stay. Of rows that repeat the id that stays, all stay.
+    Rows whose text links with nothing stay, also where another row has their id. Rows that repeat both id and text stay or
+    go together. An empty table gives no rows.
     """
-    groups = similar_groups(docs, id_column, text_column)
-    dropped = stored(groups.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("dropped")).distinct(), "dropped_ids")
+    rows = linked_rows(docs, id_column, text_column)
+    is_first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    dropped = rows.where("first is not null").where(~is_first).select(F.col("id").alias("of_id"), F.col("text_hash").alias("of_hash"))
+    dropped = stored(dropped.distinct(), "dropped_rows")
     if dropped.count() <= BROADCAST_ROWS:
         dropped = F.broadcast(dropped)
-    rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(dropped, F.col(f"row.{id_column}") == F.col("dropped"), "left_anti").select("row.*")
+    of_row = F.col(f"row.{id_column}").eqNullSafe(F.col("of_id")) & (F.xxhash64(F.coalesce(f"row.{text_column}", F.lit(""))) == F.col("of_hash"))
+    return docs.select(F.struct("*").alias("row")).join(dropped, of_row, "left_anti").select("row.*")
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,7 +14,8 @@ from cutover.llm.common import documents, stored
 
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # Starts inside of a number match only if its first digit does, so only that is tried: long numbers take linear time.
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -27,6 +29,10 @@ GENERALISED, REMOVED = 0.8, 0.95
 #: Terms up to which they are broadcast to be counted; beyond, words are joined by a shuffle.
 BROADCAST_TERMS = 1_000_000
 
+#: Characters before the @ of an address, and the pattern of what follows it.
+_LOCAL = string.ascii_letters + string.digits + "._%+-"
+_DOMAIN = re.compile(PATTERNS["email"].pattern.partition("@")[2])
+
 _WORD = re.compile(r"[^\W\d_]{3,}")
 _MARK = {kind: mark for kind, mark in zip(PATTERNS, ("@", ".", None, "+"))}
 
@@ -39,17 +45,29 @@ def _luhn(digits: str) -> bool:
 def _holds(kind: str, found: str) -> bool:
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part[-4:]) <= 255 for part in found.split("."))
-    if kind == "email":
-        return True
     digits = re.sub("[^0-9]", "", found)
     return 8 <= len(digits) <= 15 if kind == "phone" else 16 <= len(digits) <= 19 and _luhn(digits)
 
 
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of what the pattern of an email matches, found from each @ outwards in linear time."""
+    begin, at = 0, text.find("@")
+    while at >= 0:
+        start = begin + len(text[begin:at].rstrip(_LOCAL))
+        domain = _DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            yield start, domain.end()
+        begin = domain.end() if domain else at + 1
+        at = text.find("@", begin)
+
+
 def find_patterns(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of every entity, by kind and then start, in code points."""
     spans = []
     for kind, pattern in PATTERNS.items():
-        if _MARK[kind] is None or _MARK[kind] in text:
+        if kind == "email":
+            spans += [(kind, *place) for place in _addresses(text)]
+        elif _MARK[kind] is None or _MARK[kind] in text:
             spans += [(kind, *match.span()) for match in pattern.finditer(text) if _holds(kind, match[0])]
     return spans
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 
+from cutover.llm.common import shared_in_worker
+
 #: End-of-document id that closes every document.
 END_ID = 2
 #: Words held at most before the memory starts anew.
@@ -57,10 +58,9 @@ class WordEncoder:
             self._known[word] = self._known[core] + (self._known[marks] if marks else b"")
 
 
-@lru_cache(maxsize=2)
 def word_encoder(tokenizer_file: str) -> WordEncoder:
-    """One encoder a Python worker, so that tasks run there in turn share the words it knows."""
-    return WordEncoder(tokenizer_file)
+    """One encoder a Python worker, so that tasks of a stage run there in turn share the words it knows."""
+    return shared_in_worker(f"words of {tokenizer_file}", lambda: WordEncoder(tokenizer_file))
 
 
 def _split_marks(word: bytes) -> tuple[bytes, bytes]:

@@ -3,8 +3,10 @@
 import heapq
 import random
 import re
+import time
 from collections import defaultdict
 
+from cutover.llm import jaccard, personal_data
 from cutover.llm.conversation_repair import cheapest_edits, repair_conversations, repair_digests
 from cutover.llm.periodic_runs import collapse_runs, run_digests
 from cutover.llm.repeated_lines import drop_repeated_lines
@@ -137,3 +139,34 @@ def test_conversations_are_repaired(spark):
     assert [tuple(t) for t in found[2]["repaired"]] == [("user", "Hi."), ("assistant", "Well?")]
     assert found[3]["repaired"] == []
     assert repair_digests(frame.where("false"), "conv", "n", "who", "what").isEmpty()
+
+
+def test_patterns_equal_their_plain_form_and_take_linear_time():
+    # Made up for this test: characters that the patterns care about, in random order.
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    rng = random.Random(4)
+    for alphabet in ("a1@.-", "12345.", "1 -+2(", "ab@..@c é"):
+        for _ in range(3000):
+            text = "".join(rng.choice(alphabet) for _ in range(rng.randrange(40)))
+            expected = [(kind, *m.span()) for kind, pattern in plain.items() for m in re.finditer(pattern, text)
+                        if kind == "email" or personal_data._holds(kind, m[0])]
+            assert personal_data.find_patterns(text) == expected, text
+    begin = time.process_time()
+    for text in ("a" * 10**6 + " @", "1" * 10**6 + " .", "@a" * 500_000, "1." * 500_000, "+1" + "(" * 10**6, "a.b@" + "c" * 10**6):
+        personal_data.find_patterns(text)
+    assert time.process_time() - begin < 6
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    words = [f"w{n}" for n in range(200)]
+    near = [*words[:100], "changed", *words[101:]]
+    other = " ".join(f"x{n}" for n in range(50))
+    rows = [(1, " ".join(words), 0), (2, " ".join(near), 1), (2, other, 2), (None, " ".join(near[:150] + words[150:]), 3), (None, other + " y z", 4),
+            (3, None, 5), (3, "", 6), (1, "one", 7)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row int")
+    kept = jaccard.keep_one_of_similar(docs, "doc_id", "text")
+    assert kept.columns == docs.columns and sorted(r["row"] for r in kept.collect()) == [0, 2, 5, 6, 7]
+    assert jaccard.keep_one_of_similar(docs.where("false"), "doc_id", "text").isEmpty()
