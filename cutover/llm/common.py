@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cutover.sources.workspace import Workspace
@@ -24,6 +25,17 @@ def shared_in_worker(name: str, make: Callable[[], Any]) -> Any:
     return _in_worker[name]
 
 
+def forget_shared() -> None:
+    """Free what earlier stages left in this Python worker, for tasks that share nothing."""
+    _in_worker.clear()
+
+
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``rows``, so that a task holds Python objects of few texts at once."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared workspace and read it back.
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutover.llm.common import documents, stored
+from cutover.llm.common import documents, forget_shared, in_slices, stored
 
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
@@ -26,6 +26,8 @@ KINDS = (*PATTERNS, *TERM_KINDS)
 LEAST_TEXTS = 3
 #: Part of an entity's information that a term reveals when it is generalised, and when it is removed.
 GENERALISED, REMOVED = 0.8, 0.95
+#: Texts searched at once.
+TEXTS = 500
 #: Terms up to which they are broadcast to be counted; beyond, words are joined by a shuffle.
 BROADCAST_TERMS = 1_000_000
 
@@ -101,7 +103,8 @@ def scan_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     types.append(pa.list_(pa.struct([("term", pa.string()), ("starts", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32()))])))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        forget_shared()
+        for batch in in_slices(batches, TEXTS):
             spans, entities, words = [], [], []
             for text in batch.column(2).to_pylist():
                 found = find_patterns(text)

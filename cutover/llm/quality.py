@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutover.llm.common import documents, stored
+from cutover.llm.common import documents, forget_shared, stored
 
 #: Share of the pooled covariance, and of its mean variance on the diagonal, in a class covariance.
 POOLED, DIAGONAL = 0.1, 0.01
@@ -104,6 +104,7 @@ def with_statistics(docs: DataFrame, id_column: str, text_column: str) -> DataFr
     named = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_shared()
         for batch in batches:
             measured = pa.array(list(statistics_of(batch.column(1).to_pylist())), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), measured], ["id", "statistics"])

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutover.llm.common import documents, stored
+from cutover.llm.common import documents, in_slices, stored
 
 #: Characters that do not count at both ends of a line.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -61,7 +61,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str, text_column: str) -> Da
     rows = rows.join(dropped, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left").select("id", "text", "dropped")
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(start, ROWS) for whole in batches for start in range(0, whole.num_rows, ROWS)):
+        for batch in in_slices(batches, ROWS):
             kept, counts = [], []
             for text, places in zip(batch.column(1).cast(pa.binary()), batch.column(2)):
                 lines, gone = text.as_py().split(b"\n"), set(places.as_py() or ())
