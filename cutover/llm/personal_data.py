@@ -133,7 +133,9 @@ def _most_texts(entity_texts: Column, total: int) -> Column:
 
 
 def meetings(texts: DataFrame, total: int) -> DataFrame:
-    """A row for each text, shared entity and term in it that can be disclosing: ``text_hash``, ``entity``, ``entity_texts``, ``term``.
+    """A row for each text, shared entity and term in it that can be disclosing.
+
+    Returns ``text_hash``, ``entity``, ``entity_texts``, ``term``, and the texts in ``texts`` that hold the term as ``uses``.
 
     A term in too many texts for its entity reveals less than ``GENERALISED`` even if it is in all the entity's texts.
     These frequent words are left out before they meet an entity.
@@ -147,7 +149,7 @@ def meetings(texts: DataFrame, total: int) -> DataFrame:
     held = texts.select("text_hash", "held").join(listed, "text_hash").select("text_hash", "terms", F.explode("held").alias("e"))
     held = held.select("text_hash", "e.*", "terms").withColumn("most", _most_texts(F.col("entity_texts"), total))
     terms = F.filter("terms", lambda term: term["uses"] <= F.col("most"))
-    return stored(held.select("text_hash", "entity", "entity_texts", F.explode(F.transform(terms, lambda term: term["term"])).alias("term")), "meetings")
+    return stored(held.select("text_hash", "entity", "entity_texts", F.explode(terms).alias("t")).select("text_hash", "entity", "entity_texts", "t.*"), "meetings")
 
 
 def count_term_texts(scanned: DataFrame, docs: DataFrame, text_column: str, limits: DataFrame) -> DataFrame:
@@ -178,9 +180,10 @@ def disclosing_terms(scanned: DataFrame, docs: DataFrame, text_column: str, met:
     log2 p(entity, term) / (p(entity) p(term)), from counts of whole texts over the corpus. Only pairs seen in
     ``LEAST_TEXTS`` different texts count; all copies of a text are one text.
     """
-    together = met.groupBy("entity", "entity_texts", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_TEXTS)
-    together = stored(together, "term_pairs")
+    together = met.groupBy("entity", "entity_texts", "term", "uses").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_TEXTS)
+    # A term that is in more texts than ``most`` reveals too little, and it is in no fewer than ``uses``.
     most = F.col("both") / F.col("entity_texts") * _most_texts(F.col("entity_texts"), total)
+    together = stored(together.where(F.col("uses") <= most), "term_pairs")
     with_term = count_term_texts(scanned, docs, text_column, together.groupBy("term").agg(F.max(most).alias("most")))
     total = F.lit(float(total))
     revealed = F.log2(F.col("both") * total / (F.col("entity_texts") * F.col("term_texts")))
