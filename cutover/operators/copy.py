@@ -9,8 +9,9 @@ so the source is scanned once per output and never collected.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutover.operators.enums import translate
@@ -77,6 +78,36 @@ class CopyPlan:
             F.array_join(F.col(UNTRANSLATABLE), ",").alias("untranslatable_columns"),
         )
 
+    def stored(self) -> DataFrame:
+        """Every row as a run stores it, in one pass over the source.
+
+        Rows to write have the target columns; rows ``set_aside`` have their source values and untranslatable columns
+        as ``set_aside_row`` instead.
+        """
+        flagged = self.flagged()
+        aside = F.struct(*[F.col(SOURCE)[s].alias(s) for s in self.sources],
+                         F.array_join(F.col(UNTRANSLATABLE), ",").alias("untranslatable_columns"))
+        return self.frame.select(*[F.when(~flagged, _quoted(t)).alias(t) for t in self.targets],
+                                 F.when(flagged, aside).alias("set_aside_row"), flagged.alias("set_aside"))
+
+    def sample(self, rows: int) -> list[dict]:
+        """The rows with the smallest values of the first linked column, set-aside ones included, as text.
+
+        The smallest values are found first, from that column alone; only their rows are translated.
+        """
+        key = F.col(SOURCE)[self.sources[0]]
+        smallest = [r[0] for r in self.frame.select(key).orderBy(key.asc_nulls_last()).limit(rows).collect() if r[0] is not None]
+
+        def as_text(names: list[str], values) -> Column:
+            return F.create_map(*[part for n in names for part in (F.lit(n), values(n).cast("string"))])
+
+        first = self.frame.where(key.isin(smallest)).orderBy(key, F.col(SOURCE)).limit(rows)
+        return [r.asDict(recursive=True) for r in first.select(
+            as_text(self.sources, lambda n: F.col(SOURCE)[n]).alias("source"),
+            F.when(~self.flagged(), as_text(self.targets, _quoted)).alias("target"),
+            F.array_join(F.col(UNTRANSLATABLE), ",").alias("untranslatable_columns"),
+        ).collect()]
+
     def preview(self) -> DataFrame:
         """Every row with its translated form and flags, as a dry run shows it."""
         return self.frame.select(
@@ -160,67 +191,62 @@ def plan_copy(
 
 
 @dataclass(frozen=True)
-class CopyRun:
-    """What one execute did."""
+class WriteRules:
+    """What a target demands of its rows: key columns, filled and unique together, and further filled columns."""
 
-    rows_read: int
-    rows_written: int
-    rows_flagged: int
-    target_path: str
-    set_aside_path: str
+    primary_key: tuple[str, ...] = ()
+    not_null: tuple[str, ...] = ()
 
-    @property
-    def outcome(self) -> str:
-        return "completed" if self.rows_flagged == 0 else "partially_completed"
+    def required(self) -> list[str]:
+        return list(dict.fromkeys([*self.primary_key, *self.not_null]))
 
 
-def execute_copy(plan: CopyPlan, target_dir: str, set_aside_dir: str, batch_id: str) -> CopyRun:
-    """Write the translated rows and the set-aside rows, each as one idempotent batch.
+class WriteRuleError(RuntimeError):
+    """The target's rules reject rows of the batch; nothing was published."""
 
-    Counts are taken with ``observe`` while the rows are written, so no extra pass is needed.
-    Repeating the call with the same ``batch_id`` after a failure rewrites that batch only.
-    """
-    from cutover.sources.workspace import write_batch
+    def __init__(self, job: str, rows_violating: int, broken: list[tuple[str, str, int]]):
+        super().__init__(f"{job}: {rows_violating} rows break " + ", ".join(f"{rule}:{column}:{rows}" for rule, column, rows in broken))
+        self.rows_violating, self.broken = rows_violating, broken
 
-    written_obs, aside_obs = Observation("written"), Observation("set_aside")
-    written = plan.written().observe(written_obs, F.count(F.lit(1)).alias("rows"))
-    target_path = write_batch(written, target_dir, batch_id)
-    aside = plan.set_aside().observe(aside_obs, F.count(F.lit(1)).alias("rows"))
-    aside_path = write_batch(aside, set_aside_dir, batch_id)
-    n_written, n_flagged = written_obs.get["rows"], aside_obs.get["rows"]
-    return CopyRun(n_written + n_flagged, n_written, n_flagged, target_path, aside_path)
 
+def rule_violations(batch: DataFrame, rules: WriteRules, existing: DataFrame | None = None) -> DataFrame:
+    """One row: ``rows_violating``, each bad row counted once, and ``broken`` with a count for each rule and column.
 
-def constraint_violations(batch: DataFrame, primary_key: list[str], not_null: list[str], existing: DataFrame | None = None) -> DataFrame:
-    """Rows of a batch the target would reject, one row per violated rule and column.
-
-    * ``not_null``: rows with NULL in a required column (primary-key columns are required too);
+    * ``not_null``: rows with NULL in a required column;
     * ``duplicate_key``: rows whose key occurs more than once in the batch, plus, when the
       target's current rows are given, rows whose key is already there.
 
-    The NULL counts are one aggregate; the duplicate test is one grouping by the key with
-    map-side partial counts, so a hot key is combined before the shuffle.
+    All comes from one grouping by the key, with partial counts before the shuffle, so a hot key costs no more than others.
     """
-    required = list(dict.fromkeys([*primary_key, *not_null]))
-    nulls = batch.agg(*[F.count_if(_quoted(c).isNull()).alias(c) for c in required])
-    null_rows = nulls.select(
-        F.explode(F.array(*[
-            F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"),
-                     F.col(f"`{c}`").alias("violating_rows"))
-            for c in required
-        ])).alias("v")
-    ).select("v.*")
-    keyed = batch.na.drop(subset=primary_key)
-    per_key = keyed.groupBy(*[_quoted(k) for k in primary_key]).agg(F.count(F.lit(1)).alias("n"))
-    if existing is not None:
-        present = existing.select(*[_quoted(k) for k in primary_key]).distinct().withColumn("__present", F.lit(True))
-        per_key = per_key.join(present, primary_key, "left")
-        bad_rows = F.when((F.col("n") > 1) | F.col("__present").isNotNull(), F.col("n")).otherwise(0)
-    else:
-        bad_rows = F.when(F.col("n") > 1, F.col("n")).otherwise(0)
-    dup_rows = per_key.agg(F.coalesce(F.sum(bad_rows), F.lit(0)).alias("violating_rows")).select(
-        F.lit("duplicate_key").alias("rule"),
-        F.lit(",".join(primary_key)).alias("column_name"),
-        F.col("violating_rows").cast("bigint").alias("violating_rows"),
+    required, keys = rules.required(), [_quoted(k) for k in rules.primary_key]
+    null_in = [F.count_if(_quoted(c).isNull()).alias(f"null{i}") for i, c in enumerate(required)]
+    any_null = reduce(Column.__or__, [_quoted(c).isNull() for c in required], F.lit(False))
+    groups = batch.groupBy(*[k.alias(f"key{i}") for i, k in enumerate(keys)]).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(any_null).alias("nulls"), *null_in
     )
-    return null_rows.unionByName(dup_rows).where(F.col("violating_rows") > 0)
+    repeated = F.lit(False)
+    if keys:
+        repeated = reduce(Column.__and__, [F.col(f"key{i}").isNotNull() for i in range(len(keys))]) & (F.col("n") > 1)
+    if keys and existing is not None:
+        present = existing.select(*[k.alias(f"key{i}") for i, k in enumerate(keys)]).distinct().withColumn("present", F.lit(True))
+        groups = groups.join(present, [f"key{i}" for i in range(len(keys))], "left")
+        repeated = repeated | F.col("present").isNotNull()
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+    counts = [("not_null", c, total(F.col(f"null{i}"))) for i, c in enumerate(required)]
+    if keys:
+        counts.append(("duplicate_key", ",".join(rules.primary_key), total(F.when(repeated, F.col("n")))))
+    entries = [F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"), n.alias("violating_rows")) for rule, c, n in counts]
+    violating = total(F.when(repeated, F.col("n")).otherwise(F.col("nulls"))).alias("rows_violating")
+    if not entries:
+        return groups.agg(violating, F.array().cast("array<struct<rule:string,column_name:string,violating_rows:bigint>>").alias("broken"))
+    found = groups.agg(violating, F.array(*entries).alias("broken"))
+    return found.select("rows_violating", F.filter("broken", lambda b: b["violating_rows"] > 0).alias("broken"))
+
+
+def constraint_violations(batch: DataFrame, primary_key: list[str], not_null: list[str], existing: DataFrame | None = None) -> DataFrame:
+    """Rows of a batch the target would reject, one row per violated rule and column; see ``rule_violations``."""
+    found = rule_violations(batch, WriteRules(tuple(primary_key), tuple(not_null)), existing)
+    return found.select(F.explode("broken").alias("b")).select("b.*")

@@ -10,6 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cutover.plans.specs import ViewDefinition
 from cutover.sources.workspace import Workspace, read_batches, write_batch
@@ -18,7 +19,9 @@ RUN_SCHEMA = (
     "run_id string, definition string, mode string, started_at timestamp_ntz, "
     "finished_at timestamp_ntz, outcome string, rows_read bigint, rows_written bigint, "
     "rows_flagged bigint, considered bigint, retirement_records_written bigint, "
-    "duplicates bigint, untranslatable bigint, null_identity bigint"
+    "duplicates bigint, untranslatable bigint, null_identity bigint, "
+    "rows_violating bigint, error_code string, commit_number bigint, folder string, replaces string, "
+    "sample array<struct<source:map<string,string>,target:map<string,string>,untranslatable_columns:string>>"
 )
 DEPLOYMENT_SCHEMA = (
     "run_id string, definition string, version int, mode string, outcome string, "
@@ -56,16 +59,14 @@ _SCHEMAS = {
 
 def append_records(spark: SparkSession, ws: Workspace, table: str, batch_id: str, rows: list[dict]) -> None:
     """Append records (dicts keyed by column) to a record table as one idempotent batch."""
-    schema = _SCHEMAS[table]
-    names = [part.strip().split(" ")[0] for part in schema.split(",")]
-    tuples = [tuple(row.get(n) for n in names) for row in rows]
+    schema = StructType.fromDDL(_SCHEMAS[table])
+    tuples = [tuple(row.get(n) for n in schema.names) for row in rows]
     write_batch(spark.createDataFrame(tuples, schema).coalesce(1), ws.records(table), batch_id)
 
 
 def append_frame(df: DataFrame, ws: Workspace, table: str, batch_id: str) -> None:
     """Append records computed by Spark (already in the table's schema) as one batch."""
-    schema = _SCHEMAS[table]
-    names = [part.strip().split(" ")[0] for part in schema.split(",")]
+    names = StructType.fromDDL(_SCHEMAS[table]).names
     write_batch(df.select(*names).coalesce(1), ws.records(table), batch_id)
 
 

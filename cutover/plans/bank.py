@@ -10,17 +10,21 @@ customers are recorded in the append-only retirement audit table. Each entry poi
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutover.operators import compat, enums, recon, runs
-from cutover.operators.copy import CopyPlan, DriftError, constraint_violations, execute_copy, missing_columns, plan_copy
+from cutover.functions.text import text_in
+from cutover.operators import commits, compat, enums, recon, runs
+from cutover.operators.copy import CopyPlan, DriftError, WriteRuleError, WriteRules, constraint_violations, missing_columns, plan_copy
+from cutover.operators.references import audit_issues, missing_parents
 from cutover.operators.retire import AuditLog, RetirementSpec, execute_retirement, plan_retirement
 from cutover.plans.specs import ColumnLink, ColumnMapping, JoinEdge, LegacyColumn, TranslationRef, ViewDefinition
 from cutover.sources.tables import read_table
-from cutover.sources.workspace import Workspace, finished_batches, new_run_id, read_batches, utc_now
+from cutover.sources.workspace import Workspace, new_run_id, utc_now
 
 ACCOUNT_TYPE_V1 = TranslationRef("account_type", 1)
 ACCOUNT_STATUS_V1 = TranslationRef("account_status", 1)
@@ -44,6 +48,16 @@ class CopyJob:
     def translation_refs(self) -> list[TranslationRef]:
         return list(dict.fromkeys(link.translation for link in self.links if link.translation))
 
+    def rules(self) -> WriteRules:
+        return WriteRules(self.primary_key, self.not_null)
+
+    def with_versions(self, versions: dict[str, int]) -> CopyJob:
+        """The same job with other versions of its translation tables."""
+        return replace(self, links=tuple(
+            replace(link, translation=TranslationRef(link.translation.table, versions[link.translation.table]))
+            if link.translation and link.translation.table in versions else link for link in self.links
+        ))
+
 
 ACCOUNT_COPY = CopyJob(
     "account_copy",
@@ -161,38 +175,34 @@ def copy_plan(spark: SparkSession, base_dir: str, job: CopyJob, *, links=None, a
 
 def target_columns(spark: SparkSession, ws: Workspace, job: CopyJob) -> list[str]:
     """Columns of the job's live target table; a target that does not exist yet is created with the job's columns."""
-    written = finished_batches(spark, ws.target(job.name))
-    return spark.read.parquet(*written).columns if written else list(job.target_columns)
+    return commits.target_columns(spark, ws, job.name) or list(job.target_columns)
 
 
-def run_copy(spark: SparkSession, base_dir: str, ws: Workspace, job: CopyJob, *, mode: str = "execute") -> DataFrame:
-    """Run a copy job as ``execute`` or ``dry_run`` and append its run record.
+def run_copy(spark: SparkSession, base_dir: str, ws: Workspace, job: CopyJob, *, mode: str = "execute", enforce: bool = False) -> DataFrame:
+    """Run a copy job as ``execute`` or ``dry_run`` and append its run record, with a sample of five rows.
 
     Execute first checks that every linked column exists in the live source and target (no row
-    is read otherwise), writes the translated rows and the set-aside rows as one batch each, and
-    returns the target rows. The batches are named for the job, so a copy that runs again, after a
-    stop or not, replaces them and every row is there once. A dry run writes no target rows and returns its counters.
+    is read otherwise). Then it publishes target rows, set-aside rows and record in one commit and returns the target rows.
+    A copy that runs again replaces the rows of the run before, and only when it succeeds. With ``enforce`` the target's NOT NULL
+    and key rules are checked before the commit; one bad row makes the run fail. A dry run writes no target rows and
+    returns its counters.
     """
     started, run_id = utc_now(), new_run_id(job.name)
     source = SOURCES[job.name](spark, base_dir)
-    missing = missing_columns(list(job.links), source.columns, target_columns(spark, ws, job))
-    if missing and mode == "execute":
-        raise DriftError(job.name, missing)
+    if mode == "execute":
+        missing = missing_columns(list(job.links), source.columns, target_columns(spark, ws, job))
+        if missing:
+            raise DriftError(job.name, missing)
     plan = plan_copy(source, list(job.links), _translations(spark, base_dir, job.translation_refs()),
                      absent_as_null=mode != "execute")
     if mode == "execute":
-        done = execute_copy(plan, ws.target(job.name), ws.set_aside(job.name), job.name)
-        counts = {"rows_read": done.rows_read, "rows_written": done.rows_written, "rows_flagged": done.rows_flagged}
-        outcome = done.outcome
-    else:
-        row = plan.counters().first()
-        counts = {"rows_read": row["rows_read"], "rows_written": 0, "rows_flagged": row["rows_flagged"]}
-        outcome = row["outcome"]
-    runs.append_records(spark, ws, runs.RUNS, run_id, [
-        runs.run_record(run_id, job.name, mode, started, outcome=outcome, **counts)
-    ])
-    if mode == "execute":
-        return read_batches(spark, ws.target(job.name), plan.written().schema)
+        commits.execute_copy(spark, ws, job.name, plan, run_id, started, rules=job.rules() if enforce and job.rules().required() else None)
+        return commits.target_rows(spark, ws, job.name, plan.written().schema)
+    row = plan.counters().first()
+    runs.append_records(spark, ws, runs.RUNS, run_id, [runs.run_record(
+        run_id, job.name, mode, started, outcome=row["outcome"], rows_read=row["rows_read"], rows_written=0,
+        rows_flagged=row["rows_flagged"], sample=plan.sample(commits.SAMPLE_ROWS),
+    )])
     recorded = runs.read_records(spark, ws, runs.RUNS).where(F.col("run_id") == run_id)
     return recorded.select(
         "mode", "rows_read", (F.col("rows_read") - F.col("rows_flagged")).alias("rows_would_write"),
@@ -200,11 +210,71 @@ def run_copy(spark: SparkSession, base_dir: str, ws: Workspace, job: CopyJob, *,
     )
 
 
+def replay_set_aside(spark: SparkSession, base_dir: str, ws: Workspace, job: CopyJob, versions: dict[str, int]) -> DataFrame:
+    """Copy the rows that a job has set aside again, with other translation versions; return the rows that this adds.
+
+    Rows that now translate join the target and leave the set-aside rows in one commit; the others stay set aside. Rows that are
+    in the target already keep their values.
+    """
+    started, run_id = utc_now(), new_run_id(f"{job.name}_replay")
+    live = commits.live_runs(spark, ws, job.name)
+    source = commits.set_aside_rows(spark, ws, job.name, copy_plan(spark, base_dir, job), live).drop("untranslatable_columns")
+    job = job.with_versions(versions)
+    plan = plan_copy(source, list(job.links), _translations(spark, base_dir, job.translation_refs()))
+    done = commits.execute_copy(spark, ws, job.name, plan, run_id, started, mode="replay", replaces=commits.SET_ASIDE, live=live)
+    return commits.target_rows(spark, ws, job.name, plan.written().schema, replace(live, target=[done["folder"]]))
+
+
 def account_copy_execute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copy every account, translating type (v1) and status (v1); return the written rows."""
     return run_copy(spark, base_dir, Workspace.isolated(spark, "account_copy"), ACCOUNT_COPY)
 
 
+def account_copy_execute_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copy accounts into a target with NOT NULL and key rules; the run's record, also when the rules refuse it."""
+    ws = Workspace.isolated(spark, "account_copy")
+    with suppress(WriteRuleError):
+        run_copy(spark, base_dir, ws, ACCOUNT_COPY, enforce=True)
+    return runs.read_records(spark, ws, runs.RUNS).select(
+        "rows_read", "rows_flagged", "rows_violating", "rows_written", "outcome", "error_code"
+    )
+
+
+def account_quarantine_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copy accounts, then replay those set aside with version 3 of both translations; return the rows added."""
+    ws = Workspace.isolated(spark, "account_copy")
+    run_copy(spark, base_dir, ws, ACCOUNT_COPY)
+    return replay_set_aside(spark, base_dir, ws, ACCOUNT_COPY, {"account_type": 3, "account_status": 3})
+
+
+def run_record_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the account copy dry and for real, and read both run records with their five sample rows."""
+    ws = Workspace.isolated(spark, "account_copy")
+    run_copy(spark, base_dir, ws, ACCOUNT_COPY, mode="dry_run")
+    run_copy(spark, base_dir, ws, ACCOUNT_COPY)
+    records = runs.read_records(spark, ws, runs.RUNS).select("*", F.posexplode("sample").alias("place", "entry"))
+    return records.select(
+        "mode", (F.col("place") + 1).alias("position"), "outcome", "rows_read", "rows_written", "rows_flagged",
+        F.col("entry.source")["account_id"].cast("bigint").alias("account_id"),
+        *[F.col("entry.target")[name].alias(name) for name in ("account_type", "status")], "entry.untranslatable_columns",
+    )
+
+
+def transaction_copy_resume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Start the transaction copy, stop it before its commit, start it again; return what is written and set aside.
+
+    The rows that the stopped run has stored are in no result: readers follow finished runs only.
+    """
+    ws = Workspace.isolated(spark, "transaction_copy")
+    plan = copy_plan(spark, base_dir, TRANSACTION_COPY)
+    commits.stage_copy(plan, ws, TRANSACTION_COPY.name, new_run_id("stopped"))
+    written = run_copy(spark, base_dir, ws, TRANSACTION_COPY)
+    aside = commits.set_aside_rows(spark, ws, TRANSACTION_COPY.name, plan)
+    return written.select("id", "account_id", "transaction_type", "amount_cents", F.lit("target").alias("destination")).union(
+        aside.select("transaction_id", "account_id", F.lit(None).cast("string"), "amount_cents", F.lit("set_aside"))
+    )
+
+
 def account_copy_dry_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the account copy would write and flag, writing no target rows."""
     return run_copy(spark, base_dir, Workspace.isolated(spark, "account_copy"), ACCOUNT_COPY, mode="dry_run")
@@ -225,6 +295,19 @@ def summary_view_copy(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_copy(spark, base_dir, Workspace.isolated(spark, "summary_copy"), SUMMARY_COPY)
 
 
+def target_reference_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copy customers, accounts and transactions, then list the parents that written rows lack."""
+    ws = Workspace.isolated(spark, "bank_copies")
+    customers, accounts, transactions = (run_copy(spark, base_dir, ws, job) for job in (CUSTOMER_COPY, ACCOUNT_COPY, TRANSACTION_COPY))
+    relations = {
+        "account_customer": missing_parents(accounts, "customer_id", customers.select("id"),
+                                            read_table(spark, base_dir, "bank_customer").select("customer_id")),
+        "transaction_account": missing_parents(transactions, "account_id", accounts.select("id"),
+                                               read_table(spark, base_dir, "bank_account").select("account_id")),
+    }
+    return reduce(DataFrame.unionByName, [found.select(F.lit(name).alias("relation"), "*") for name, found in relations.items()])
+
+
 def copy_last_link_wins(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers copied with two links to ``contact``: the later one (email) supplies the value."""
     links = [ColumnLink("customer_id", "id"), ColumnLink("full_name", "contact"), ColumnLink("email", "contact")]
@@ -403,7 +486,17 @@ def account_retirement_execute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Record every closed account in the audit table; return the appended audit rows."""
     ws = Workspace.isolated(spark, "account_retirement")
     run_retirement(spark, base_dir, ws, "account_retirement")
-    return runs.utc_instants(_audit_appended(spark, base_dir, ws))
+    return _audit_appended(spark, base_dir, ws)
+
+
+def retirement_audit_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retire closed accounts, then list where the whole audit table and the accounts disagree."""
+    ws = Workspace.isolated(spark, "account_retirement")
+    run_retirement(spark, base_dir, ws, "account_retirement")
+    identities = audit_log(spark, base_dir, ws).identities(spark)
+    accounts = read_table(spark, base_dir, "bank_account")
+    retired = text_in(F.col(ACCOUNT_RETIREMENT.status), accounts.schema[ACCOUNT_RETIREMENT.status].dataType, list(ACCOUNT_RETIREMENT.retired_codes))
+    return audit_issues(identities, accounts, ACCOUNT_RETIREMENT.identity, retired)
 
 
 def customer_retirement_joined(spark: SparkSession, base_dir: str) -> DataFrame:

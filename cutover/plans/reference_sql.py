@@ -76,6 +76,40 @@ SELECT rule, column_name, CAST(violating_rows AS BIGINT) AS violating_rows
 FROM (SELECT * FROM nn UNION ALL SELECT * FROM dk) x WHERE violating_rows > 0
 """
 
+ACCOUNT_COPY_WITH_RULES = f"""
+WITH b AS ({ACCOUNT_COPY_WRITTEN_ROWS}), k AS (SELECT id FROM b GROUP BY id HAVING count(*) > 1),
+v AS (SELECT count(*) FILTER (WHERE id IS NULL OR customer_id IS NULL OR status IS NULL OR balance_cents IS NULL
+                              OR id IN (SELECT id FROM k)) AS violating, count(*) AS batch FROM b),
+r AS (SELECT count(*) AS n FROM bank_account)
+SELECT n AS rows_read, n - batch AS rows_flagged, violating AS rows_violating,
+       CASE WHEN violating > 0 THEN 0 ELSE batch END AS rows_written,
+       CASE WHEN violating > 0 THEN 'failed' WHEN n = batch THEN 'completed' ELSE 'partially_completed' END AS outcome,
+       CASE WHEN violating > 0 THEN 'write_constraint_violation' END AS error_code
+FROM v, r
+"""
+
+ACCOUNT_SET_ASIDE_REPLAYED = f"""
+SELECT x.account_id AS id, x.customer_id, t.translated_value AS account_type, s.translated_value AS status, x.balance_cents
+FROM ({ACCOUNT_COPY_TRANSLATED}) x
+JOIN {_version('account_type', 3)} t ON CAST(x.account_type_enum_id AS VARCHAR) = t.code
+JOIN {_version('account_status', 3)} s ON CAST(x.status_enum_id AS VARCHAR) = s.code
+WHERE (x.account_type IS NULL OR x.status IS NULL) AND t.translated_value IS NOT NULL AND s.translated_value IS NOT NULL
+"""
+
+ACCOUNT_COPY_RECORDED_SAMPLES = f"""
+WITH c AS (SELECT count(*) AS n, count(*) FILTER (WHERE account_type IS NULL OR status IS NULL) AS flagged
+           FROM ({ACCOUNT_COPY_TRANSLATED}) x),
+s AS (SELECT row_number() OVER (ORDER BY account_id) AS position, * FROM ({ACCOUNT_COPY_TRANSLATED}) x ORDER BY account_id LIMIT 5),
+m AS (SELECT unnest(['dry_run', 'execute']) AS mode)
+SELECT mode, position, CASE WHEN flagged = 0 THEN 'completed' ELSE 'partially_completed' END AS outcome, n AS rows_read,
+       CASE WHEN mode = 'dry_run' THEN 0 ELSE n - flagged END AS rows_written, flagged AS rows_flagged, account_id,
+       CASE WHEN status IS NOT NULL THEN account_type END AS account_type,
+       CASE WHEN account_type IS NOT NULL THEN status END AS status,
+       concat_ws(',', CASE WHEN account_type IS NULL THEN 'account_type_enum_id' END,
+                      CASE WHEN status IS NULL THEN 'status_enum_id' END) AS untranslatable_columns
+FROM m, c, s
+"""
+
 TRANSACTION_COPY_TRANSLATED = f"""
 SELECT x.*, t.translated_value AS transaction_type
 FROM bank_transaction x
@@ -87,6 +121,12 @@ SELECT transaction_id AS id, account_id, transaction_type, amount_cents, transac
 FROM ({TRANSACTION_COPY_TRANSLATED}) x WHERE transaction_type IS NOT NULL
 """
 
+TRANSACTION_DESTINATIONS = f"""
+SELECT transaction_id AS id, account_id, transaction_type, amount_cents,
+       CASE WHEN transaction_type IS NULL THEN 'set_aside' ELSE 'target' END AS destination
+FROM ({TRANSACTION_COPY_TRANSLATED}) x
+"""
+
 TRANSACTION_COPY_COUNTS = f"""
 SELECT count(*) AS rows_read,
        count(*) FILTER (WHERE transaction_type IS NOT NULL) AS rows_written,
@@ -410,11 +450,46 @@ FROM k
 """
 
 
+MISSING_PARENTS = f"""
+WITH c AS ({CUSTOMER_COPY_WRITTEN_ROWS}), a AS ({ACCOUNT_COPY_WRITTEN_ROWS}), t AS ({TRANSACTION_COPY_WRITTEN_ROWS})
+SELECT 'account_customer' AS relation, customer_id AS parent_id,
+       CASE WHEN customer_id IN (SELECT customer_id FROM bank_customer) THEN 'set_aside' ELSE 'absent' END AS cause,
+       count(*) AS child_rows
+FROM a WHERE customer_id NOT IN (SELECT id FROM c) GROUP BY customer_id
+UNION ALL
+SELECT 'transaction_account', account_id,
+       CASE WHEN account_id IN (SELECT account_id FROM bank_account) THEN 'set_aside' ELSE 'absent' END, count(*)
+FROM t WHERE account_id NOT IN (SELECT id FROM a) GROUP BY account_id
+"""
+
+AUDIT_ISSUES = f"""
+WITH closed AS (
+  SELECT CAST(a.account_id AS VARCHAR) AS i, coalesce(a.status_enum_id = 202, false) AS closed, r.translated_value AS reason
+  FROM bank_account a LEFT JOIN {_version('closure_reason', 1)} r ON CAST(a.closure_reason_enum_id AS VARCHAR) = r.code
+), earlier AS (SELECT row_identity AS i, count(*) AS n FROM retirement_audit GROUP BY 1),
+audit AS (
+  SELECT i, n FROM earlier
+  UNION ALL SELECT i, 1 FROM closed WHERE closed AND reason IS NOT NULL AND i NOT IN (SELECT i FROM earlier)
+)
+SELECT i AS row_identity, 'not_audited' AS issue, 0 AS audit_rows FROM closed WHERE closed AND i NOT IN (SELECT i FROM audit)
+UNION ALL SELECT i, 'not_closed', n FROM audit JOIN closed USING (i) WHERE NOT closed
+UNION ALL SELECT i, 'unknown_account', n FROM audit WHERE i NOT IN (SELECT i FROM closed)
+UNION ALL SELECT i, 'repeated', n FROM audit WHERE n > 1
+"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query that has one."""
     return {
         "account_copy_execute": ACCOUNT_COPY_WRITTEN_ROWS,
         "account_copy_dry_run": ACCOUNT_COPY_DRY_RUN_COUNTS,
+        "account_copy_execute_constraints": ACCOUNT_COPY_WITH_RULES,
+        "account_quarantine_replay": ACCOUNT_SET_ASIDE_REPLAYED,
+        "run_record_sample": ACCOUNT_COPY_RECORDED_SAMPLES,
+        "target_reference_check": MISSING_PARENTS,
+        "transaction_copy_resume": TRANSACTION_DESTINATIONS,
+        "retirement_audit_check": AUDIT_ISSUES,
+        "retirement_stream_batches": "SELECT considered, written, duplicates, untranslatable FROM (" + ACCOUNT_RETIREMENT_COUNTS + ") x",
         "transaction_copy_execute": TRANSACTION_COPY_WRITTEN_ROWS,
         "transaction_copy_stream": TRANSACTION_COPY_WRITTEN_ROWS,
         "customer_copy_execute": CUSTOMER_COPY_WRITTEN_ROWS,

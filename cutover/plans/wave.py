@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutover.operators import enums, recon
-from cutover.operators.copy import constraint_violations, missing_columns
+from cutover.operators.copy import WriteRuleError, missing_columns
 from cutover.plans import bank, loans
 from cutover.plans.extracts import load_extracts
 from cutover.sources.tables import read_table
@@ -59,13 +59,10 @@ def migration_wave(spark: SparkSession, base_dir: str, ws: Workspace | None = No
 
     def copy(job: bank.CopyJob):
         def run():
-            if job.not_null or job.primary_key:
-                batch = bank.copy_plan(spark, base_dir, job).written()
-                broken = constraint_violations(batch, list(job.primary_key), list(job.not_null)).collect()
-                if broken:
-                    detail = ",".join(f"{r['rule']}:{r['column_name']}:{r['violating_rows']}" for r in broken)
-                    return ("failed", None, 0, detail)
-            bank.run_copy(spark, base_dir, ws, job)
+            try:
+                bank.run_copy(spark, base_dir, ws, job, enforce=True)
+            except WriteRuleError as refused:
+                return ("failed", None, 0, ",".join(f"{rule}:{column}:{rows}" for rule, column, rows in refused.broken))
             last = bank.runs.read_records(spark, ws, bank.runs.RUNS).where(
                 F.col("definition") == job.name).orderBy(F.col("started_at").desc()).first()
             return (last["outcome"], last["rows_read"], last["rows_written"], f"flagged={last['rows_flagged']}")

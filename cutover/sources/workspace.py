@@ -78,11 +78,8 @@ class Workspace:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def target(self, name: str) -> str:
-        return self.path("targets", name)
-
-    def set_aside(self, name: str) -> str:
-        return self.path("set_aside", name)
+    def copies(self, job: str) -> str:
+        return self.path("copies", job)
 
     def table(self, name: str) -> str:
         return self.path("tables", name)
@@ -114,6 +111,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run has made itself."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def finished_batches(spark: SparkSession, table_dir: str) -> list[str]:
     """Folders of the batches whose write was committed; Spark marks those with a ``_SUCCESS`` file."""
     marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batch=*/_SUCCESS")

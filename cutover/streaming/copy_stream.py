@@ -1,9 +1,8 @@
 """The mapped copy as a Structured Streaming job over arriving extract files.
 
-Each micro-batch is translated exactly as the batch copy translates a table, and written as its
-own idempotent batch of the target (and of the set-aside table), named by the micro-batch id.
-Spark's checkpoint records which files were processed, so a restart resumes where it stopped; a
-micro-batch replayed after a failure rewrites its own batch folder instead of appending again.
+Each micro-batch is translated exactly as the batch copy translates a table, and committed with its run record, named by the
+micro-batch id. Spark's checkpoint records which files were processed, so a restart resumes where it stopped; a
+micro-batch that comes again is left out when it is committed already.
 No watermark or window is involved, so late-posted rows are copied like any other.
 """
 
@@ -13,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cutover.operators import runs
-from cutover.operators.copy import execute_copy, plan_copy
+from cutover.operators import commits, runs
+from cutover.operators.copy import plan_copy
 from cutover.plans.specs import ColumnLink, TranslationRef
-from cutover.sources.workspace import Workspace, read_batches, utc_now
+from cutover.sources.workspace import Workspace, utc_now
 
 
 def start_copy_stream(
@@ -42,14 +41,9 @@ def start_copy_stream(
     stream = reader.parquet(source_path)
 
     def copy_batch(batch: DataFrame, batch_id: int) -> None:
-        started = utc_now()
         plan = plan_copy(batch, links, translations)
-        batch_name = f"{name}-stream-{batch_id:012d}"
-        done = execute_copy(plan, ws.target(name), ws.set_aside(name), batch_name)
-        runs.append_records(spark, ws, runs.RUNS, batch_name, [runs.run_record(
-            batch_name, name, "stream", started, outcome=done.outcome, rows_read=done.rows_read,
-            rows_written=done.rows_written, rows_flagged=done.rows_flagged,
-        )])
+        commits.execute_copy(spark, ws, name, plan, f"{name}-stream-{batch_id:012d}", utc_now(), mode="stream",
+                             replaces=commits.NOTHING, sample=False)
 
     writer = stream.writeStream.foreachBatch(copy_batch).option(
         "checkpointLocation", ws.stream_state(name)
@@ -60,7 +54,7 @@ def start_copy_stream(
 
 def copied_rows(spark: SparkSession, ws: Workspace, name: str, schema) -> DataFrame:
     """Everything the stream has written to the target so far."""
-    return read_batches(spark, ws.target(name), schema)
+    return commits.target_rows(spark, ws, name, schema)
 
 
 def stream_counts(spark: SparkSession, ws: Workspace, name: str) -> DataFrame:

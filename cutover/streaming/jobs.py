@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cutover.operators import enums, runs
+from cutover.operators import enums
 from cutover.plans import bank
 from cutover.sources.tables import declared_schema, read_table, table_path
 from cutover.sources.workspace import Workspace
 from cutover.streaming.copy_stream import copied_rows, start_copy_stream
-from cutover.streaming.retire_stream import start_retirement_stream
+from cutover.streaming.retire_stream import batch_counts, start_retirement_stream
 
 
 def _arrivals(base_dir: str, name: str) -> str:
@@ -34,6 +34,13 @@ def transaction_copy_stream(spark: SparkSession, base_dir: str, ws: Workspace |
     return copied_rows(spark, ws, job.name, written_schema)
 
 
+def retirement_stream_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The counts that each micro-batch of the retirement stream records, summed over all of them."""
+    ws = Workspace.isolated(spark, "retirement_stream")
+    retirement_stream(spark, base_dir, ws)
+    return batch_counts(spark, ws, "account_retirement")
+
+
 def retirement_stream(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Retire closed accounts as a stream, stopping and restarting once; return the appended audit rows."""
     ws = ws or Workspace.isolated(spark, "retirement_stream")
@@ -44,4 +51,4 @@ def retirement_stream(spark: SparkSession, base_dir: str, ws: Workspace | None =
         query = start_retirement_stream(spark, _arrivals(base_dir, "bank_account"), declared_schema("bank_account"),
                                         "account_retirement", spec, entries, audit, ws)
         query.awaitTermination()
-    return runs.utc_instants(audit.appended(spark))
+    return audit.appended(spark)

@@ -9,6 +9,7 @@ batch folder, so restarts never append an identity twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cutover.operators import runs
@@ -49,3 +50,10 @@ def start_retirement_stream(
     writer = stream.writeStream.foreachBatch(retire_batch).option("checkpointLocation", ws.stream_state(name))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def batch_counts(spark: SparkSession, ws: Workspace, name: str) -> DataFrame:
+    """One row: the counts of all micro-batches of a retirement stream. A batch that ran again counts once."""
+    batches = runs.read_records(spark, ws, runs.RUNS).where((F.col("definition") == name) & (F.col("mode") == "stream"))
+    counts = {"considered": "considered", "written": "retirement_records_written", "duplicates": "duplicates", "untranslatable": "untranslatable"}
+    return batches.agg(*[F.coalesce(F.sum(c), F.lit(0).cast("bigint")).alias(n) for n, c in counts.items()])

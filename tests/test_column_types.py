@@ -18,5 +18,6 @@ def test_utc_instants_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_retirement_returns_timestamps(spark, sf001):
-    assert dict(bank.account_retirement_execute(spark, sf001).dtypes)["retired_at"] == "timestamp"
+def test_retirement_returns_the_audit_tables_own_type(spark, sf001):
+    assert dict(bank.account_retirement_execute(spark, sf001).dtypes)["retired_at"] == "timestamp_ntz"
+    assert dict(bank.customer_retirement_joined(spark, sf001).dtypes)["retired_at"] == "timestamp"

@@ -9,6 +9,13 @@ from cutover.streaming import jobs as streams
 QUERIES = {
     "account_copy_execute": bank.account_copy_execute,
     "account_copy_dry_run": bank.account_copy_dry_run,
+    "account_copy_execute_constraints": bank.account_copy_execute_constraints,
+    "account_quarantine_replay": bank.account_quarantine_replay,
+    "run_record_sample": bank.run_record_sample,
+    "target_reference_check": bank.target_reference_check,
+    "transaction_copy_resume": bank.transaction_copy_resume,
+    "retirement_audit_check": bank.retirement_audit_check,
+    "retirement_stream_batches": streams.retirement_stream_batches,
     "transaction_copy_execute": bank.transaction_copy_execute,
     "transaction_copy_stream": streams.transaction_copy_stream,
     "customer_copy_execute": bank.customer_copy_execute,

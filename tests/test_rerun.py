@@ -14,10 +14,10 @@ def test_second_copy_into_a_workspace_writes_each_row_once(spark, sf001):
 def test_unfinished_batch_is_not_read(spark):
     ws = Workspace.isolated(spark, "unfinished")
     # A batch as a stopped job leaves it: files without the mark of a finished write.
-    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(ws.target("t") + "/batch=a")
-    assert path_exists(spark, ws.target("t")) and finished_batches(spark, ws.target("t")) == []
-    spark.range(2).write.parquet(ws.target("t") + "/batch=b")
-    assert read_batches(spark, ws.target("t"), "id bigint").count() == 2
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(ws.table("t") + "/batch=a")
+    assert path_exists(spark, ws.table("t")) and finished_batches(spark, ws.table("t")) == []
+    spark.range(2).write.parquet(ws.table("t") + "/batch=b")
+    assert read_batches(spark, ws.table("t"), "id bigint").count() == 2
 
 
 def test_byte_order_mark_and_external_type_are_read(spark):

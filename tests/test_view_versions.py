@@ -4,11 +4,11 @@ from dataclasses import replace
 
 import pytest
 
-from cutover.operators import recon, runs
+from cutover.operators import commits, recon, runs
 from cutover.operators.copy import DriftError
 from cutover.plans import bank, loans, wave
 from cutover.plans.specs import ViewDefinition
-from cutover.sources.workspace import Workspace, write_batch
+from cutover.sources.workspace import Workspace
 
 
 def test_each_version_is_compared_by_its_own_definition(spark, sf001):
@@ -46,11 +46,13 @@ def test_deploys_record_what_changed_and_saved_versions_stay(spark, sf001):
 
 def test_copy_refuses_a_target_without_a_linked_column(spark, sf001):
     ws = Workspace.isolated(spark, "copy_drift_test")
-    write_batch(spark.createDataFrame([], "id bigint, customer_id bigint, status string"), ws.target("account_copy"), "earlier")
+    links = tuple(link for link in bank.ACCOUNT_COPY.links if link.target in ("id", "customer_id", "status"))
+    earlier = replace(bank.ACCOUNT_COPY, links=links, target_columns=("id", "customer_id", "status"))
+    rows = bank.run_copy(spark, sf001, ws, earlier).count()
     with pytest.raises(DriftError) as refused:
         bank.run_copy(spark, sf001, ws, bank.ACCOUNT_COPY)
     assert refused.value.missing == [("target", "account_type"), ("target", "balance_cents")]
-    assert spark.read.parquet(ws.target("account_copy")).isEmpty()
+    assert commits.target_rows(spark, ws, "account_copy", "id bigint, status string").count() == rows
 
 
 def test_wave_stops_at_the_first_step_that_fails(spark, sf001):
@@ -59,4 +61,5 @@ def test_wave_stops_at_the_first_step_that_fails(spark, sf001):
     # Some accounts have no balance, which the target's rules refuse.
     assert outcomes["customer_copy"] == "partially_completed" and outcomes["account_copy"] == "failed"
     assert set(list(outcomes.values())[5:]) == {"skipped"}
-    assert runs.read_records(spark, ws, runs.RUNS).select("definition").distinct().collect() == [("customer_copy",)]
+    assert runs.read_records(spark, ws, runs.RUNS).select("definition", "outcome").orderBy("started_at").collect() == [
+        ("customer_copy", "partially_completed"), ("account_copy", "failed")]
