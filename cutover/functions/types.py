@@ -98,6 +98,13 @@ def cast_to_legacy(column: Column, sql_type: str) -> Column:
     return cast
 
 
+def legacy_cast_sql(value: str, sql_type: str) -> str:
+    """``cast_to_legacy`` as SQL text."""
+    resolved = engine_type(sql_type)
+    cast = f"CAST({value} AS {resolved.spark_type})"
+    return cast if resolved.max_length is None else f"left({cast}, {resolved.max_length})"
+
+
 def simple_type_name(data_type) -> str:
     """Spark's short type name as a shape records it: bigint, int, string, date, ..."""
     return data_type.simpleString()

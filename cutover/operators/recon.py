@@ -38,6 +38,13 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def _presence(klass: Column) -> tuple[Column, Column]:
+    """What stands for the old and the view value of an identity that is one-sided or inflated."""
+    old = F.when(klass == OLD_ONLY, PRESENT).when(klass == VIEW_ONLY, MISSING_VIEW_ONLY).otherwise(INFLATION_OLD)
+    inflated = F.concat(F.col("n_view").cast("string"), F.lit(INFLATION_VIEW_SUFFIX))
+    return old, F.when(klass == OLD_ONLY, MISSING_OLD_ONLY).when(klass == VIEW_ONLY, PRESENT).otherwise(inflated)
+
+
 @dataclass
 class Reconciliation:
     """Per-identity frame ``(__id, n_old, n_view, old, view, diff, klass)`` and what derives from it."""
@@ -111,6 +118,24 @@ class Reconciliation:
             .select(F.element_at(names, F.col("ordinal") + 1).alias("column_name"), "mismatched_rows")
         )
 
+    def json_lines(self) -> DataFrame:
+        """Every discrepancy as one JSON object in a column ``line``, uncapped and in no order.
+
+        The keys are always identity, column, old_value and view_value, null ones included. Values keep their types: integers are
+        numbers, dates and texts are strings. One-sided and inflated identities have the markers of ``detail`` and no column.
+        """
+        def line(column: Column, old_value: Column, view_value: Column) -> Column:
+            entry = F.struct(F.col("__id").alias("identity"), column.cast("string").alias("column"),
+                             old_value.alias("old_value"), view_value.alias("view_value"))
+            return F.to_json(entry, {"ignoreNullFields": "false"})
+
+        cells = F.array(*[F.struct(F.lit(i).alias("ordinal"), line(F.lit(c), F.col("old")[c], F.col("view")[c]).alias("line"))
+                          for i, c in enumerate(self.compare)])
+        differing = F.transform(F.filter(cells, lambda x: F.array_contains(F.col("diff"), x["ordinal"])), lambda x: x["line"])
+        k = F.col("klass")
+        entries = F.when(k == MISMATCHED, differing).otherwise(F.array(line(F.lit(None), *_presence(k))))
+        return self.frame.where(k != MATCHED).select(F.explode(entries).alias("line"))
+
     def detail(self, cap: int | None = DETAIL_CAP) -> DataFrame:
         """Discrepancy entries: the first ``cap`` in a fixed order, numbered from 1, or all of them, without number.
 
@@ -133,10 +158,7 @@ class Reconciliation:
             F.when(k == OLD_ONLY, 0).when(k == VIEW_ONLY, 1).otherwise(2),
             F.lit(-1),
             F.lit(None),
-            F.when(k == OLD_ONLY, F.lit(PRESENT)).when(k == VIEW_ONLY, F.lit(MISSING_VIEW_ONLY))
-            .otherwise(F.lit(INFLATION_OLD)),
-            F.when(k == OLD_ONLY, F.lit(MISSING_OLD_ONLY)).when(k == VIEW_ONLY, F.lit(PRESENT))
-            .otherwise(F.concat(F.col("n_view").cast("string"), F.lit(INFLATION_VIEW_SUFFIX))),
+            *_presence(k),
         ))
         cells = F.array(*[
             entry(F.lit(2), F.lit(i), F.lit(c), value_text(F.col("old")[c], t), value_text(F.col("view")[c], t))

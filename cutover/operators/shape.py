@@ -12,8 +12,12 @@ SHAPE_COLUMNS = "ordinal int, column_name string, column_type string, nullable b
 
 
 def capture(df: DataFrame) -> tuple[LegacyColumn, ...]:
-    """The relation's declared columns in order: name, simple type name, nullability."""
-    return tuple(LegacyColumn(f.name, f.dataType.simpleString(), f.nullable) for f in df.schema.fields)
+    """The relation's declared columns in order: name, simple type name, nullability.
+
+    A single-precision number is a ``real``: as legacy type text, ``float`` means a double.
+    """
+    types = [f.dataType.simpleString() for f in df.schema.fields]
+    return tuple(LegacyColumn(f.name, "real" if t == "float" else t, f.nullable) for f, t in zip(df.schema.fields, types, strict=True))
 
 
 def shape_frame(spark: SparkSession, shape: tuple[LegacyColumn, ...]) -> DataFrame:

@@ -145,6 +145,8 @@ def translation_references(spark: SparkSession) -> DataFrame:
 
 
 def _translations(spark: SparkSession, base_dir: str, refs) -> dict[TranslationRef, DataFrame]:
+    if not refs:
+        return {}
     code_translation = read_table(spark, base_dir, "code_translation")
     return {ref: enums.load_translation(code_translation, ref) for ref in refs}
 
@@ -178,17 +180,18 @@ def target_columns(spark: SparkSession, ws: Workspace, job: CopyJob) -> list[str
     return commits.target_columns(spark, ws, job.name) or list(job.target_columns)
 
 
-def run_copy(spark: SparkSession, base_dir: str, ws: Workspace, job: CopyJob, *, mode: str = "execute", enforce: bool = False) -> DataFrame:
+def run_copy(spark: SparkSession, base_dir: str, ws: Workspace, job: CopyJob, *, mode: str = "execute", enforce: bool = False,
+             source: DataFrame | None = None) -> DataFrame:
     """Run a copy job as ``execute`` or ``dry_run`` and append its run record, with a sample of five rows.
 
     Execute first checks that every linked column exists in the live source and target (no row
     is read otherwise). Then it publishes target rows, set-aside rows and record in one commit and returns the target rows.
     A copy that runs again replaces the rows of the run before, and only when it succeeds. With ``enforce`` the target's NOT NULL
-    and key rules are checked before the commit; one bad row makes the run fail. A dry run writes no target rows and
+    and key rules are checked before the commit; one bad row makes the run fail. ``source`` stands in for the job's own. A dry run writes no target rows and
     returns its counters.
     """
     started, run_id = utc_now(), new_run_id(job.name)
-    source = SOURCES[job.name](spark, base_dir)
+    source = SOURCES[job.name](spark, base_dir) if source is None else source
     if mode == "execute":
         missing = missing_columns(list(job.links), source.columns, target_columns(spark, ws, job))
         if missing:
@@ -686,11 +689,14 @@ def copy_then_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     compare = ["customer_id", "account_type", "status", "balance_cents"]
     result = recon.reconcile(translated, written, "account_id", compare, view_identity="id")
-    row = result.counts().first()
-    run_id = new_run_id("copy_then_reconcile")
+    return record_reconciliation(spark, ws, "account_copy", result)
+
+
+def record_reconciliation(spark: SparkSession, ws: Workspace, definition: str, result: recon.Reconciliation) -> DataFrame:
+    """Append the record of a finished comparison, and return its counts from there."""
+    row, run_id = result.counts().first(), new_run_id(f"{definition}_reconcile")
     runs.append_records(spark, ws, runs.RECONCILIATIONS, run_id, [{
-        "run_id": run_id, "definition": "account_copy", "version": 1, "identity_column": "account_id",
-        "started_at": utc_now(), "outcome": "completed", **{c: row[c] for c in recon.COUNT_COLUMNS},
-        "row_inflation_flagged": row["row_inflation_flagged"], "has_discrepancies": row["has_discrepancies"],
+        "run_id": run_id, "definition": definition, "version": 1, "identity_column": result.identity,
+        "started_at": utc_now(), "outcome": "completed", **row.asDict(),
     }])
     return runs.read_records(spark, ws, runs.RECONCILIATIONS).where(F.col("run_id") == run_id).select(*recon.COUNT_COLUMNS)

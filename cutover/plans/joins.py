@@ -5,14 +5,18 @@ The tree decides which rows match which, on a handful of definitions. How each j
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutover.plans.specs import JoinEdge
 
+T = TypeVar("T")
+
 
 class JoinGraphError(ValueError):
     """A table of the view has no path of edges to the root."""
@@ -51,38 +55,52 @@ class JoinTree:
         return JoinTree(self.root, tuple(kept), self.spare)
 
     def rows(self, tables: Mapping[str, DataFrame], use_spare: bool = False) -> DataFrame:
-        """Join the tables; each is aliased by its name.
+        """Join the tables; each is aliased by its name."""
+        def join(left: DataFrame, right: DataFrame, edges: list[JoinEdge], how: str) -> DataFrame:
+            return left.join(right, reduce(Column.__and__, map(_matches, edges)), how)
+
+        return self._put_together(lambda name: tables[name].alias(name), join, use_spare)
+
+    def sql(self, relations: Mapping[str, str]) -> str:
+        """The same joins as the text of a FROM clause; ``relations`` say what to read for each table."""
+        def join(left: str, right: str, edges: list[JoinEdge], how: str) -> str:
+            return f"{left}\n{how.upper()} JOIN {right} ON " + " AND ".join(
+                f"{e.left_table}.`{e.left_column}` = {e.right_table}.`{e.right_column}`" for e in edges)
+
+        def branch(left: str, right: str, edges: list[JoinEdge], how: str) -> str:
+            return join(left, f"({right})" if "JOIN" in right else right, edges, how)
+
+        return self._put_together(lambda name: f"{relations[name]} AS {name}", branch, False)
+
+    def _put_together(self, leaf: Callable[[str], T], join: Callable[[T, T, list[JoinEdge], str], T], use_spare: bool) -> T:
+        """Build the joins from ``leaf`` for each table and ``join`` for each link.
 
         A branch is put together before it meets the table above it. So a large root is joined once for each
         branch, and not once for each table. An inner join below an optional table filters the root's rows too; it
         waits for the root.
         """
-        frame, held, waiting = self._branch(self.root, tables, use_spare, False)
+        def branch_from(top: str, optional: bool) -> tuple[T, set[str], list[Link]]:
+            whole, held, waiting = leaf(top), {top}, []
+            for link in (link for link in self.links if link.above == top):
+                if optional and not link.optional:
+                    waiting.append(link)
+                    continue
+                branch, names, more = branch_from(link.table, optional or link.optional)
+                whole = join(whole, branch, self._edges(link, held, names, use_spare), link.edge.join_type)
+                held, waiting = held | names, waiting + more
+            return whole, held, waiting
+
+        whole, held, waiting = branch_from(self.root, False)
         while waiting:
             link = waiting.pop(0)
-            branch, names, more = self._branch(link.table, tables, use_spare, False)
-            frame = frame.join(branch, self._condition(link, held, names, use_spare), "inner")
+            branch, names, more = branch_from(link.table, False)
+            whole = join(whole, branch, self._edges(link, held, names, use_spare), "inner")
             held, waiting = held | names, waiting + more
-        return frame
-
-    def _branch(self, top: str, tables, use_spare: bool, optional: bool) -> tuple[DataFrame, set[str], list[Link]]:
-        frame, held, waiting = tables[top].alias(top), {top}, []
-        for link in (link for link in self.links if link.above == top):
-            if optional and not link.optional:
-                waiting.append(link)
-                continue
-            branch, names, more = self._branch(link.table, tables, use_spare, optional or link.optional)
-            frame = frame.join(branch, self._condition(link, held, names, use_spare), link.edge.join_type)
-            held, waiting = held | names, waiting + more
-        return frame, held, waiting
-
-    def _condition(self, link: Link, left: set[str], right: set[str], use_spare: bool) -> Column:
-        condition = _matches(link.edge)
-        for edge in self.spare if use_spare else ():
-            ends = {edge.left_table, edge.right_table}
-            if ends & left and ends & right:
-                condition &= _matches(edge)
-        return condition
+        return whole
+
+    def _edges(self, link: Link, left: set[str], right: set[str], use_spare: bool) -> list[JoinEdge]:
+        spare = self.spare if use_spare else ()
+        return [link.edge, *(e for e in spare if {e.left_table, e.right_table} & left and {e.left_table, e.right_table} & right)]
 
 
 def _matches(edge: JoinEdge) -> Column:

@@ -11,15 +11,15 @@ holds. Each entry point takes ``(spark, base_dir)``, ``base_dir`` holding one Pa
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cutover.operators import compat, recon, runs, shape, xmlfield
 from cutover.operators.enums import load_translation
-from cutover.plans.specs import RETIRED, ColumnMapping, JoinEdge, TranslationRef, ViewDefinition
-from cutover.sources.tables import read_table
+from cutover.plans import bank
+from cutover.plans.specs import RETIRED, ColumnLink, ColumnMapping, JoinEdge, TranslationRef, ViewDefinition
+from cutover.sources.tables import read_table, table_path
 from cutover.sources.workspace import Workspace, new_run_id, utc_now
 
 LOAN_STATUS = TranslationRef("loan_status", 1)
@@ -93,21 +93,25 @@ def _view_rows(spark: SparkSession, base_dir: str, definition: ViewDefinition) -
 
 
 def _was_deployed(spark: SparkSession, ws: Workspace, version: int) -> bool:
-    requests = spark.createDataFrame([(1, version)], "request_id long, view_version int")
-    deployments = runs.read_records(spark, ws, runs.DEPLOYMENTS).where(F.col("definition") == VIEW_NAME)
-    return runs.eligible_requests(requests, deployments.withColumnRenamed("version", "view_version")).first()["eligible"]
+    done = (F.col("definition") == VIEW_NAME) & (F.col("version") == version) & (F.col("mode") == "deploy") & (F.col("outcome") == "completed")
+    return not runs.read_records(spark, ws, runs.DEPLOYMENTS).where(done).isEmpty()
+
+
+def _create(spark: SparkSession, base_dir: str, definition: ViewDefinition, version: int) -> str:
+    relations = {t: f"parquet.`{table_path(base_dir, t)}`" for t in (*NEW_TABLES, "code_translation")}
+    return compat.create_view(spark, definition, version, compat.view_sql(definition, relations, relations["code_translation"]))
 
 
 def open_deployed(spark: SparkSession, base_dir: str, ws: Workspace, version: int) -> tuple[ViewDefinition, DataFrame]:
-    """A deployed version of the loan view, from its saved definition, registered in this session.
+    """A deployed version of the loan view, from its saved definition.
 
-    Any later session that reaches the workspace gets the same view. A version without a completed deploy is refused.
+    Any later application that reaches the workspace gets the same view, also where the catalog has forgotten it. A version without a
+    completed deploy is refused.
     """
     definition = runs.saved_view(spark, ws, VIEW_NAME, version)
     if definition is None or not _was_deployed(spark, ws, version):
         raise PermissionError(f"loan view version {version} has no completed deployment")
-    name = compat.register_view(_view_rows(spark, base_dir, definition), definition, version)
-    return definition, spark.table(name)
+    return definition, spark.table(_create(spark, base_dir, definition, version))
 
 
 def _diff_to_live(spark: SparkSession, ws: Workspace, definition: ViewDefinition) -> dict[str, str]:
@@ -124,7 +128,7 @@ def _diff_to_live(spark: SparkSession, ws: Workspace, definition: ViewDefinition
 
 def deploy(spark: SparkSession, base_dir: str, ws: Workspace, *, version: int = 1, retired: tuple[str, ...] = (),
            definition: ViewDefinition | None = None) -> DataFrame:
-    """Validate, save, register and verify a version of the loan view; append a deployment record.
+    """Validate, create, verify and save a version of the loan view; append a deployment record.
 
     The mapping must cover every legacy column; the translation version must exist; the view's
     name differs from the legacy table; its columns must equal the legacy shape in order and type.
@@ -132,18 +136,22 @@ def deploy(spark: SparkSession, base_dir: str, ws: Workspace, *, version: int =
     """
     started, run_id = utc_now(), new_run_id("loan_view_deploy")
     definition = definition or loan_definition(spark, base_dir, retired=retired)
-    view = _view_rows(spark, base_dir, definition)
+    compat.validate_mappings(definition)
+    entries = read_table(spark, base_dir, "code_translation")
+    for ref in {m.translation for m in definition.mappings if m.live and m.translation}:
+        load_translation(entries, ref)
+    diff = _diff_to_live(spark, ws, definition)
+    runs.save_view(spark, ws, definition, version)
+    name = _create(spark, base_dir, definition, version)
+    view = spark.table(name)
     bad = [r[0] for r in compat.column_comparison(view, definition) if not r[5]]
     if bad:
         raise compat.ViewDefinitionError(f"the view's columns differ from the legacy shape at {bad}")
-    diff = _diff_to_live(spark, ws, definition)
-    runs.save_view(spark, ws, definition, version)
-    name = compat.register_view(view, definition, version)
     runs.append_records(spark, ws, runs.DEPLOYMENTS, run_id, [{
         "run_id": run_id, "definition": definition.name, "version": version, "mode": "deploy",
         "outcome": "completed", "started_at": started, "view_name": name, **diff,
     }])
-    return spark.table(name)
+    return view
 
 
 def loan_view_deploy(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,7 +204,7 @@ def reconcile_deployed(spark: SparkSession, base_dir: str, ws: Workspace, *, ver
     The version is compared by its own saved definition and Retired columns. Refuses when it has no completed
     deploy in the workspace, or when the identity is not a legacy column. Identities that do not match are
     written once; the counters are taken in that write, whose tasks count once even when they run
-    again. The first 500 discrepancy entries are stored and exported as JSON from there. Returns the recorded counts.
+    again. All discrepancies are exported as JSON lines from there. Returns the recorded counts.
     """
     definition, view = open_deployed(spark, base_dir, ws, version)
     if IDENTITY not in {c.name for c in definition.shape}:
@@ -211,7 +219,7 @@ def reconcile_deployed(spark: SparkSession, base_dir: str, ws: Workspace, *, ver
     result.frame.observe(observation, *tallies).where(k != recon.MATCHED).write.parquet(f"{detail_dir}/identities")
     counts = observation.get
     differing = replace(result, frame=spark.read.schema(result.frame.schema).parquet(f"{detail_dir}/identities"))
-    differing.detail(recon.DETAIL_CAP).write.json(f"{detail_dir}/json")
+    differing.json_lines().write.text(f"{detail_dir}/json")
     runs.append_records(spark, ws, runs.RECONCILIATIONS, run_id, [{
         "run_id": run_id, "definition": VIEW_NAME, "version": version, "identity_column": IDENTITY,
         "started_at": started, "outcome": "completed", **counts,
@@ -337,18 +345,67 @@ def recon_xml_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recon_xml_verdict(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every mismatched cell that the XML documents cover: which side the old document agrees with."""
-    result, verdicts = loan_reconciliation(spark, base_dir), []
-    for field in XML_FIELDS:
-        found = _lookup(spark, base_dir, result.typed_cells(field.legacy_column), field.legacy_column)
-        value = F.col("value")
-        supports = (F.when(value.isNull(), "undecided").when(value.eqNullSafe(F.col("old_value")), "old")
-                    .when(value.eqNullSafe(F.col("view_value")), "view").otherwise("neither"))
-        verdicts.append(found.select(
-            IDENTITY, F.lit(field.legacy_column).alias("column_name"),
-            *[F.col(c).cast("string").alias(c) for c in ("old_value", "view_value")],
-            "outcome", value.cast("string").alias("xml_value"), supports.alias("supports"),
-        ))
-    return reduce(DataFrame.unionByName, verdicts)
+    cells = loan_reconciliation(spark, base_dir).differing_cells().withColumnRenamed("__id", IDENTITY).drop("ordinal")
+    cells = cells.where(F.col("column_name").isin([field.legacy_column for field in XML_FIELDS]))
+    found = xmlfield.lookup_cells(cells, read_table(spark, base_dir, "application_xml"), list(XML_FIELDS), IDENTITY)
+    value = F.col("value")
+    supports = (F.when(value.isNull(), "undecided").when(value.eqNullSafe(F.col("old_value")), "old")
+                .when(value.eqNullSafe(F.col("view_value")), "view").otherwise("neither"))
+    return found.select(IDENTITY, "column_name", "old_value", "view_value", "outcome", value.alias("xml_value"), supports.alias("supports"))
+
+
+def recon_detail_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reconcile the deployed loan view and read back the JSON files that hold all its discrepancies."""
+    ws = Workspace.isolated(spark, "loan_reconcile")
+    deploy(spark, base_dir, ws)
+    reconcile_deployed(spark, base_dir, ws)
+    folder = runs.read_records(spark, ws, runs.RECONCILIATIONS).first()["detail_path"]
+    entries = spark.read.schema("identity bigint, `column` string, old_value string, view_value string").json(f"{folder}/json")
+    return entries.withColumnRenamed("column", "column_name")
+
+
+def loan_report_on_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A report written for the old loan table, run on it and on the deployed view, side by side."""
+    deploy(spark, base_dir, Workspace.isolated(spark, "loan_view_deploy"))
+    report = "SELECT status, loan_purpose, count(*) AS {side}_rows, sum(loan_amount_cents) AS {side}_amount_cents FROM {table} GROUP BY status, loan_purpose"
+    old = spark.sql(report.format(side="old", table=f"parquet.`{table_path(base_dir, LEGACY_TABLE)}`"))
+    # Read by name only, as any other session of the catalog does.
+    view = spark.sql(report.format(side="view", table=f"{VIEW_NAME}_v1")).withColumnsRenamed({"status": "s", "loan_purpose": "p"})
+    both = old.join(view, F.col("status").eqNullSafe(F.col("s")) & F.col("loan_purpose").eqNullSafe(F.col("p")), "full")
+    is_old = F.col("old_rows").isNotNull()
+    figures = [F.coalesce(c, F.lit(0)).alias(c) for c in ("old_rows", "view_rows", "old_amount_cents", "view_amount_cents")]
+    rows = both.select(F.when(is_old, F.col("status")).otherwise(F.col("s")).alias("status"),
+                       F.when(is_old, F.col("loan_purpose")).otherwise(F.col("p")).alias("loan_purpose"), *figures)
+    agrees = (F.col("old_rows") == F.col("view_rows")) & (F.col("old_amount_cents") == F.col("view_amount_cents"))
+    return rows.withColumn("agrees", agrees)
+
+
+#: New tables that the old wide loan table is split into, with the columns each takes beside the application id.
+LOAN_PARTS = {
+    "loan_core": ("loan_amount_cents", "loan_purpose", "interest_rate_bps", "term_months", "application_date", "status"),
+    "loan_applicant_part": ("applicant_first_name", "applicant_last_name", "applicant_ssn_last4", "applicant_email", "applicant_phone"),
+    "loan_collateral_part": ("collateral_description", "collateral_value_cents", "collateral_type"),
+    "loan_underwriting": ("underwriter_name", "underwriting_decision", "underwriting_score"),
+    "loan_document": ("document_ref_number",),
+}
+
+
+def loan_split_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Split the old loan table into five new ones, rebuild it from them and reconcile; return the rebuilt rows.
+
+    Each copy scans only the columns that it takes, so together they read the old table about once.
+    """
+    ws, old = Workspace.isolated(spark, "loan_split"), read_table(spark, base_dir, LEGACY_TABLE)
+    parts, mappings = {}, {IDENTITY: ColumnMapping(IDENTITY, "loan_core", IDENTITY)}
+    for name, columns in LOAN_PARTS.items():
+        links = tuple(ColumnLink(c, c) for c in (IDENTITY, *columns))
+        parts[name] = bank.run_copy(spark, base_dir, ws, bank.CopyJob(name, links, (IDENTITY, *columns), (IDENTITY,)), source=old)
+        mappings |= {c: ColumnMapping(c, name, c) for c in columns}
+    edges = tuple(JoinEdge("loan_core", IDENTITY, name, IDENTITY) for name in LOAN_PARTS if name != "loan_core")
+    definition = ViewDefinition("loan_split", LEGACY_TABLE, shape.capture(old), tuple(mappings.values()), edges)
+    rebuilt = compat.build_view(parts, definition)
+    bank.record_reconciliation(spark, ws, "loan_split", recon.reconcile(old, rebuilt, IDENTITY))
+    return rebuilt
 
 
 def legacy_shape_capture(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -478,6 +478,19 @@ UNION ALL SELECT i, 'repeated', n FROM audit WHERE n > 1
 """
 
 
+_LOAN_REPORT = "SELECT status, loan_purpose, count(*) AS n, sum(loan_amount_cents) AS amount FROM {} x GROUP BY ALL"
+
+LOAN_REPORT_ON_BOTH = f"""
+SELECT coalesce(o.status, v.status) AS status, coalesce(o.loan_purpose, v.loan_purpose) AS loan_purpose,
+       coalesce(o.n, 0) AS old_rows, coalesce(v.n, 0) AS view_rows,
+       CAST(coalesce(o.amount, 0) AS BIGINT) AS old_amount_cents, CAST(coalesce(v.amount, 0) AS BIGINT) AS view_amount_cents,
+       coalesce(o.n, 0) = coalesce(v.n, 0) AND coalesce(o.amount, 0) = coalesce(v.amount, 0) AS agrees
+FROM ({_LOAN_REPORT.format('legacy_loan_application')}) o
+FULL JOIN ({_LOAN_REPORT.format(f'({LOAN_VIEW_ROWS})')}) v
+  ON o.status IS NOT DISTINCT FROM v.status AND o.loan_purpose IS NOT DISTINCT FROM v.loan_purpose
+"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query that has one."""
     return {
@@ -516,6 +529,8 @@ def all_queries() -> dict[str, str]:
         "loan_view_deploy": LOAN_VIEW_ROWS,
         "loan_view_preview": LOAN_VIEW_FIRST_FIVE,
         "loan_reconcile": LOAN_RECONCILE_COUNTS,
+        "loan_split_roundtrip": "SELECT * FROM legacy_loan_application",
+        "loan_report_on_view": LOAN_REPORT_ON_BOTH,
         "recon_hash_screen": _counts(LOAN_VIEW_ROWS, LOAN_COMPARED),
         "recon_column_subset": LOAN_RECONCILE_SUBSET_COUNTS,
         "recon_retired_exemption": LOAN_RECONCILE_RETIRED_COUNTS,

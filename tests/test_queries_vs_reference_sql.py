@@ -42,6 +42,8 @@ QUERIES = {
     "loan_view_deploy": loans.loan_view_deploy,
     "loan_view_preview": loans.loan_view_preview,
     "loan_reconcile": loans.loan_reconcile,
+    "loan_split_roundtrip": loans.loan_split_roundtrip,
+    "loan_report_on_view": loans.loan_report_on_view,
     "recon_hash_screen": loans.recon_hash_screen,
     "recon_column_subset": loans.recon_column_subset,
     "recon_retired_exemption": loans.recon_retired_exemption,

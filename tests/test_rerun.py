@@ -1,6 +1,6 @@
 """Copies that run again, and odd XML documents."""
 
-from cutover.functions.xml import xml_field
+from cutover.functions.xml import xml_fields
 from cutover.plans import bank
 from cutover.sources.workspace import Workspace, finished_batches, path_exists, read_batches
 
@@ -24,7 +24,7 @@ def test_byte_order_mark_and_external_type_are_read(spark):
     # Made up for this test: a mark before the root, and a type in a file that does not exist.
     documents = ["﻿<A><B>1</B></A>", '<!DOCTYPE A SYSTEM "file:///no/such.dtd"><A><B>2</B></A>', "<A><B>3</B>", None]
     rows = spark.createDataFrame([(d,) for d in documents], "x string").coalesce(1)
-    got = rows.select(xml_field(rows.x, "/A/B").alias("f")).select("f.*").collect()
+    got = rows.select(xml_fields(rows.x, ["/A/B"]).alias("f")).select("f.*").collect()
     assert [tuple(r) for r in got] == [(True, "1"), (True, "2"), (False, None), (None, None)]
 
 
