@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from cutover.operators import runs
 from cutover.operators.copy import CopyPlan, WriteRuleError, WriteRules, rule_violations
-from cutover.sources.workspace import Workspace, discard
+from cutover.sources.workspace import Workspace, discard, finished_batches
 
 #: Which rows of earlier runs a run replaces: all of the job's, those set aside, or none.
 EVERYTHING, SET_ASIDE, NOTHING = "everything", "set_aside", "nothing"
@@ -36,6 +36,8 @@ class Live:
 
 def live_runs(spark: SparkSession, ws: Workspace, job: str) -> Live:
     """Follow the finished run records of a job."""
+    if not finished_batches(spark, ws.records(runs.RUNS)):
+        return Live([], [], 0, frozenset())
     records = runs.read_records(spark, ws, runs.RUNS).where((F.col("definition") == job) & F.col("folder").isNotNull())
     target, set_aside, number, run_ids = [], [], 0, set()
     for record in sorted(records.select("commit_number", "run_id", "folder", "replaces").collect()):
@@ -68,9 +70,9 @@ def set_aside_rows(spark: SparkSession, ws: Workspace, job: str, plan: CopyPlan,
     return stored.select("set_aside_row.*")
 
 
-def target_columns(spark: SparkSession, ws: Workspace, job: str) -> list[str] | None:
+def target_columns(spark: SparkSession, ws: Workspace, job: str, live: Live | None = None) -> list[str] | None:
     """Columns of a job's live target; None when no run has written it yet."""
-    folders = live_runs(spark, ws, job).target
+    folders = (live or live_runs(spark, ws, job)).target
     if not folders:
         return None
     stored = spark.read.option("basePath", ws.copies(job)).parquet(ws.path(folders[-1])).columns

@@ -8,6 +8,8 @@ entry, or an entry whose value is NULL leaves the column untranslatable: nothing
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,35 +32,44 @@ def version_rows(code_translation: DataFrame, ref: TranslationRef) -> DataFrame:
     )
 
 
-def load_translation(code_translation: DataFrame, ref: TranslationRef, *, strict: bool = True) -> DataFrame:
-    """Entries ``(code, translated_value)`` of one version, one row per code, ready to join.
+def load_translations(code_translation: DataFrame, refs: list[TranslationRef], *, strict: bool = True) -> dict[TranslationRef, DataFrame]:
+    """Entries ``(code, translated_value)`` of each version, one row per code, ready to join.
 
-    One small aggregate over the version's rows checks it first: a version that does not exist
+    One small aggregate over all their rows checks them first: a version that does not exist
     is refused, and with ``strict`` so is one where a code is missing or given twice (its
     meaning would be ambiguous). Without ``strict`` a repeated code keeps its latest entry.
     The entries are broadcast only when their count is within ``BROADCAST_MAX_ENTRIES``.
     """
-    rows = version_rows(code_translation, ref)
-    stats = rows.agg(
+    if not refs:
+        return {}
+    named = reduce(DataFrame.union, [version_rows(code_translation, ref).withColumn("ref", F.lit(n)) for n, ref in enumerate(refs)])
+    stats = {row["ref"]: row for row in named.groupBy("ref").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count_if(F.col("code").isNull()).alias("null_codes"),
         (F.count("code") - F.count_distinct("code")).alias("repeated_codes"),
-    ).first()
-    if stats["entries"] == 0:
-        raise TranslationError(f"translation {ref.table} version {ref.version} does not exist")
-    if strict and (stats["null_codes"] or stats["repeated_codes"]):
-        raise TranslationError(
-            f"translation {ref.table} version {ref.version} is invalid: "
-            f"{stats['null_codes']} entries without code, {stats['repeated_codes']} repeated codes"
+    ).collect()}
+    loaded = {}
+    for n, ref in enumerate(refs):
+        if n not in stats:
+            raise TranslationError(f"translation {ref.table} version {ref.version} does not exist")
+        found = stats[n]
+        if strict and (found["null_codes"] or found["repeated_codes"]):
+            raise TranslationError(
+                f"translation {ref.table} version {ref.version} is invalid: "
+                f"{found['null_codes']} entries without code, {found['repeated_codes']} repeated codes"
+            )
+        entries = (
+            version_rows(code_translation, ref).where(F.col("code").isNotNull())
+            .groupBy("code")
+            .agg(F.max_by("translated_value", "entry_id").alias("translated_value"))
         )
-    entries = (
-        rows.where(F.col("code").isNotNull())
-        .groupBy("code")
-        .agg(F.max_by("translated_value", "entry_id").alias("translated_value"))
-    )
-    if stats["entries"] <= BROADCAST_MAX_ENTRIES:
-        entries = F.broadcast(entries)
-    return entries
+        loaded[ref] = F.broadcast(entries) if found["entries"] <= BROADCAST_MAX_ENTRIES else entries
+    return loaded
+
+
+def load_translation(code_translation: DataFrame, ref: TranslationRef, *, strict: bool = True) -> DataFrame:
+    """Entries of one version; see ``load_translations``."""
+    return load_translations(code_translation, [ref], strict=strict)[ref]
 
 
 def translate(df: DataFrame, code: Column, entries: DataFrame, value_name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cutover.plans.specs import ViewDefinition
-from cutover.sources.workspace import Workspace, read_batches, write_batch
+from cutover.sources.workspace import Workspace, finished_batches, read_batches, write_batch
 
 RUN_SCHEMA = (
     "run_id string, definition string, mode string, started_at timestamp_ntz, "
@@ -161,6 +161,8 @@ def save_column_rules(spark: SparkSession, ws: Workspace, definition: str, versi
 
 def saved_view(spark: SparkSession, ws: Workspace, name: str, version: int) -> ViewDefinition | None:
     """The definition saved as ``version`` of a view, if there is one."""
+    if not finished_batches(spark, ws.records(VIEW_VERSIONS)):
+        return None
     saved = read_records(spark, ws, VIEW_VERSIONS).where((F.col("definition") == name) & (F.col("version") == version)).first()
     return ViewDefinition.from_json(saved["body"]) if saved else None
 

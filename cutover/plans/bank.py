@@ -145,10 +145,7 @@ def translation_references(spark: SparkSession) -> DataFrame:
 
 
 def _translations(spark: SparkSession, base_dir: str, refs) -> dict[TranslationRef, DataFrame]:
-    if not refs:
-        return {}
-    code_translation = read_table(spark, base_dir, "code_translation")
-    return {ref: enums.load_translation(code_translation, ref) for ref in refs}
+    return enums.load_translations(read_table(spark, base_dir, "code_translation"), list(dict.fromkeys(refs))) if refs else {}
 
 
 def account_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,9 +172,9 @@ def copy_plan(spark: SparkSession, base_dir: str, job: CopyJob, *, links=None, a
     return plan_copy(source, links, _translations(spark, base_dir, refs), absent_as_null=absent_as_null)
 
 
-def target_columns(spark: SparkSession, ws: Workspace, job: CopyJob) -> list[str]:
+def target_columns(spark: SparkSession, ws: Workspace, job: CopyJob, live: commits.Live | None = None) -> list[str]:
     """Columns of the job's live target table; a target that does not exist yet is created with the job's columns."""
-    return commits.target_columns(spark, ws, job.name) or list(job.target_columns)
+    return commits.target_columns(spark, ws, job.name, live) or list(job.target_columns)
 
 
 def run_copy(spark: SparkSession, base_dir: str, ws: Workspace, job: CopyJob, *, mode: str = "execute", enforce: bool = False,
@@ -193,14 +190,16 @@ def run_copy(spark: SparkSession, base_dir: str, ws: Workspace, job: CopyJob, *,
     started, run_id = utc_now(), new_run_id(job.name)
     source = SOURCES[job.name](spark, base_dir) if source is None else source
     if mode == "execute":
-        missing = missing_columns(list(job.links), source.columns, target_columns(spark, ws, job))
+        live = commits.live_runs(spark, ws, job.name)
+        missing = missing_columns(list(job.links), source.columns, target_columns(spark, ws, job, live))
         if missing:
             raise DriftError(job.name, missing)
     plan = plan_copy(source, list(job.links), _translations(spark, base_dir, job.translation_refs()),
                      absent_as_null=mode != "execute")
     if mode == "execute":
-        commits.execute_copy(spark, ws, job.name, plan, run_id, started, rules=job.rules() if enforce and job.rules().required() else None)
-        return commits.target_rows(spark, ws, job.name, plan.written().schema)
+        done = commits.execute_copy(spark, ws, job.name, plan, run_id, started, live=live,
+                                    rules=job.rules() if enforce and job.rules().required() else None)
+        return commits.target_rows(spark, ws, job.name, plan.written().schema, replace(live, target=[done["folder"]]))
     row = plan.counters().first()
     runs.append_records(spark, ws, runs.RUNS, run_id, [runs.run_record(
         run_id, job.name, mode, started, outcome=row["outcome"], rows_read=row["rows_read"], rows_written=0,
@@ -263,6 +262,16 @@ def run_record_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def account_copy_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the account copy dry, for real, and again after a retirement; list its executes from their records, newest first."""
+    ws = Workspace.isolated(spark, "run_history")
+    run_copy(spark, base_dir, ws, ACCOUNT_COPY, mode="dry_run")
+    run_copy(spark, base_dir, ws, ACCOUNT_COPY)
+    run_retirement(spark, base_dir, ws, "account_retirement")
+    run_copy(spark, base_dir, ws, ACCOUNT_COPY)
+    return runs.run_history(runs.read_records(spark, ws, runs.RUNS), ACCOUNT_COPY.name, "execute")
+
+
 def transaction_copy_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Start the transaction copy, stop it before its commit, start it again; return what is written and set aside.
 

@@ -20,7 +20,7 @@ from cutover.operators.enums import load_translation
 from cutover.plans import bank
 from cutover.plans.specs import RETIRED, ColumnLink, ColumnMapping, JoinEdge, TranslationRef, ViewDefinition
 from cutover.sources.tables import read_table, table_path
-from cutover.sources.workspace import Workspace, new_run_id, utc_now
+from cutover.sources.workspace import Workspace, finished_batches, new_run_id, utc_now
 
 LOAN_STATUS = TranslationRef("loan_status", 1)
 LEGACY_TABLE = "legacy_loan_application"
@@ -116,6 +116,8 @@ def open_deployed(spark: SparkSession, base_dir: str, ws: Workspace, version: in
 
 def _diff_to_live(spark: SparkSession, ws: Workspace, definition: ViewDefinition) -> dict[str, str]:
     """Columns added to, removed from and reordered against the version deployed last; empty for a first deploy."""
+    if not finished_batches(spark, ws.records(runs.DEPLOYMENTS)):
+        return {}
     deployed = runs.latest_deployments(runs.read_records(spark, ws, runs.DEPLOYMENTS))
     last = deployed.where(F.col("definition") == definition.name).first()
     if last is None:
@@ -159,22 +161,24 @@ def loan_view_deploy(spark: SparkSession, base_dir: str) -> DataFrame:
     return deploy(spark, base_dir, Workspace.isolated(spark, "loan_view_deploy"))
 
 
-def loan_view_preview(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First five rows of the loan view by application_id, then collateral value (NULL first).
+def preview(spark: SparkSession, base_dir: str, ws: Workspace, definition: ViewDefinition, version: int) -> DataFrame:
+    """First five rows of a version by application_id, then collateral value (NULL first).
 
     Deploys nothing; appends a deployment record with mode ``preview``. The sort and limit run as
     a top-5 per partition, so the preview never sorts the whole view.
     """
-    ws = Workspace.isolated(spark, "loan_view_preview")
-    view = build_loan_view(spark, base_dir)
-    run_id = new_run_id("loan_view_preview")
+    view, run_id = _view_rows(spark, base_dir, definition), new_run_id("loan_view_preview")
     runs.append_records(spark, ws, runs.DEPLOYMENTS, run_id, [{
-        "run_id": run_id, "definition": VIEW_NAME, "version": 1, "mode": "preview",
+        "run_id": run_id, "definition": definition.name, "version": version, "mode": "preview",
         "outcome": "completed", "started_at": utc_now(), "view_name": None,
     }])
-    return view.orderBy(F.col("application_id"), F.col("collateral_value_cents").asc_nulls_first()).limit(5).select(
-        "application_id", "applicant_last_name", "collateral_value_cents", "status"
-    )
+    return view.orderBy(F.col("application_id"), F.col("collateral_value_cents").asc_nulls_first()).limit(5)
+
+
+def loan_view_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preview the loan view in a fresh workspace."""
+    rows = preview(spark, base_dir, Workspace.isolated(spark, "loan_view_preview"), loan_definition(spark, base_dir), 1)
+    return rows.select("application_id", "applicant_last_name", "collateral_value_cents", "status")
 
 
 def view_retired_column(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,15 +202,17 @@ def loan_reconciliation(spark: SparkSession, base_dir: str, *, retired: tuple[st
     return recon.reconcile(old, view, IDENTITY, compare, retired=set(retired))
 
 
-def reconcile_deployed(spark: SparkSession, base_dir: str, ws: Workspace, *, version: int = 1) -> DataFrame:
+def reconcile_deployed(spark: SparkSession, base_dir: str, ws: Workspace, *, version: int = 1,
+                       opened: tuple[ViewDefinition, DataFrame] | None = None) -> DataFrame:
     """Reconcile the old table against a deployed loan view version and record the run.
 
     The version is compared by its own saved definition and Retired columns. Refuses when it has no completed
-    deploy in the workspace, or when the identity is not a legacy column. Identities that do not match are
+    deploy in the workspace, or when the identity is not a legacy column. ``opened`` is the version as the caller has
+    just deployed it. Identities that do not match are
     written once; the counters are taken in that write, whose tasks count once even when they run
     again. All discrepancies are exported as JSON lines from there. Returns the recorded counts.
     """
-    definition, view = open_deployed(spark, base_dir, ws, version)
+    definition, view = opened or open_deployed(spark, base_dir, ws, version)
     if IDENTITY not in {c.name for c in definition.shape}:
         raise ValueError(f"identity {IDENTITY!r} is not a legacy column")
 
@@ -234,12 +240,14 @@ def reconcile_deployed(spark: SparkSession, base_dir: str, ws: Workspace, *, ver
 def view_version_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deploy the loan view with and without its Retired columns, then compare each version with the old table.
 
-    Version 3 is saved but never deployed, so it isn't compared and has no counts.
+    Version 3 is only previewed, so it isn't compared and has no counts.
     """
     ws = Workspace.isolated(spark, "view_version_reconcile")
     deploy(spark, base_dir, ws, version=1)
     deploy(spark, base_dir, ws, version=2, retired=RETIRED_IN_V2)
-    runs.save_view(spark, ws, loan_definition(spark, base_dir), 3)
+    definition = loan_definition(spark, base_dir)
+    runs.save_view(spark, ws, definition, 3)
+    preview(spark, base_dir, ws, definition, 3).collect()
     rows = []
     for version in (1, 2, 3):
         retired = len(runs.saved_view(spark, ws, VIEW_NAME, version).retired_columns)
@@ -251,11 +259,20 @@ def view_version_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, f"version int, retired_columns int, outcome string, {counters}")
 
 
+def reconciliation_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deploy and reconcile two versions of the loan view, then list both comparisons from their records, oldest first."""
+    ws = Workspace.isolated(spark, "reconciliation_history")
+    for version in (1, 2):
+        deploy(spark, base_dir, ws, version=version)
+        reconcile_deployed(spark, base_dir, ws, version=version)
+    return runs.reconciliation_history(runs.read_records(spark, ws, runs.RECONCILIATIONS), VIEW_NAME)
+
+
 def loan_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deploy the loan view, reconcile the old table against it, return the identity counts."""
-    ws = Workspace.isolated(spark, "loan_reconcile")
-    deploy(spark, base_dir, ws)
-    return reconcile_deployed(spark, base_dir, ws)
+    ws, definition = Workspace.isolated(spark, "loan_reconcile"), loan_definition(spark, base_dir)
+    view = deploy(spark, base_dir, ws, definition=definition)
+    return reconcile_deployed(spark, base_dir, ws, opened=(definition, view))
 
 
 def recon_one_sided(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -60,9 +60,24 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Schemas of the extracts that this process has read, by application, path, and time of the last change.
+_known_schemas: dict[tuple, StructType] = {}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one extract as it is stored (types from the Parquet footer)."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Read one extract as it is stored (types from the Parquet footer).
+
+    Spark reads a footer in a job of its own, so the schema of a table that hasn't changed since is not looked up again.
+    """
+    path = table_path(base_dir, name)
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    key = (spark.sparkContext.applicationId, path, fs.getFileStatus(found).getModificationTime()) if fs.exists(found) else None
+    if key not in _known_schemas:
+        read = spark.read.parquet(path)
+        _known_schemas[key] = read.schema
+        return read
+    return spark.read.schema(_known_schemas[key]).parquet(path)
 
 
 def declared_schema(name: str) -> StructType:
