@@ -64,6 +64,25 @@ SENTENCES = {
         "Software Foundation; either version 2 of the License, or (at your option) any later version."
     ),
     "mpl-grant": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "gpl2-grant-2": (
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by "
+        "the Free Software Foundation."
+    ),
+    "lgpl-free": "This library is free software;",
+    "lgpl21-grant": (
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the "
+        "Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
+    ),
+    "lgpl3-grant": (
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the "
+        "Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ),
+    "agpl3-grant": (
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the "
+        "Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ),
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "spdx": "SPDX-License-Identifier:",
     "cc-by": "Licensed under CC BY 4.0.",
     "cc-by-sa": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc": "Licensed under CC BY-NC 4.0.",
@@ -71,6 +90,15 @@ SENTENCES = {
     "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
 }
 
+# Parts of sentences, in plain words, that name the work or its owners, and the words that stand for all such names.
+NAMES = [
+    (r"\bthis (?:[^ \n]+[ \n]+){1,6}?is[ \n]+((?:released|licensed)[ \n]+under[ \n]+the[ \n]+mit[ \n]+license)\b", "$1"),
+    (r"\bneither[ \n]+the[ \n]+names?[ \n]+of[ \n]+(?:[^ \n]+[ \n]+){1,16}?nor[ \n]+the[ \n]+names[ \n]+of[ \n]+(?:its|their)[ \n]+contributors\b",
+     "neither the name of the copyright holder nor the names of its contributors"),
+    (r"\bthis[ \n]+software[ \n]+is[ \n]+provided[ \n]+by[ \n]+(?:[^ \n]+[ \n]+){1,16}?as[ \n]+is[ \n]+and\b",
+     "this software is provided by the copyright holders and contributors as is and"),
+]
+
 # Licences and the sentences, in order, that state them. Other known sentences must not stand between.
 RULES = [
     ("MIT", ["mit-name"]),
@@ -85,6 +113,12 @@ RULES = [
     ("GPL-2.0", ["gpl2-name"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl3-grant"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl2-grant"]),
+    ("GPL-2.0", ["gpl-free", "gpl2-grant-2"]),
+    ("LGPL-2.1-or-later", ["lgpl-free", "lgpl21-grant"]),
+    ("LGPL-3.0-or-later", ["lgpl-free", "lgpl3-grant"]),
+    ("LGPL-3.0-or-later", ["gpl-free", "lgpl3-grant"]),
+    ("AGPL-3.0-or-later", ["gpl-free", "agpl3-grant"]),
+    ("Unlicense", ["unlicense"]),
     ("MPL-2.0", ["mpl-grant"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
@@ -94,6 +128,12 @@ RULES = [
 ]
 
 
+# Any licence may be named by its identifier alone.
+_NAMED = dict.fromkeys(licence for licence, _ in RULES)
+SENTENCES |= {f"id-{licence}": licence for licence in _NAMED}
+RULES += [(licence, ["spdx", f"id-{licence}"]) for licence in _NAMED]
+
+
 def sentences_of(text: Column) -> Column:
     """A text's sentences, which end at punctuation or a blank line and may hold several lines.
 
@@ -104,8 +144,14 @@ def sentences_of(text: Column) -> Column:
 
 
 def plain_words(sentence: Column) -> Column:
-    """A sentence in lower case, with single blanks for all that is neither letter, digit nor line end."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}\n]+", " "))
+    """A sentence in lower case, with single blanks for all that is neither letter, digit nor line end.
+
+    The names of works and owners in known sentences are all the same here.
+    """
+    words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}\n]+", " "))
+    for pattern, same in NAMES:
+        words = F.regexp_replace(words, pattern, same)
+    return words
 
 
 def sentences_in_lines(words: Column, known: list[str]) -> Column:
@@ -131,7 +177,7 @@ def licence_notices(docs: DataFrame, id_column: str, text_column: str) -> DataFr
 
     Sentences are counted from 0. Only sentences that a licence has leave the task that reads a text; they are then
     put in order and compared with the rules. A document may state several licences, or one several times; each
-    is a row. Null and empty texts state none. Rows that share an id are searched one by one. Other columns are
+    is a row. Null and empty texts state none, and an empty table gives no rows. Rows that share an id are searched one by one. Other columns are
     ignored.
     """
     spark = docs.sparkSession

@@ -11,10 +11,10 @@ from cutover.llm.common import documents, stored
 
 #: Bytes that a record takes besides its text.
 RECORD_BYTES = 16
-#: Rows that a range should hold, and keys sampled for each range.
+#: Rows that a range holds at most, about, and keys sampled for each range.
 ROWS_PER_RANGE = 500_000
 SAMPLES_PER_RANGE = 40
-#: Ranges at least for each shard, and at most in all; the latter bounds the sample on the driver.
+#: Ranges at least for each shard, and at most in all before overfull ones are subdivided.
 RANGES_PER_SHARD = 4
 MOST_RANGES = 40_000
 
@@ -55,12 +55,29 @@ def range_of(key: Column, splitters: list[int]) -> Column:
     return F.when(block == 0, 0).otherwise((block - 1) * width + inside)
 
 
+def even_splitters(rows: DataFrame, ranges: int, total: int) -> list[int]:
+    """Boundaries of ranges that are even in bytes, in which ranges of too many rows are subdivided.
+
+    ``rows`` have a ``key`` and a ``size``. Where small records crowd, such as a third of all texts being empty, ranges of equal
+    bytes hold very unequal numbers of rows. Those above ``ROWS_PER_RANGE`` get further boundaries, from a sample of
+    their rows.
+    """
+    splitters = sampled_splitters(rows, "key", "size", ranges, total)
+    in_range = rows.select("key", F.lit(1).alias("one"), range_of(F.col("key"), splitters).alias("range"))
+    overfull = in_range.groupBy("range").count().where(F.col("count") > ROWS_PER_RANGE).collect()
+    if not overfull:
+        return splitters
+    crowded = sum(row["count"] for row in overfull)
+    held = in_range.where(F.col("range").isin([row["range"] for row in overfull]))
+    return sorted({*splitters, *sampled_splitters(held, "key", "one", 2 * crowded // ROWS_PER_RANGE + 1, crowded)})
+
+
 def shard_by_bytes(docs: DataFrame, shards: int, size: Column, group: Column, keep: list[Column]) -> DataFrame:
     """Deal all rows to ``shards`` shards whose summed sizes differ by about one row.
 
     Rows are ordered by a key that keeps a ``group`` together. Splitters from a size-weighted sample part
     them into ranges. Exact sums over the ranges and within each then say where a row's middle lies in all
-    the data, and so its shard; an overfull range is parted there. Returns the columns ``keep``, ``size``,
+    the data, and so its shard; a range may be parted there. Returns the columns ``keep``, ``size``,
     ``shard`` and ``slot``, the row's place in its shard without gaps.
 
     A null or negative size counts as 0. Null groups form one group. Repeated rows are dealt one by one. An empty
@@ -78,9 +95,9 @@ def shard_by_bytes(docs: DataFrame, shards: int, size: Column, group: Column, ke
     )
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     ranges = min(MOST_RANGES, max(RANGES_PER_SHARD * shards, count // ROWS_PER_RANGE))
-    in_range = rows.withColumn("range", range_of(F.col("key"), sampled_splitters(rows, "key", "size", ranges, total)))
+    in_range = rows.withColumn("range", range_of(F.col("key"), even_splitters(rows, ranges, total)))
 
-    # One row a range, so this window sees at most MOST_RANGES rows.
+    # One row a range, so this window sees few rows.
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     sums = in_range.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     offsets = sums.select(
