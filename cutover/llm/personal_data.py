@@ -28,6 +28,8 @@ LEAST_TEXTS = 3
 GENERALISED, REMOVED = 0.8, 0.95
 #: Texts searched at once.
 TEXTS = 500
+#: One text in so many is counted first, to leave out frequent terms early.
+EARLY_PART = 8
 #: Terms up to which they are broadcast to be counted; beyond, words are joined by a shuffle.
 BROADCAST_TERMS = 1_000_000
 
@@ -152,25 +154,38 @@ def meetings(texts: DataFrame, total: int) -> DataFrame:
     return stored(held.select("text_hash", "entity", "entity_texts", F.explode(terms).alias("t")).select("text_hash", "entity", "entity_texts", "t.*"), "meetings")
 
 
-def count_term_texts(scanned: DataFrame, docs: DataFrame, text_column: str, limits: DataFrame) -> DataFrame:
-    """The number of different texts that hold each ``term`` of ``limits`` outside of entities, as ``term_texts``.
-
-    Terms that are in more than ``most`` texts with entities already are left out, so their words are not shuffled.
-    """
-    beside = scanned.select("text_hash", F.explode("words.term").alias("term")).join(limits.select("term"), "term", "left_semi")
-    beside = stored(beside.distinct(), "words_beside")
-    uses = beside.groupBy("term").agg(F.count("*").alias("uses"))
-    terms = stored(uses.join(limits, "term").where(F.col("uses") <= F.col("most")).select("term"), "rare_terms")
+def _words_elsewhere(scanned: DataFrame, docs: DataFrame, text_column: str, part: Column, terms: DataFrame) -> DataFrame:
+    """``term`` once for each different text without entities that holds it, for texts whose ``text_hash`` is in ``part``."""
     if terms.count() <= BROADCAST_TERMS:
         terms = F.broadcast(terms)
-    beside = beside.join(terms, "term", "left_semi")
     # The same words as in ``free_words``: letters, and numbers that are not decimal digits.
     text = F.coalesce(F.col(text_column), F.lit(""))
-    words = docs.select(F.xxhash64(text).alias("text_hash"), F.explode(F.array_distinct(F.split(text, r"[^\p{L}\p{Nl}\p{No}]+"))).alias("word"))
-    others = words.select("text_hash", F.lower("word").alias("term")).join(terms, "term", "left_semi").distinct()
+    texts = docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text")).where(part)
+    words = texts.select("text_hash", F.explode(F.array_distinct(F.split("text", r"[^\p{L}\p{Nl}\p{No}]+"))).alias("word"))
+    held = words.select("text_hash", F.lower("word").alias("term")).join(terms, "term", "left_semi").distinct()
     with_entity = scanned.where(F.size("spans") > 0).select("text_hash").distinct()
-    others = others.join(with_entity, "text_hash", "left_anti")
-    return beside.unionByName(others).groupBy("term").agg(F.count("*").alias("term_texts"))
+    return held.join(with_entity, "text_hash", "left_anti").select("term")
+
+
+def count_term_texts(scanned: DataFrame, docs: DataFrame, text_column: str, limits: DataFrame) -> DataFrame:
+    """The number of different texts that hold each ``term`` of ``limits`` outside of entities, as ``term_texts``.
+
+    Terms in more than ``most`` texts are left out. Texts are counted in three parts: some of those without entities, those
+    with entities, and the rest. A term that is over its limit after one part is not looked up in the next, so the
+    words of frequent terms are not carried along.
+    """
+    early = F.pmod("text_hash", F.lit(EARLY_PART)) == 0
+    so_far = limits.withColumn("term_texts", F.lit(0).cast("bigint"))
+    parts = (
+        lambda terms: _words_elsewhere(scanned, docs, text_column, early, terms),
+        lambda terms: scanned.select("text_hash", F.explode("words.term").alias("term")).join(terms, "term", "left_semi").distinct().select("term"),
+        lambda terms: _words_elsewhere(scanned, docs, text_column, ~early, terms),
+    )
+    for words_of in parts:
+        more = words_of(so_far.select("term")).groupBy("term").agg(F.count("*").alias("more"))
+        counted = so_far.join(more, "term", "left").select("term", "most", (F.col("term_texts") + F.coalesce("more", F.lit(0))).alias("term_texts"))
+        so_far = stored(counted.where(F.col("term_texts") <= F.col("most")), "term_texts")
+    return so_far.drop("most")
 
 
 def disclosing_terms(scanned: DataFrame, docs: DataFrame, text_column: str, met: DataFrame, total: int) -> DataFrame:
@@ -184,7 +199,8 @@ def disclosing_terms(scanned: DataFrame, docs: DataFrame, text_column: str, met:
     # A term that is in more texts than ``most`` reveals too little, and it is in no fewer than ``uses``.
     most = F.col("both") / F.col("entity_texts") * _most_texts(F.col("entity_texts"), total)
     together = stored(together.where(F.col("uses") <= most), "term_pairs")
-    with_term = count_term_texts(scanned, docs, text_column, together.groupBy("term").agg(F.max(most).alias("most")))
+    limits = stored(together.groupBy("term").agg(F.max(most).alias("most")), "term_limits")
+    with_term = count_term_texts(scanned, docs, text_column, limits)
     total = F.lit(float(total))
     revealed = F.log2(F.col("both") * total / (F.col("entity_texts") * F.col("term_texts")))
     shares = together.join(with_term, "term").select(
