@@ -11,20 +11,22 @@ from cutover.llm.common import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for all nodes of the links ``a``-``b``.
 
-    In each round a node takes the smallest label next to it and then its label's own label, so the distance covered
-    doubles. Each round's labels are stored; the loop ends when none changes.
+    In each round a node moves to the smallest node next to it, and then to where that one moves. Links between nodes that have met are
+    done; the others lead on from the new places. So each round has far fewer links than the one before. The moves are
+    put together at the end.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), "links")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("component")), "labels")
-    while True:
-        near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
-        moved = stored(
-            labels.join(near, F.col("node") == F.col("a")).select("node", F.col("component").alias("old"), F.least("component", "near").alias("label")), "moved_labels"
-        )
-        further = moved.select(F.col("node").alias("at"), F.col("label").alias("further"))
-        jumped = stored(
-            moved.join(further, F.col("label") == F.col("at"), "left").select("node", "old", F.least("label", "further").alias("component")), "labels"
-        )
-        labels = jumped.select("node", "component")
-        if jumped.where("component != old").isEmpty():
-            return labels
+    moves = []
+    left = stored(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), "links")
+    while not moves or not left.isEmpty():
+        near = stored(left.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("place")), "near_nodes")
+        onward = near.select(F.col("node").alias("at"), F.col("place").alias("onward"))
+        moved = stored(near.join(onward, F.col("place") == F.col("at")).select("node", F.col("onward").alias("place")), "moves")
+        moves.append(moved)
+        ends = [moved.select(F.col("node").alias(f"from_{end}"), F.col("place").alias(f"new_{end}")) for end in "ab"]
+        led = left.join(ends[0], F.col("a") == F.col("from_a")).join(ends[1], F.col("b") == F.col("from_b"))
+        left = stored(led.where("new_a != new_b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct(), "links")
+    found = moves.pop().withColumnRenamed("place", "component")
+    for earlier in reversed(moves):
+        later = found.select(F.col("node").alias("at"), "component")
+        found = stored(earlier.join(later, F.col("place") == F.col("at"), "left").select("node", F.coalesce("component", "place").alias("component")), "components")
+    return found

@@ -1,10 +1,12 @@
 """Licence notices as their authors publish them, and shards of tables in which tiny records crowd."""
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from cutover.llm import licences, sharding
+from cutover.llm.components import connected_components
 
 NOTICES = {
     "MIT": "This package is released under the MIT License.",
@@ -65,3 +67,18 @@ def test_overfull_ranges_are_subdivided(spark, monkeypatch):
     assert len(placed) == len(sizes) and max(held.values()) - min(held.values()) <= 2 * 5016
     for shard in held:
         assert sorted(r.slot for r in placed if r.shard == shard) == list(range(sum(r.shard == shard for r in placed)))
+
+
+def test_components_equal_a_plain_search(spark):
+    rng = random.Random(6)
+    numbers = rng.sample(range(1000), 400)
+    links = list(zip(numbers[:150], numbers[1:150])) + [(numbers[150], n) for n in numbers[151:200]]
+    links += [(rng.choice(numbers[200:]), rng.choice(numbers[200:])) for _ in range(130)] + links[:20]
+    root = {n: n for link in links for n in link}
+    for _ in root:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    expected = {n: r for n, r in root.items() if any(a != b and n in (a, b) for a, b in links)}
+    frame = spark.createDataFrame(links, "a bigint, b bigint")
+    assert {r.node: r.component for r in connected_components(frame).collect()} == expected
+    assert connected_components(frame.where("false")).isEmpty()
