@@ -78,15 +78,20 @@ class CopyPlan:
             F.array_join(F.col(UNTRANSLATABLE), ",").alias("untranslatable_columns"),
         )
 
-    def stored(self) -> DataFrame:
+    def aside_row(self, **more: Column) -> Column:
+        """What is kept of a row that is set aside: source values, untranslatable columns and ``more``."""
+        return F.struct(*[F.col(SOURCE)[s].alias(s) for s in self.sources],
+                        F.array_join(F.col(UNTRANSLATABLE), ",").alias("untranslatable_columns"),
+                        *[value.alias(name) for name, value in more.items()])
+
+    def stored(self, cause: Column | None = None) -> DataFrame:
         """Every row as a run stores it, in one pass over the source.
 
         Rows to write have the target columns; rows ``set_aside`` have their source values and untranslatable columns
-        as ``set_aside_row`` instead.
+        as ``set_aside_row`` instead. With ``cause``, rows that have one are set aside, and it is kept with them.
         """
-        flagged = self.flagged()
-        aside = F.struct(*[F.col(SOURCE)[s].alias(s) for s in self.sources],
-                         F.array_join(F.col(UNTRANSLATABLE), ",").alias("untranslatable_columns"))
+        flagged = self.flagged() if cause is None else cause.isNotNull()
+        aside = self.aside_row() if cause is None else self.aside_row(cause=cause)
         return self.frame.select(*[F.when(~flagged, _quoted(t)).alias(t) for t in self.targets],
                                  F.when(flagged, aside).alias("set_aside_row"), flagged.alias("set_aside"))
 

@@ -162,3 +162,33 @@ def coverage_profile(column_values: DataFrame, entries: DataFrame, source_column
         "translated_value",
         (F.col("code").isNotNull() & F.coalesce(F.col("__has_entry"), F.lit(False))).alias("translates"),
     )
+
+
+def coded_values(column_values: DataFrame, table: str, domain: str) -> DataFrame:
+    """Rows per distinct code of one coded column: ``(translation_table, domain, code, rows)``; NULL codes are left out."""
+    counted = column_values.groupBy(code_text(F.col("code")).alias("code")).agg(F.count(F.lit(1)).alias("rows"))
+    return counted.where(F.col("code").isNotNull()).select(
+        F.lit(table).alias("translation_table"), F.lit(domain).alias("domain"), "code", "rows")
+
+
+def next_versions(entries: DataFrame, used: DataFrame, enum_code: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Draft the next version of every translation table that lacks codes which the data use.
+
+    A new version keeps the latest version's entries that have a value, of a repeated code the one with the highest
+    ``entry_id``, and adds the missing codes that ``enum_code`` labels in the column's domain. ``used`` comes from ``coded_values``.
+    Returns the entries of the new versions and the codes that stay unknown with their rows. Tables that gain no code have neither
+    a version nor entries.
+    """
+    latest = entries.groupBy("translation_table").agg(F.max("version").alias("version"))
+    kept = entries.where(F.col("translated_value").isNotNull()).join(latest, ["translation_table", "version"], "left_semi").groupBy(
+        "translation_table", "code").agg(F.max(F.struct("entry_id", "translated_value"))["translated_value"].alias("translated_value"))
+    labels = enum_code.groupBy("domain", code_text(F.col("enum_id")).alias("code")).agg(F.min("value").alias("translated_value"))
+    missing = used.join(kept, ["translation_table", "code"], "left_anti").join(labels, ["domain", "code"], "left")
+    added = missing.where(F.col("translated_value").isNotNull())
+    columns = ["translation_table", "code", "translated_value"]
+    drafted = kept.join(added, "translation_table", "left_semi").select(*columns, F.lit("kept").alias("origin")).union(
+        added.select(*columns, F.lit("added")))
+    versions = drafted.join(latest, "translation_table").select(
+        "translation_table", (F.col("version") + 1).cast("int").alias("version"), "code", "translated_value", "origin")
+    unknown = missing.where(F.col("translated_value").isNull()).select("translation_table", "code", "rows")
+    return versions, unknown

@@ -21,7 +21,8 @@ RUN_SCHEMA = (
     "rows_flagged bigint, considered bigint, retirement_records_written bigint, "
     "duplicates bigint, untranslatable bigint, null_identity bigint, "
     "rows_violating bigint, error_code string, commit_number bigint, folder string, replaces string, "
-    "sample array<struct<source:map<string,string>,target:map<string,string>,untranslatable_columns:string>>"
+    "sample array<struct<source:map<string,string>,target:map<string,string>,untranslatable_columns:string>>, "
+    "changes map<string,bigint>"
 )
 DEPLOYMENT_SCHEMA = (
     "run_id string, definition string, version int, mode string, outcome string, "

@@ -227,6 +227,17 @@ def replay_set_aside(spark: SparkSession, base_dir: str, ws: Workspace, job: Cop
     return commits.target_rows(spark, ws, job.name, plan.written().schema, replace(live, target=[done["folder"]]))
 
 
+def catch_up(spark: SparkSession, base_dir: str, ws: Workspace, job: CopyJob, source: DataFrame | None = None) -> DataFrame:
+    """Bring a job's target up to date with its source as it is now, writing only what changed; return the touched rows."""
+    started, run_id = utc_now(), new_run_id(f"{job.name}_catch_up")
+    source = SOURCES[job.name](spark, base_dir) if source is None else source
+    missing = missing_columns(list(job.links), source.columns, target_columns(spark, ws, job))
+    if missing:
+        raise DriftError(job.name, missing)
+    plan = plan_copy(source, list(job.links), _translations(spark, base_dir, job.translation_refs()))
+    return commits.execute_catch_up(spark, ws, job.name, plan, job.primary_key[0], run_id, started)
+
+
 def account_copy_execute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copy every account, translating type (v1) and status (v1); return the written rows."""
     return run_copy(spark, base_dir, Workspace.isolated(spark, "account_copy"), ACCOUNT_COPY)

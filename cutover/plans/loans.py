@@ -15,14 +15,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cutover.operators import compat, recon, runs, shape, xmlfield
-from cutover.operators.enums import load_translation
+from cutover.operators import compat, recon, runs, shape, suggest, xmlfield
+from cutover.operators.enums import load_translation, translate
 from cutover.plans import bank
 from cutover.plans.specs import RETIRED, ColumnLink, ColumnMapping, JoinEdge, TranslationRef, ViewDefinition
 from cutover.sources.tables import read_table, table_path
 from cutover.sources.workspace import Workspace, finished_batches, new_run_id, utc_now
 
 LOAN_STATUS = TranslationRef("loan_status", 1)
+LOAN_STATUS_V2 = TranslationRef("loan_status", 2)
 LEGACY_TABLE = "legacy_loan_application"
 VIEW_NAME = "loan_application_compat"
 IDENTITY = "application_id"
@@ -83,13 +84,13 @@ def _tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 def build_loan_view(spark: SparkSession, base_dir: str, *, retired: tuple[str, ...] = ()) -> DataFrame:
     """The loan compatibility view as a lazy DataFrame."""
-    return _view_rows(spark, base_dir, loan_definition(spark, base_dir, retired=retired))
+    return view_rows(spark, base_dir, loan_definition(spark, base_dir, retired=retired))
 
 
-def _view_rows(spark: SparkSession, base_dir: str, definition: ViewDefinition) -> DataFrame:
+def view_rows(spark: SparkSession, base_dir: str, definition: ViewDefinition, tables: dict[str, DataFrame] | None = None) -> DataFrame:
     refs = {m.translation for m in definition.mappings if m.live and m.translation}
     entries = read_table(spark, base_dir, "code_translation")
-    return compat.build_view(_tables(spark, base_dir), definition, {ref: load_translation(entries, ref) for ref in refs})
+    return compat.build_view(tables or _tables(spark, base_dir), definition, {ref: load_translation(entries, ref) for ref in refs})
 
 
 def _was_deployed(spark: SparkSession, ws: Workspace, version: int) -> bool:
@@ -167,7 +168,7 @@ def preview(spark: SparkSession, base_dir: str, ws: Workspace, definition: ViewD
     Deploys nothing; appends a deployment record with mode ``preview``. The sort and limit run as
     a top-5 per partition, so the preview never sorts the whole view.
     """
-    view, run_id = _view_rows(spark, base_dir, definition), new_run_id("loan_view_preview")
+    view, run_id = view_rows(spark, base_dir, definition), new_run_id("loan_view_preview")
     runs.append_records(spark, ws, runs.DEPLOYMENTS, run_id, [{
         "run_id": run_id, "definition": definition.name, "version": version, "mode": "preview",
         "outcome": "completed", "started_at": utc_now(), "view_name": None,
@@ -209,15 +210,25 @@ def reconcile_deployed(spark: SparkSession, base_dir: str, ws: Workspace, *, ver
     The version is compared by its own saved definition and Retired columns. Refuses when it has no completed
     deploy in the workspace, or when the identity is not a legacy column. ``opened`` is the version as the caller has
     just deployed it. Identities that do not match are
-    written once; the counters are taken in that write, whose tasks count once even when they run
-    again. All discrepancies are exported as JSON lines from there. Returns the recorded counts.
+    written once, and all discrepancies are exported as JSON lines from there. Returns the recorded counts.
     """
     definition, view = opened or open_deployed(spark, base_dir, ws, version)
     if IDENTITY not in {c.name for c in definition.shape}:
         raise ValueError(f"identity {IDENTITY!r} is not a legacy column")
 
-    started, run_id = utc_now(), new_run_id("loan_reconcile")
     result = loan_reconciliation(spark, base_dir, view=view, retired=tuple(definition.retired_columns))
+    run_id, _ = record_comparison(spark, ws, result, version)
+    recorded = runs.read_records(spark, ws, runs.RECONCILIATIONS).where(F.col("run_id") == run_id)
+    return recorded.select(*recon.COUNT_COLUMNS, "row_inflation_flagged", "has_discrepancies")
+
+
+def record_comparison(spark: SparkSession, ws: Workspace, result: recon.Reconciliation, version: int) -> tuple[str, recon.Reconciliation]:
+    """Run a comparison, store what differs, export it and append the run record.
+
+    The counters are taken in the write of the identities that do not match, whose tasks count once even when they run again.
+    Returns the run's id and the comparison as stored, without matched identities.
+    """
+    started, run_id = utc_now(), new_run_id("loan_reconcile")
     observation, k = Observation("recon_counts"), F.col("klass")
     classes = [recon.MATCHED, recon.OLD_ONLY, recon.VIEW_ONLY, recon.MISMATCHED, recon.INFLATED]
     tallies = [F.count_if(k == klass).alias(name) for klass, name in zip(classes, recon.COUNT_COLUMNS, strict=True)]
@@ -233,8 +244,7 @@ def reconcile_deployed(spark: SparkSession, base_dir: str, ws: Workspace, *, ver
         "has_discrepancies": any(counts[c] > 0 for c in recon.COUNT_COLUMNS[1:]),
         "detail_path": detail_dir,
     }])
-    recorded = runs.read_records(spark, ws, runs.RECONCILIATIONS).where(F.col("run_id") == run_id)
-    return recorded.select(*recon.COUNT_COLUMNS, "row_inflation_flagged", "has_discrepancies")
+    return run_id, differing
 
 
 def view_version_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -425,6 +435,16 @@ def loan_split_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     return rebuilt
 
 
+def mapping_suggestion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each column of the old loan table, the new column that holds the same values; status codes count as translated (v2)."""
+    entries = load_translation(read_table(spark, base_dir, "code_translation"), LOAN_STATUS_V2, strict=False)
+    tables = _tables(spark, base_dir)
+    applications = translate(tables["loan_application"], F.col("status_code"), entries, "__status")
+    tables["loan_application"] = applications.withColumn("status_code", F.col("__status")).drop("__status")
+    tables["loan_collateral"] = tables["loan_collateral"].drop("collateral_id")
+    return suggest.matching_columns(read_table(spark, base_dir, LEGACY_TABLE), tables, IDENTITY)
+
+
 def legacy_shape_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Capture the old loan table's shape and store it as a named snapshot; return the shape."""
     ws = Workspace.isolated(spark, "legacy_shape_capture")

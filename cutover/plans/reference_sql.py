@@ -490,6 +490,103 @@ FULL JOIN ({_LOAN_REPORT.format(f'({LOAN_VIEW_ROWS})')}) v
   ON o.status IS NOT DISTINCT FROM v.status AND o.loan_purpose IS NOT DISTINCT FROM v.loan_purpose
 """
 
+BANK_CORE_SET_ASIDE = f"""
+WITH c AS (
+  SELECT customer_id AS id, CASE WHEN s.translated_value IS NULL THEN 'untranslatable' END AS cause
+  FROM bank_customer LEFT JOIN {_version('customer_status', 1)} s ON CAST(status_enum_id AS VARCHAR) = s.code
+), a AS (
+  SELECT account_id AS id, CASE WHEN account_type IS NULL OR status IS NULL THEN 'untranslatable' WHEN c.id IS NULL THEN 'parent_absent'
+                                WHEN c.cause IS NOT NULL THEN 'parent_set_aside' END AS cause
+  FROM ({ACCOUNT_COPY_TRANSLATED}) x LEFT JOIN c ON x.customer_id = c.id
+), t AS (
+  SELECT DISTINCT transaction_id AS id, CASE WHEN y.translated_value IS NULL THEN 'untranslatable' WHEN a.id IS NULL THEN 'parent_absent'
+                                             WHEN a.cause IS NOT NULL THEN 'parent_set_aside' END AS cause
+  FROM bank_transaction b LEFT JOIN {_version('transaction_type', 2)} y ON CAST(b.transaction_type_enum_id AS VARCHAR) = y.code
+  LEFT JOIN a ON b.account_id = a.id
+)
+SELECT 'bank_customer' AS source_table, id, cause FROM c WHERE cause IS NOT NULL
+UNION ALL SELECT 'bank_account', id, cause FROM a WHERE cause IS NOT NULL
+UNION ALL SELECT 'bank_transaction', id, cause FROM t WHERE cause IS NOT NULL
+"""
+
+TRANSLATION_DRAFTS = """
+WITH used AS (
+  SELECT 'customer_status' AS translation_table, 'CustomerStatus' AS domain, CAST(status_enum_id AS VARCHAR) AS code FROM bank_customer
+  UNION SELECT 'account_status', 'AccountStatus', CAST(status_enum_id AS VARCHAR) FROM bank_account
+  UNION SELECT 'account_type', 'AccountType', CAST(account_type_enum_id AS VARCHAR) FROM bank_account
+  UNION SELECT 'closure_reason', 'ClosureReason', CAST(closure_reason_enum_id AS VARCHAR) FROM bank_account
+  UNION SELECT 'transaction_type', 'TransactionType', CAST(transaction_type_enum_id AS VARCHAR) FROM bank_transaction
+), latest AS (SELECT translation_table, max(version) AS version FROM code_translation GROUP BY 1),
+kept AS (
+  SELECT translation_table, code, arg_max(translated_value, entry_id) AS translated_value
+  FROM code_translation JOIN latest USING (translation_table, version) WHERE translated_value IS NOT NULL GROUP BY ALL
+), added AS (
+  SELECT translation_table, code, value AS translated_value
+  FROM used JOIN enum_code e ON e.domain = used.domain AND CAST(e.enum_id AS VARCHAR) = code
+  WHERE NOT EXISTS (FROM kept k WHERE k.translation_table = used.translation_table AND k.code = used.code)
+)
+SELECT translation_table, version + 1 AS version, code, translated_value, origin
+FROM (SELECT *, 'kept' AS origin FROM kept WHERE translation_table IN (SELECT translation_table FROM added)
+      UNION ALL SELECT *, 'added' FROM added) x JOIN latest USING (translation_table)
+"""
+
+_AS_TEXT = "SELECT application_id, CAST(COLUMNS(* EXCLUDE (application_id)) AS VARCHAR) FROM {}"
+_UNPIVOTED = "SELECT application_id, {!r} AS t, c, v FROM (UNPIVOT (" + _AS_TEXT + ") ON COLUMNS(* EXCLUDE (application_id)) INTO NAME c VALUE v) u"
+
+LOAN_COLUMN_SUGGESTIONS = f"""
+WITH applications AS (
+  SELECT a.* REPLACE (s.translated_value AS status_code) FROM loan_application a LEFT JOIN {_version('loan_status', 2)} s ON a.status_code = s.code
+), collateral AS (SELECT * EXCLUDE (collateral_id) FROM loan_collateral),
+old AS ({_UNPIVOTED.format('old', 'legacy_loan_application')}),
+new AS ({_UNPIVOTED.format('loan_application', 'applications')} UNION ALL {_UNPIVOTED.format('loan_applicant', 'loan_applicant')}
+        UNION ALL {_UNPIVOTED.format('loan_collateral', 'collateral')}),
+held AS (SELECT application_id, 'loan_application' AS t FROM loan_application UNION SELECT application_id, 'loan_applicant' FROM loan_applicant
+         UNION SELECT application_id, 'loan_collateral' FROM loan_collateral),
+agreeing AS (
+  SELECT old.c AS legacy_column, new.t, new.c, count(DISTINCT old.application_id) AS n
+  FROM old JOIN new ON old.application_id = new.application_id AND old.v = new.v GROUP BY ALL
+), best AS (SELECT * FROM agreeing QUALIFY row_number() OVER (PARTITION BY legacy_column ORDER BY n DESC, t, c) = 1),
+compared AS (SELECT old.c AS legacy_column, held.t, count(*) AS n FROM old JOIN held USING (application_id) GROUP BY ALL)
+SELECT l.column_name AS legacy_column, best.t AS source_table, best.c AS source_column, coalesce(best.n, 0) AS agreeing, coalesce(compared.n, 0) AS compared
+FROM (DESCRIBE legacy_loan_application) l LEFT JOIN best ON best.legacy_column = l.column_name
+LEFT JOIN compared ON compared.legacy_column = best.legacy_column AND compared.t = best.t
+WHERE l.column_name <> 'application_id'
+"""
+
+_LOAN_VIEW_V2 = LOAN_VIEW_ROWS.replace("version = 1", "version = 2")
+# Old-only applications with the tables that lack them, and the code of their status.
+_LOAN_REPAIR_PLAN = f"""
+SELECT *, lacks_application AND status_code IS NULL AS no_code FROM (SELECT o.*, (SELECT min(code) FROM {_version('loan_status', 2)} s WHERE s.translated_value = o.status) AS status_code,
+       application_id NOT IN (SELECT application_id FROM loan_application) AS lacks_application,
+       application_id NOT IN (SELECT application_id FROM loan_applicant) AS lacks_applicant,
+       application_id NOT IN (SELECT application_id FROM loan_collateral)
+         AND (collateral_description IS NOT NULL OR collateral_value_cents IS NOT NULL OR collateral_type IS NOT NULL) AS lacks_collateral
+FROM legacy_loan_application o
+WHERE application_id IN ({_classes(_LOAN_VIEW_V2, LOAN_COMPARED)} SELECT application_id FROM cls WHERE klass = 'old_only')) x
+"""
+_LOAN_VIEW_REPAIRED = f"""
+WITH plan AS ({_LOAN_REPAIR_PLAN}),
+applications AS (FROM loan_application UNION ALL BY NAME
+  SELECT application_id, loan_amount_cents, loan_purpose, interest_rate_bps, term_months, application_date, status_code, underwriter_name,
+         underwriting_decision AS decision, underwriting_score AS score, document_ref_number FROM plan WHERE lacks_application AND NOT no_code),
+applicants AS (FROM loan_applicant UNION ALL BY NAME
+  SELECT application_id, applicant_first_name AS first_name, applicant_last_name AS last_name, applicant_ssn_last4 AS ssn_last4,
+         applicant_email AS email, applicant_phone AS phone FROM plan WHERE lacks_applicant AND NOT no_code),
+collateral AS (FROM loan_collateral UNION ALL BY NAME
+  SELECT application_id, collateral_description AS description, collateral_value_cents AS value_cents, collateral_type
+  FROM plan WHERE lacks_collateral AND NOT no_code)
+""" + _LOAN_VIEW_V2.replace("FROM loan_application a", "FROM applications a").replace("JOIN loan_applicant p", "JOIN applicants p").replace(
+    "JOIN loan_collateral c", "JOIN collateral c")
+
+LOANS_REPAIRED = f"""
+SELECT p.application_id,
+       CASE WHEN no_code THEN '' ELSE concat_ws(',', CASE WHEN lacks_application THEN 'loan_application' END,
+            CASE WHEN lacks_applicant THEN 'loan_applicant' END, CASE WHEN lacks_collateral THEN 'loan_collateral' END) END AS added,
+       klass AS result
+FROM ({_LOAN_REPAIR_PLAN}) p
+JOIN ({_classes(_LOAN_VIEW_REPAIRED, LOAN_COMPARED)} SELECT application_id, klass FROM cls) k ON k.application_id = p.application_id
+"""
+
 
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query that has one."""
@@ -500,6 +597,10 @@ def all_queries() -> dict[str, str]:
         "account_quarantine_replay": ACCOUNT_SET_ASIDE_REPLAYED,
         "run_record_sample": ACCOUNT_COPY_RECORDED_SAMPLES,
         "target_reference_check": MISSING_PARENTS,
+        "bank_core_copy": BANK_CORE_SET_ASIDE,
+        "translation_next_version": TRANSLATION_DRAFTS,
+        "mapping_suggestion": LOAN_COLUMN_SUGGESTIONS,
+        "loan_missing_repair": LOANS_REPAIRED,
         "transaction_copy_resume": TRANSACTION_DESTINATIONS,
         "retirement_audit_check": AUDIT_ISSUES,
         "retirement_stream_batches": "SELECT considered, written, duplicates, untranslatable FROM (" + ACCOUNT_RETIREMENT_COUNTS + ") x",

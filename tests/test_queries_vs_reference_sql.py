@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duck, same_rows
-from cutover.plans import bank, loans, reference_sql
+from cutover.plans import bank, core_copy, loan_repair, loans, reference_sql, translation_drafts
 from cutover.streaming import jobs as streams
 
 QUERIES = {
@@ -13,6 +13,10 @@ QUERIES = {
     "account_quarantine_replay": bank.account_quarantine_replay,
     "run_record_sample": bank.run_record_sample,
     "target_reference_check": bank.target_reference_check,
+    "bank_core_copy": core_copy.bank_core_copy,
+    "translation_next_version": translation_drafts.translation_next_version,
+    "mapping_suggestion": loans.mapping_suggestion,
+    "loan_missing_repair": loan_repair.loan_missing_repair,
     "transaction_copy_resume": bank.transaction_copy_resume,
     "retirement_audit_check": bank.retirement_audit_check,
     "retirement_stream_batches": streams.retirement_stream_batches,
