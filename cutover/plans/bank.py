@@ -164,10 +164,13 @@ SOURCES = {
 }
 
 
-def copy_plan(spark: SparkSession, base_dir: str, job: CopyJob, *, links=None, absent_as_null: bool = False) -> CopyPlan:
-    """The translated frame of a copy job (nothing is written)."""
+def copy_plan(spark: SparkSession, base_dir: str, job: CopyJob, *, links=None, absent_as_null: bool = False,
+              once_by: str | None = None) -> CopyPlan:
+    """The translated frame of a copy job (nothing is written). Rows equal in ``once_by`` are copies of one row and count once."""
     links = list(links or job.links)
     source = SOURCES[job.name](spark, base_dir)
+    if once_by:
+        source = source.select(*dict.fromkeys(link.source for link in links)).dropDuplicates([once_by])
     refs = list(dict.fromkeys(link.translation for link in links if link.translation))
     return plan_copy(source, links, _translations(spark, base_dir, refs), absent_as_null=absent_as_null)
 
