@@ -14,7 +14,8 @@ When an identity has several old rows, the smallest old row (by compared columns
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ MISSING_VIEW_ONLY = "<missing: view-only row>"
 INFLATION_OLD = "1 row"
 INFLATION_VIEW_SUFFIX = " rows (row inflation, FR-014)"
 
+#: Identities whose rows are fetched for an exact comparison after a screening; beyond this many, all rows are compared in one pass.
+MOST_FETCHED = 2_000_000
+
 COUNT_COLUMNS = ["rows_matched", "rows_old_only", "rows_view_only", "rows_with_column_mismatch", "rows_inflated"]
 
 
@@ -294,3 +298,60 @@ def reconcile_digest(old: DataFrame, view: DataFrame, identity: str, compare: li
         F.count_if(k == MISMATCHED).alias("rows_with_column_mismatch"),
         F.count_if(k == INFLATED).alias("rows_inflated"),
     )
+
+
+def _wide_digest(columns: list[Column]) -> Column:
+    """Two digests of a row: 128 bits, so that different rows don't meet in tables of any size."""
+    return F.struct(row_digest(columns).alias("a"), row_digest([F.lit("second"), *columns]).alias("b"))
+
+
+def screen(old: DataFrame, view: DataFrame, identity: str, compare: list[str], retired: set[str] | frozenset[str] = frozenset()) -> DataFrame:
+    """Row counts of each identity and whether digests prove its rows equal: ``(__id, n_old, n_view, same)``.
+
+    Rows shrink to an identity and a digest before the shuffle. ``same`` needs one row on each side; Retired columns are left out of the
+    digest and must be NULL in the view. Both sides must have the same column types.
+    """
+    kept = [_q(c) for c in compare if c not in retired]
+    filled = F.coalesce(*[_q(c).cast("string") for c in retired], F.lit(None)).isNotNull() if retired else F.lit(False)
+
+    def side(df: DataFrame, is_old: bool) -> DataFrame:
+        return df.select(_q(identity).alias("__id"), F.lit(is_old).alias("is_old"), _wide_digest(kept).alias("digest"),
+                         F.lit(False).alias("filled") if is_old else filled.alias("filled"))
+
+    is_old = F.col("is_old")
+    columns = {"a": "digest.a", "b": "digest.b"}
+    groups = side(old, True).unionByName(side(view, False)).groupBy("__id").agg(
+        F.count_if(is_old).alias("n_old"), F.count_if(~is_old).alias("n_view"), F.count_if("filled").alias("filled"),
+        *[f(c).alias(f"{f.__name__}_{name}") for name, c in columns.items() for f in (F.min, F.max)])
+    equal = (F.col("min_a") == F.col("max_a")) & (F.col("min_b") == F.col("max_b"))
+    single = (F.col("n_old") == 1) & (F.col("n_view") == 1) & (F.col("filled") == 0)
+    return groups.select("__id", "n_old", "n_view", (single & equal).alias("same"))
+
+
+def reconcile_screened(old: DataFrame, view: Callable[[DataFrame | None], DataFrame], identity: str, store: Callable[[DataFrame], DataFrame],
+                       compare: list[str] | None = None, *, retired: set[str] | frozenset[str] = frozenset()) -> Reconciliation:
+    """``reconcile`` in two passes, for wide tables that are mostly equal: whole rows are shuffled only where digests differ.
+
+    ``view`` builds the view, given a small table of identities only for those. ``store`` writes the screened identities and reads
+    them back, so that the first pass runs once. If more than ``MOST_FETCHED`` differ, or column types do, all rows are compared.
+    The rows of matched identities are not kept; everything else equals the result of ``reconcile``.
+    """
+    compare = compare or [c for c in old.columns if c != identity]
+    whole = view(None)
+    if any(old.schema[c].dataType != whole.schema[c].dataType for c in compare):
+        return reconcile(old, whole, identity, compare, retired=retired)
+    groups = store(screen(old, whole, identity, compare, retired))
+    differing = groups.where(~F.col("same")).select(F.col("__id").alias(identity))
+    if differing.count() > MOST_FETCHED:
+        return reconcile(old, whole, identity, compare, retired=retired)
+    exact = reconcile(only(old, identity, differing), view(differing), identity, compare, retired=retired)
+    kinds = exact.frame.schema
+    same = groups.where("same").select("__id", "n_old", "n_view", *[F.lit(None).cast(kinds[c].dataType).alias(c) for c in ("old", "view")],
+                                       F.array().cast("array<int>").alias("diff"), F.lit(MATCHED).alias("klass"))
+    return replace(exact, frame=exact.frame.unionByName(same))
+
+
+def only(table: DataFrame, identity: str, identities: DataFrame) -> DataFrame:
+    """The rows of ``identities``, of which there are at most ``MOST_FETCHED``; NULL matches NULL."""
+    wanted = F.broadcast(identities.select(F.col(identity).alias("__wanted")))
+    return table.join(wanted, _q(identity).eqNullSafe(F.col("__wanted")), "left_semi")

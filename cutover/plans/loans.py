@@ -20,7 +20,7 @@ from cutover.operators.enums import load_translation, translate
 from cutover.plans import bank
 from cutover.plans.specs import RETIRED, ColumnLink, ColumnMapping, JoinEdge, TranslationRef, ViewDefinition
 from cutover.sources.tables import read_table, table_path
-from cutover.sources.workspace import Workspace, finished_batches, new_run_id, utc_now
+from cutover.sources.workspace import Workspace, finished_batches, new_run_id, utc_now, write_batch
 
 LOAN_STATUS = TranslationRef("loan_status", 1)
 LOAN_STATUS_V2 = TranslationRef("loan_status", 2)
@@ -218,6 +218,10 @@ def reconcile_deployed(spark: SparkSession, base_dir: str, ws: Workspace, *, ver
 
     result = loan_reconciliation(spark, base_dir, view=view, retired=tuple(definition.retired_columns))
     run_id, _ = record_comparison(spark, ws, result, version)
+    return _recorded_counts(spark, ws, run_id)
+
+
+def _recorded_counts(spark: SparkSession, ws: Workspace, run_id: str) -> DataFrame:
     recorded = runs.read_records(spark, ws, runs.RECONCILIATIONS).where(F.col("run_id") == run_id)
     return recorded.select(*recon.COUNT_COLUMNS, "row_inflation_flagged", "has_discrepancies")
 
@@ -285,6 +289,23 @@ def loan_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconcile_deployed(spark, base_dir, ws, opened=(definition, view))
 
 
+def loan_reconcile_screened(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The counts of ``loan_reconcile`` in two passes: digests of all rows, then whole rows only where digests differ."""
+    ws, definition = Workspace.isolated(spark, "loan_reconcile_screened"), loan_definition(spark, base_dir)
+
+    def view(ids: DataFrame | None) -> DataFrame:
+        # All joins of the view are by application, so each table can be narrowed before it is joined.
+        tables = _tables(spark, base_dir)
+        return view_rows(spark, base_dir, definition, tables if ids is None else {n: recon.only(t, IDENTITY, ids) for n, t in tables.items()})
+
+    def store(groups: DataFrame) -> DataFrame:
+        return spark.read.schema(groups.schema).parquet(write_batch(groups, ws.table("screened"), new_run_id("screen")))
+
+    result = recon.reconcile_screened(read_table(spark, base_dir, LEGACY_TABLE), view, IDENTITY, store)
+    run_id, _ = record_comparison(spark, ws, result, 1)
+    return _recorded_counts(spark, ws, run_id)
+
+
 def recon_one_sided(spark: SparkSession, base_dir: str) -> DataFrame:
     """Application ids present on only one side of the loan reconciliation."""
     return loan_reconciliation(spark, base_dir).one_sided()

@@ -630,6 +630,7 @@ def all_queries() -> dict[str, str]:
         "loan_view_deploy": LOAN_VIEW_ROWS,
         "loan_view_preview": LOAN_VIEW_FIRST_FIVE,
         "loan_reconcile": LOAN_RECONCILE_COUNTS,
+        "loan_reconcile_screened": LOAN_RECONCILE_COUNTS,
         "loan_split_roundtrip": "SELECT * FROM legacy_loan_application",
         "loan_report_on_view": LOAN_REPORT_ON_BOTH,
         "recon_hash_screen": _counts(LOAN_VIEW_ROWS, LOAN_COMPARED),

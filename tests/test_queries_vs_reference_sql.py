@@ -46,6 +46,7 @@ QUERIES = {
     "loan_view_deploy": loans.loan_view_deploy,
     "loan_view_preview": loans.loan_view_preview,
     "loan_reconcile": loans.loan_reconcile,
+    "loan_reconcile_screened": loans.loan_reconcile_screened,
     "loan_split_roundtrip": loans.loan_split_roundtrip,
     "loan_report_on_view": loans.loan_report_on_view,
     "recon_hash_screen": loans.recon_hash_screen,

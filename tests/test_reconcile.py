@@ -1,5 +1,7 @@
 """Reconciliation: the small cases, the capped detail against a brute-force listing, plan shape."""
 
+import pytest
+
 from cutover.operators import recon
 from cutover.plans import loans
 
@@ -67,3 +69,21 @@ def test_digest_never_turns_equal_rows_into_mismatches(spark, sf001):
     pairs = spark.createDataFrame([(1, None, "x"), (2, "x", None)], "id int, a string, b string")
     swapped = spark.createDataFrame([(1, "x", None), (2, None, "x")], "id int, a string, b string")
     assert recon.reconcile_digest(pairs, swapped, "id").first()["rows_with_column_mismatch"] == 2
+
+
+@pytest.mark.parametrize("retired", [set(), {"b"}])
+def test_screened_comparison_equals_the_whole_one(spark, monkeypatch, retired):
+    schema = "id int, a string, b int"
+    old = spark.createDataFrame([(1, "x", 1), (2, "x", None), (3, "y", 3), (4, "z", 4), (None, "n", 5), (6, "r", 6), (6, "r", 6), (8, "q", 8)], schema)
+    new = spark.createDataFrame([(1, "x", 1), (2, None, None), (3, "y", 3), (3, "y", 3), (5, "v", 5), (None, "n", 5), (6, "r", 6), (8, "q", None)], schema)
+    whole = recon.reconcile(old, new, "id", retired=retired)
+
+    def screened():
+        return recon.reconcile_screened(old, lambda ids: new if ids is None else recon.only(new, "id", ids), "id", lambda df: df, retired=retired)
+
+    def entries(result):
+        return result.counts().collect(), sorted(map(str, result.detail().collect()))
+
+    assert entries(screened()) == entries(whole)
+    monkeypatch.setattr(recon, "MOST_FETCHED", 0)
+    assert entries(screened()) == entries(whole)
