@@ -18,12 +18,15 @@ def matching_columns(old: DataFrame, tables: dict[str, DataFrame], identity: str
     """
     legacy = [c for c in old.columns if c != identity]
     found = reduce(DataFrame.unionByName, [_agreeing(old, legacy, name, table, identity) for name, table in tables.items()])
-    compared = found.where(F.col("source_column").isNull()).select("legacy_column", "source_table", F.col("identities").alias("compared"))
-    best = found.where(F.col("source_column").isNotNull()).groupBy("legacy_column").agg(
-        F.min(F.struct((-F.col("identities")).alias("rank"), "source_table", "source_column")).alias("best")
-    ).select("legacy_column", "best.source_table", "best.source_column", (-F.col("best.rank")).alias("agreeing"))
+    count, column = F.col("identities"), F.col("source_column")
+    by_table = found.groupBy("legacy_column", "source_table").agg(
+        F.min(F.when(column.isNotNull(), F.struct((-count).alias("rank"), column))).alias("top"),
+        F.max(F.when(column.isNull(), count)).alias("compared"))
+    best = by_table.where(F.col("top").isNotNull()).groupBy("legacy_column").agg(
+        F.min(F.struct("top.rank", "source_table", "top.source_column", "compared")).alias("best")
+    ).select("legacy_column", "best.*").withColumn("agreeing", -F.col("rank"))
     names = old.sparkSession.createDataFrame([(c,) for c in legacy], "legacy_column string")
-    return names.join(best.join(compared, ["legacy_column", "source_table"]), "legacy_column", "left").select(
+    return names.join(best, "legacy_column", "left").select(
         "legacy_column", "source_table", "source_column",
         *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("agreeing", "compared")])
 
