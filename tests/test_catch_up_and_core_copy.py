@@ -77,6 +77,14 @@ def test_every_written_row_has_its_parent(spark, odd):
     assert runs.read_records(spark, ws, runs.RUNS).count() == 3
 
 
+def test_parents_are_merged_not_broadcast(spark):
+    parents = spark.sql("SELECT * FROM VALUES (1, true), (2, false) t(parent_id, parent_written)")
+    children = spark.sql("SELECT * FROM VALUES (7, 1), (8, 2), (9, 3), (10, null) t(id, owner)")
+    found = core_copy.with_parents(children, "owner", "id", parents)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r["id"]: r["parent_written"] for r in found.collect()} == {7: True, 8: False, 9: None, 10: None}
+
+
 def test_failed_core_copy_leaves_all_targets(spark, sf001, monkeypatch):
     ws = Workspace.isolated(spark, "core")
     core_copy.copy_related(spark, sf001, ws, core_copy.BANK_CORE)
