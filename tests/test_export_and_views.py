@@ -41,3 +41,8 @@ def test_single_precision_stays_single(spark):
 def test_code_lists_are_trimmed(spark):
     text = spark.createDataFrame([(" 202, 203 ,,",)], "codes string")
     assert text.select(parse_code_list(text.codes)).first()[0] == ["202", "203"]
+
+
+def test_split_loans_are_merged_not_broadcast(spark, sf001):
+    rebuilt = loans.loan_split_roundtrip(spark, sf001)
+    assert "Broadcast" not in rebuilt._jdf.queryExecution().executedPlan().toString()
