@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutover.llm.common import documents
+from cutover.llm.common import documents, in_slices
 from cutover.llm.word_encoder import END_ID, default_tokenizer_file, word_encoder
 
 #: Tokens a sequence holds.
@@ -18,6 +18,8 @@ CAPACITY = 4096
 LINEAR, QUADRATIC = 1.0, 1.0 / 2048
 #: Tokens packed together; bounds a task's memory.
 BLOCK_TOKENS = 4_000_000
+#: Texts or pieces that a task holds as Python objects at once, besides the ids of its block.
+ROWS = 500
 
 PIECES = (
     "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -88,35 +90,36 @@ def pack_documents(
         sequences = TaskContext.get().partitionId() << 36
         keys, encoded, held = [], [], 0
 
-        def packed() -> pa.RecordBatch:
+        def packed() -> Iterator[pa.RecordBatch]:
             nonlocal sequences, held
             lengths = np.array([len(ids) // 4 for ids in encoded], "i8")
-            pieces = balanced_pieces(lengths, capacity)
-            doc, start, length, sequence, offset = np.array(pieces, "i8").reshape(-1, 5).T
-            out = [
-                pa.array([keys[d] for d in doc], key_type),
-                pa.array(start),
-                pa.array(length),
-                pa.array([encoded[d][4 * a : 4 * (a + n)] for d, a, n, _, _ in pieces], pa.binary()),
-                pa.array(lengths[doc]),
-                pa.array(sequence + sequences),
-                pa.array(offset),
-            ]
-            sequences += int(sequence.max()) + 1
+            pieces = np.array(balanced_pieces(lengths, capacity), "i8")
+            for first in range(0, len(pieces), ROWS):
+                doc, start, length, sequence, offset = pieces[first : first + ROWS].T
+                out = [
+                    pa.array([keys[d] for d in doc], key_type),
+                    pa.array(start),
+                    pa.array(length),
+                    pa.array([encoded[d][4 * a : 4 * (a + n)] for d, a, n in zip(doc, start, length)], pa.binary()),
+                    pa.array(lengths[doc]),
+                    pa.array(sequence + sequences),
+                    pa.array(offset),
+                ]
+                yield pa.RecordBatch.from_arrays(out, names)
+            sequences += int(pieces[:, 3].max()) + 1
             keys.clear(), encoded.clear()
             held = 0
-            return pa.RecordBatch.from_arrays(out, names)
 
-        for batch in batches:
+        for batch in in_slices(batches, ROWS):
             key_type = batch.column(0).type
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
                 keys.append(key)
                 encoded.append(encode(text) + end)
                 held += len(encoded[-1]) // 4
                 if held >= BLOCK_TOKENS:
-                    yield packed()
+                    yield from packed()
         if keys:
-            yield packed()
+            yield from packed()
 
     names = ["document", *(column.split()[0] for column in PIECES.split(", "))]
     schema = f"document {kind.simpleString()}, {PIECES}"

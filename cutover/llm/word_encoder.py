@@ -10,8 +10,8 @@ from cutover.llm.common import shared_in_worker
 
 #: End-of-document id that closes every document.
 END_ID = 2
-#: Words held at most before the memory starts anew.
-KNOWN_WORDS = 1_500_000
+#: Words held at most before the memory starts anew. Most words beyond the frequent ones occur once, so more would cost memory only.
+KNOWN_WORDS = 300_000
 #: ASCII marks that a tokenizer with word splitting always parts from a letter or digit before them.
 _MARKS = b".,;:!?*#$%&"
 

@@ -92,6 +92,13 @@ def test_packed_pieces_rebuild_every_text(docs, encoded):
         assert ends[-1] <= 64 and ends[-1] & (ends[-1] - 1) == 0
 
 
+def test_words_that_occur_once_do_not_pile_up():
+    encode = WordEncoder(default_tokenizer_file())
+    for start in range(0, 400_000, 1000):
+        encode(b" ".join(b"%d" % n for n in range(start, start + 1000)))
+    assert len(encode._known) <= 300_000
+
+
 def test_exact_duplicates(docs):
     groups = collections.defaultdict(list)
     for n, text in enumerate(TEXTS):
