@@ -58,6 +58,34 @@ def test_word_encoder_equals_the_tokenizer(encoded):
     assert [encode((t or "").encode()) for t in TEXTS] == [ids[:-1].tobytes() for ids in encoded]
 
 
+def test_words_of_letters_are_encoded_without_the_whole_tokenizer():
+    encode = WordEncoder(default_tokenizer_file())
+    tokenizer = encode._known._tokenizer
+    text = "Plain Überöffentlich, ÀÉÎ naïve*** ß&&& xİ, word."
+    expected = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    asked = []
+
+    class Counting:
+        def encode(self, word, **options):
+            asked.append(word)
+            return tokenizer.encode(word, **options)
+
+    encode._known._tokenizer = Counting()
+    assert encode(text.encode()) == expected
+    assert sorted(asked) == ["&&&", "***", ",", ".", "xİ,"]
+
+
+def test_frequent_words_are_kept_when_the_memory_is_full():
+    encode = WordEncoder(default_tokenizer_file())
+    encode(b"fr-equent")
+    encode._known._tokenizer = None  # any word that is not remembered and has more than letters fails from here on
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    for start in range(0, 300_000, 50_000):
+        words = letters[np.arange(start, start + 50_000)[:, None] // 26 ** np.arange(4) % 26]
+        encode(" ".join(["fr-equent", *map("".join, words)]).encode())
+    assert len(encode._known) + len(encode._known._earlier) <= 300_000
+
+
 def test_token_files_hold_all_ids_in_order(spark, docs, encoded):
     folder = Workspace.isolated(spark, "shards").path("shards")
     repeated = docs.union(docs.where("doc_id = 8"))
