@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutover.llm.common import documents, shared_in_worker, stored
+from cutover.llm.common import documents, in_slices, shared_in_worker, stored
 from cutover.llm.components import connected_components
 
 #: Words in a shingle, and the similarity in percent from which two sets link.
@@ -29,6 +29,8 @@ GROUP_CLASSES, GROUP_QUERIES = 64, 2000
 BROADCAST_ROWS = 2_000_000
 #: Words held at most before the memory starts anew.
 KNOWN_WORDS = 500_000
+#: Texts whose whole sets a task holds at once while it makes sketches.
+ROWS = 500
 
 
 class _WordHashes(dict):
@@ -63,7 +65,7 @@ def _sets(rows: DataFrame, whole: bool) -> DataFrame:
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared_in_worker("hashes of words", _WordHashes)
-        for batch in batches:
+        for batch in in_slices(batches, ROWS):
             sets = [shingle_hashes(text, known) for text in batch.column(2).cast(pa.binary()).to_pylist()]
             classes = [xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None for found in sets]
             kept = [(found if whole else found[:SKETCH]).view("i8") for found in sets]

@@ -8,8 +8,10 @@ import re
 import textwrap
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cutover.llm import (
     byte_pairs, exact_dedup, jaccard, licences, neighbours, packing, personal_data, quality, sharding, token_files,
@@ -127,6 +129,18 @@ def test_words_that_occur_once_do_not_pile_up():
     assert len(encode._known) <= 300_000
 
 
+def test_sketches_are_made_of_few_texts_at_once():
+    class Rows:
+        schema = {"id": T.StructField("id", T.LongType())}
+
+        def mapInArrow(self, function, schema):
+            return function
+
+    texts = pa.table({"id": range(5000), "text_hash": range(5000), "text": [f"text {n}" for n in range(5000)]})
+    made = list(jaccard._sets(Rows(), whole=False)(texts.to_batches()))
+    assert sum(batch.num_rows for batch in made) == 5000 and max(batch.num_rows for batch in made) <= 500
+
+
 def test_exact_duplicates(docs):
     groups = collections.defaultdict(list)
     for n, text in enumerate(TEXTS):
