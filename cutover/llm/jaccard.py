@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutover.llm.common import documents, in_slices, shared_in_worker, stored
+from cutover.llm.common import documents, forget_shared, in_slices, stored
 from cutover.llm.components import connected_components
 
 #: Words in a shingle, and the similarity in percent from which two sets link.
@@ -27,21 +27,11 @@ SKETCH = 128
 GROUP_CLASSES, GROUP_QUERIES = 64, 2000
 #: Rows up to which the keys of texts to be read again are broadcast; beyond, texts are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
-#: Words held at most before the memory starts anew.
-KNOWN_WORDS = 500_000
 #: Texts whose whole sets a task holds at once while it makes sketches.
 ROWS = 500
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
-def shingle_hashes(text: bytes, hashes: dict[bytes, int]) -> np.ndarray:
+def shingle_hashes(text: bytes) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles.
 
     Words are parted by ASCII white space and compared without the case of A-Z. A text of fewer words than a
@@ -50,7 +40,7 @@ def shingle_hashes(text: bytes, hashes: dict[bytes, int]) -> np.ndarray:
     words = text.lower().split()
     if not words:
         return np.zeros(0, "u8")
-    values = np.fromiter(map(hashes.__getitem__, words), "u8", len(words))
+    values = np.fromiter(map(xxhash.xxh3_64_intdigest, words), "u8", len(words))
     width = min(len(words), SHINGLE_WORDS)
     mixed = np.full(len(words) - width + 1, width, "u8")
     for place in range(width):
@@ -64,9 +54,9 @@ def _sets(rows: DataFrame, whole: bool) -> DataFrame:
     id_type = rows.schema["id"].dataType.simpleString()
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared_in_worker("hashes of words", _WordHashes)
+        forget_shared()
         for batch in in_slices(batches, ROWS):
-            sets = [shingle_hashes(text, known) for text in batch.column(2).cast(pa.binary()).to_pylist()]
+            sets = [shingle_hashes(text) for text in batch.column(2).cast(pa.binary()).to_pylist()]
             classes = [xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None for found in sets]
             kept = [(found if whole else found[:SKETCH]).view("i8") for found in sets]
             yield pa.RecordBatch.from_arrays(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cutover.llm import (
-    byte_pairs, exact_dedup, jaccard, licences, neighbours, packing, personal_data, quality, sharding, token_files,
+    byte_pairs, common, exact_dedup, jaccard, licences, neighbours, packing, personal_data, quality, sharding, token_files,
 )
 from cutover.llm.word_encoder import END_ID, WordEncoder, default_tokenizer_file
 from cutover.sources.workspace import Workspace
@@ -139,6 +139,7 @@ def test_sketches_are_made_of_few_texts_at_once():
     texts = pa.table({"id": range(5000), "text_hash": range(5000), "text": [f"text {n}" for n in range(5000)]})
     made = list(jaccard._sets(Rows(), whole=False)(texts.to_batches()))
     assert sum(batch.num_rows for batch in made) == 5000 and max(batch.num_rows for batch in made) <= 500
+    assert not common._in_worker  # no words stay in memory for later tasks
 
 
 def test_exact_duplicates(docs):
