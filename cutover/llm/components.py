@@ -14,9 +14,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each round a node moves to the smallest node next to it, and then to where that one moves. Links between nodes that have met are
     done; the others lead on from the new places. So each round has far fewer links than the one before. The moves are
     put together at the end.
+
+    The links are stored first, as each must be there both ways round. If ``links`` were computed once for each way, it could
+    give other links the second time, where these depend on the order in which rows arrive.
     """
     moves = []
-    left = stored(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), "links")
+    links = stored(links.select("a", "b"), "found_links")
+    left = stored(links.union(links.select("b", "a")).where("a != b").distinct(), "links")
     while not moves or not left.isEmpty():
         near = stored(left.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("place")), "near_nodes")
         onward = near.select(F.col("node").alias("at"), F.col("place").alias("onward"))

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cutover.llm import licences, sharding
@@ -82,3 +83,13 @@ def test_components_equal_a_plain_search(spark):
     frame = spark.createDataFrame(links, "a bigint, b bigint")
     assert {r.node: r.component for r in connected_components(frame).collect()} == expected
     assert connected_components(frame.where("false")).isEmpty()
+
+
+def test_components_of_links_that_differ_each_time_they_are_computed(spark):
+    def tree(batches):
+        for _ in batches:
+            ends = [random.sample((n, random.randrange(n)), 2) for n in range(1, 300)]
+            yield pa.RecordBatch.from_pydict({"a": [a for a, _ in ends], "b": [b for _, b in ends]})
+
+    links = spark.range(1).repartition(1).mapInArrow(tree, "a bigint, b bigint")
+    assert sorted(tuple(r) for r in connected_components(links).collect()) == [(n, 0) for n in range(300)]
