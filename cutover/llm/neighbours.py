Nearest neighbours: compare all queries of a bucket by a matrix product

Symptom: embedding_neighbours took 3094 CPU seconds per GB of input on 51,282 vectors, most of it in Python.
Evidence: 40 of about 60 task seconds went into the comparison of buckets, which handled each query of each bucket alone and made a small pandas table for it.
Fix: A matrix product finds the rows of a bucket that can be among the nearest of 16 queries at a time. Only those get their exact distance. Buckets and results go through Arrow tables.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 320 -> 215 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.13 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2949 -> 918 s, shuffle 3.24 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 1.25 GB, longest task 74 -> 21 s, peak JVM execution memory of a task 208 -> 247 MB; with hot keys, at 0.6 GB of input CPU 279 -> 247 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from cutover.llm.common import stored
 TABLES, PROBES = 8, 24
 #: Rows of a bucket that one task compares; larger buckets are parted.
 BLOCK_ROWS = 4096
+#: Queries that are compared with a block at once.
+QUERIES_AT_ONCE = 16
 
 
 def pseudo_rotation(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -59,24 +63,49 @@ def _hashed(rows: DataFrame, probes: int) -> DataFrame:
     return rows.mapInPandas(place, f"{schema}, table int, bucket int")
 
 
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix in double precision."""
+    return np.array(pc.list_flatten(vectors), "f8").reshape(len(vectors), -1)
+
+
+def possible_nearest(queries: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a row, by number: the ``count`` nearest rows of each query, all their ties and few others.
+
+    A matrix product gives all distances at once, but rounds otherwise than their definition. Pairs within the largest possible
+    difference stay in. Where squares would leave the range of doubles, all pairs do.
+    """
+    largest = max(np.abs(vectors).max(), np.abs(queries).max())
+    if not 1e-140 < largest < 1e140:
+        return np.nonzero(np.ones((len(queries), len(vectors))))
+    rounding = 16 * np.finfo(float).eps * (vectors.shape[1] * largest) ** 2
+    distance = np.square(vectors).sum(axis=1) - 2 * (queries @ vectors.T)  # squared, less the query's own square, which ranks nothing
+    last = min(count, len(vectors)) - 1
+    return np.nonzero(distance <= np.partition(distance, last, axis=1)[:, [last]] + rounding)
+
+
 def _nearest_in_blocks(index: DataFrame, probes: DataFrame, count: int) -> DataFrame:
     """The ``count`` nearest rows that each query finds in each block it probes."""
-
-    def compare(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(rows) and len(queries):
-            vectors, ids, places = np.stack(rows["vector"].to_numpy()).astype("f8"), rows["id"].to_numpy(), rows["place"].to_numpy()
-            for own, query_id, vector in zip(queries["place"], queries["id"], queries["vector"]):
-                distance = np.sqrt(np.square(vectors - np.asarray(vector, "f8")).sum(axis=1))
-                distance[places == own] = np.inf
-                limit = np.partition(distance, count - 1)[count - 1] if len(distance) > count else np.inf
-                near = np.flatnonzero((distance <= limit) & (places != own))
-                near = near[np.lexsort((places[near], ids[near], distance[near]))][:count]
-                found.append(pd.DataFrame({"query": own, "query_id": query_id, "place": places[near], "id": ids[near], "score": distance[near]}))
-        return pd.concat(found) if found else pd.DataFrame({c: [] for c in ("query", "query_id", "place", "id", "score")})
+    schema = pa.schema({"query": pa.int64(), "query_id": pa.int64(), "place": pa.int64(), "id": pa.int64(), "score": pa.float64()})
+
+    def compare(rows: pa.Table, queries: pa.Table) -> pa.Table:
+        found = [schema.empty_table()]
+        if rows.num_rows and queries.num_rows:
+            vectors, ids, places = _matrix(rows["vector"]), rows["id"].to_numpy(), rows["place"].to_numpy()
+            for start in range(0, queries.num_rows, QUERIES_AT_ONCE):
+                some = queries.slice(start, QUERIES_AT_ONCE)
+                asked, query_ids, own = _matrix(some["vector"]), some["id"].to_numpy(), some["place"].to_numpy()
+                query, row = possible_nearest(asked, vectors, count + 1)  # one more, as a query may find itself
+                query, row = query[others := own[query] != places[row]], row[others]
+                parts = [slice(n, n + BLOCK_ROWS) for n in range(0, max(1, len(row)), BLOCK_ROWS)]
+                distance = np.concatenate([np.sqrt(np.square(vectors[row[p]] - asked[query[p]]).sum(axis=1)) for p in parts])
+                order = np.lexsort((places[row], ids[row], distance, query))
+                order = order[np.arange(len(order)) - np.searchsorted(query, query) < count]
+                query, row = query[order], row[order]
+                found.append(pa.table([own[query], query_ids[query], places[row], ids[row], distance[order]], schema=schema))
+        return pa.concat_tables(found)
 
     keys = ["table", "bucket", "block"]
-    return index.groupBy(*keys).cogroup(probes.groupBy(*keys)).applyInPandas(
+    return index.groupBy(*keys).cogroup(probes.groupBy(*keys)).applyInArrow(
         compare, "query bigint, query_id bigint, place bigint, id bigint, score double"
     )
 

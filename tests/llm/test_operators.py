@@ -300,3 +300,24 @@ def test_neighbours(spark):
     assert hits >= 0.9 * 150
     few = neighbours.nearest_neighbours(table.where("i < 4"), "i", "v", F.col("i") == 0)
     assert sorted(r["i"] for r in few.collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("unit", [1e-200, 0.1, 1e200])
+def test_possible_nearest_rows_hold_all_ties(unit):
+    rows = np.random.default_rng(6).integers(-1, 2, (400, 4)) * unit
+    query, row = neighbours.possible_nearest(rows[:7], rows, 5)
+    with np.errstate(over="ignore"):
+        distance = np.sqrt(np.square(rows - rows[:7, None]).sum(axis=2))
+    nearest = distance <= np.sort(distance, axis=1)[:, [4]]
+    held = np.zeros_like(nearest)
+    held[query, row] = True
+    assert held[nearest].all() and (unit != 0.1 or held.sum() == nearest.sum())
+
+
+def test_neighbours_of_equal_vectors_and_repeated_ids(spark):
+    # More equal rows than a block holds; ties go to the smaller id, and rows without id take no part.
+    rows = [(n // 2, [1.0, 2.0, 2.0]) for n in range(10_000)] + [(None, [1.0, 2.0, 2.0]), (9000, [1.0, 2.0, 2.5]), (9001, [-1.0, 0.0, 3.0])]
+    table = spark.createDataFrame(rows, "i bigint, v array<float>")
+    found = neighbours.nearest_neighbours(table, "i", "v", F.col("i").isin(3, 9000), 5).orderBy("query_id", "rank", "i").collect()
+    assert [(r["i"], r["score"]) for r in found if r["query_id"] == 3] == [(i, 0.0) for i in (0, 0, 0, 0, 1, 1, 1, 1, 2, 2)]
+    assert [(r["i"], r["score"]) for r in found if r["query_id"] == 9000] == [(i, 0.5) for i in (0, 0, 1, 1, 2)]
