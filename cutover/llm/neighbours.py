Nearest neighbours: store each vector once with all its buckets

Symptom: embedding_neighbours still took 1350 CPU seconds per GB of input on 51,282 vectors; making the hash tables was its slowest stage.
Evidence: 11 task seconds there went into eight copies of each vector, which Python turned into objects, sent back and wrote. Every row's axes were sorted in full, though one is used.
Fix: Vectors stay in Arrow buffers and get one list of buckets, stored with a single copy. Spark makes the copies when it reads them. Only queries have their axes sorted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 320 -> 215 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.13 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2949 -> 918 s, shuffle 3.24 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 1.25 GB, longest task 74 -> 21 s, peak JVM execution memory of a task 208 -> 247 MB; with hot keys, at 0.6 GB of input CPU 279 -> 247 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cutover.llm.common import stored
+from cutover.llm.common import in_slices, stored
 
 #: Hash tables, and the buckets of each in which a query looks.
 TABLES, PROBES = 8, 24
 #: Rows of a bucket that one task compares; larger buckets are parted.
 BLOCK_ROWS = 4096
+#: Vectors that are hashed at once.
+HASHED_ROWS = 1000
 #: Queries that are compared with a block at once.
 QUERIES_AT_ONCE = 16
 
@@ -24,18 +26,18 @@ QUERIES_AT_ONCE = 16
 def pseudo_rotation(vectors: np.ndarray, seed: int) -> np.ndarray:
     """Turn vectors at random: three times, flip signs and apply a fast Hadamard transform.
 
-    Vectors are filled up with zeros to a power of two.
+    Vectors are filled up with zeros to a power of two. Returns a column for each, so that each step adds long rows.
     """
     size = 1 << max(1, (vectors.shape[1] - 1).bit_length())
-    turned = np.zeros((len(vectors), size))
-    turned[:, : vectors.shape[1]] = vectors
-    signs = np.random.default_rng(seed).choice([-1.0, 1.0], (3, size))
+    turned = np.zeros((size, len(vectors)))
+    turned[: vectors.shape[1]] = vectors.T
+    signs = np.random.default_rng(seed).choice([-1.0, 1.0], (3, size, 1))
     for flips in signs:
         turned *= flips
         step = 1
         while step < size:
-            pairs = turned.reshape(len(turned), -1, 2, step)
-            turned = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], axis=2).reshape(len(turned), size)
+            pairs = turned.reshape(-1, 2, step, len(vectors))
+            turned = np.stack([pairs[:, 0] + pairs[:, 1], pairs[:, 0] - pairs[:, 1]], axis=1).reshape(size, -1)
             step *= 2
     return turned
 
@@ -43,27 +45,31 @@ def pseudo_rotation(vectors: np.ndarray, seed: int) -> np.ndarray:
 def nearest_axes(vectors: np.ndarray, seed: int, count: int) -> np.ndarray:
     """The ``count`` signed axes next to each rotated vector, nearest first: n for +n, size + n for -n."""
     turned = pseudo_rotation(vectors, seed)
-    both = np.concatenate([turned, -turned], axis=1)
-    return np.argsort(-both, axis=1, kind="stable")[:, :count]
+    both = np.concatenate([turned, -turned])
+    return both.argmax(axis=0)[:, None] if count == 1 else np.argsort(-both, axis=0, kind="stable")[:count].T
 
 
 def _hashed(rows: DataFrame, probes: int) -> DataFrame:
-    """Each row once for each table and probed bucket."""
+    """Each row with its ``buckets``: the probed ones of the first table, then of the next."""
 
-    def place(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            if len(part):
-                vectors = np.stack(part["vector"].to_numpy()).astype("f8")
-                vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-                for table in range(TABLES):
-                    for bucket in nearest_axes(vectors, table, probes).T:
-                        yield part.assign(table=table, bucket=bucket)
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, HASHED_ROWS):
+            vectors = _matrix(batch["vector"])
+            vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+            buckets = np.concatenate([nearest_axes(vectors, table, probes) for table in range(TABLES)], axis=1).astype("i4")
+            ends = np.arange(len(buckets) + 1, dtype="i4") * buckets.shape[1]
+            yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(ends, buckets.ravel())], [*batch.schema.names, "buckets"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInPandas(place, f"{schema}, table int, bucket int")
+    return rows.mapInArrow(place, T.StructType([*rows.schema.fields, T.StructField("buckets", T.ArrayType(T.IntegerType()))]))
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+def _by_bucket(hashed: DataFrame, probes: int) -> DataFrame:
+    """Each row of ``_hashed`` once for each table and probed bucket."""
+    rows = hashed.select("*", F.posexplode("buckets").alias("at", "bucket"))
+    return rows.withColumn("table", F.floor(F.col("at") / probes).cast("int")).drop("buckets", "at")
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as the rows of a matrix in double precision."""
     return np.array(pc.list_flatten(vectors), "f8").reshape(len(vectors), -1)
 
@@ -135,7 +141,7 @@ def nearest_neighbours(vectors: DataFrame, id_column: str, vector_column: str, i
     rows = rows.where(F.size("vector") == common["size"])
     queries = rows.where("is_query").select("id", "vector", "place")
 
-    index = stored(_hashed(rows.select("id", "vector", "place"), 1), "hash_tables")
+    index = _by_bucket(stored(_hashed(rows.select("id", "vector", "place"), 1), "hash_tables"), 1)
     blocks = F.broadcast(index.groupBy("table", "bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")))
     index = index.join(blocks, ["table", "bucket"]).withColumn("block", F.pmod(F.xxhash64("place"), F.col("blocks"))).drop("blocks")
 
@@ -145,7 +151,7 @@ def nearest_neighbours(vectors: DataFrame, id_column: str, vector_column: str, i
         order = Window.partitionBy("query").orderBy("score", "id", "place")
         return stored(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count), "neighbours")
 
-    found = search(_hashed(queries, PROBES), index)
+    found = search(_by_bucket(_hashed(queries, PROBES), PROBES), index)
     full = found.where(F.col("rank") == count).select("query")
     short = queries.join(full, F.col("place") == F.col("query"), "left_anti")
     if not short.isEmpty():

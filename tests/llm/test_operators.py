@@ -321,3 +321,13 @@ def test_neighbours_of_equal_vectors_and_repeated_ids(spark):
     found = neighbours.nearest_neighbours(table, "i", "v", F.col("i").isin(3, 9000), 5).orderBy("query_id", "rank", "i").collect()
     assert [(r["i"], r["score"]) for r in found if r["query_id"] == 3] == [(i, 0.0) for i in (0, 0, 0, 0, 1, 1, 1, 1, 2, 2)]
     assert [(r["i"], r["score"]) for r in found if r["query_id"] == 9000] == [(i, 0.5) for i in (0, 0, 1, 1, 2)]
+
+
+def test_each_vector_is_hashed_in_one_row(spark):
+    # Equal coordinates leave several axes at the same distance; the first of them counts, however many are asked for.
+    vectors = np.array([[1.0, 0.0, 0.0], [1.0, 1.0, 0.0], [-3.0, 1.0, 2.0]])
+    table = spark.createDataFrame([(v.tolist(),) for v in vectors], "vector array<double>")
+    axes = [neighbours.nearest_axes(vectors / np.abs(vectors).max(axis=1, keepdims=True), seed, 3) for seed in range(neighbours.TABLES)]
+    for probes in (1, 3):
+        hashed = {tuple(r["vector"]): r["buckets"] for r in neighbours._hashed(table, probes).collect()}
+        assert hashed == {tuple(v): [int(b) for table in axes for b in table[n][:probes]] for n, v in enumerate(vectors)}
