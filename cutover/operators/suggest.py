Mapping suggestion: compare all new tables in one join, with one row per loan

Symptom: mapping_suggestion shuffled 41 MB and read 83 MB back for 0.01 GB of loan tables.
Evidence: The old table was joined with each new table in turn, so its shuffled rows were read three times. Numbers and dates travelled as text. Every agreeing column pair became a row of its own before repeats of a loan were removed.
Fix: The new tables are put together and joined with the old one once, by sorting and merging, so no table that grows is broadcast. Values become text after the join. A loan's agreeing pairs stay in one row until they are counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 439 -> 315 s, shuffle 0.50 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 579 -> 114 MB; at 6 GB of input CPU 1269 -> 663 s, shuffle 2.47 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 1191 -> 227 MB; with hot keys, at 1 GB of input CPU 415 -> 293 s, shuffle 0.50 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 579 -> 114 MB.

@@ -14,10 +14,10 @@ def matching_columns(old: DataFrame, tables: dict[str, DataFrame], identity: str
     Columns: ``legacy_column``, ``source_table``, ``source_column``, ``agreeing`` and ``compared`` (identities with an old value and a
     row in that table). Values agree if neither is NULL and their texts are equal. Ties go to the first table, then column, by name.
     Without any agreement the names are NULL and both counts 0. An identity counts once, however many rows it has.
-    All column pairs of a table are compared in one join by identity; only pairs that agree leave it.
+    All column pairs are compared in one join by identity; only the numbers of pairs that agree leave it.
     """
     legacy = [c for c in old.columns if c != identity]
-    found = reduce(DataFrame.unionByName, [_agreeing(old, legacy, name, table, identity) for name, table in tables.items()])
+    found = _agreeing(old, legacy, tables, identity)
     count, column = F.col("identities"), F.col("source_column")
     by_table = found.groupBy("legacy_column", "source_table").agg(
         F.min(F.when(column.isNotNull(), F.struct((-count).alias("rank"), column))).alias("top"),
@@ -31,15 +31,32 @@ def matching_columns(old: DataFrame, tables: dict[str, DataFrame], identity: str
         *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("agreeing", "compared")])
 
 
-def _agreeing(old: DataFrame, legacy: list[str], name: str, table: DataFrame, identity: str) -> DataFrame:
-    """Identities for each pair of columns that agrees; a pair without new column counts those with an old value."""
-    new = [c for c in table.columns if c != identity]
-    joined = old.select(identity, F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in legacy]).alias("old")).join(
-        table.select(identity, F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in new]).alias("new")), identity)
-    pairs = [(c, None) for c in legacy] + [(c, n) for c in legacy for n in new]
-    hits = [F.when(F.col("old")[c].isNotNull() if n is None else F.col("old")[c] == F.col("new")[n], F.lit(i)) for i, (c, n) in enumerate(pairs)]
-    once = joined.select(identity, F.explode(F.array_compact(F.array(*hits))).alias("pair")).distinct()
-    pair = F.array(*[F.struct(F.lit(c).alias("legacy_column"), F.lit(n).cast("string").alias("source_column")) for c, n in pairs])
-    return once.groupBy("pair").agg(F.count(F.lit(1)).alias("identities")).select(
-        F.lit(name).alias("source_table"), F.element_at(pair, F.col("pair") + 1).alias("names"), "identities"
-    ).select("source_table", "names.*", "identities")
+def _agreeing(old: DataFrame, legacy: list[str], tables: dict[str, DataFrame], identity: str) -> DataFrame:
+    """Identities for each pair of columns that agrees; a pair without new column counts those with an old value.
+
+    The rows of all new tables meet the old ones in one join, so each row is shuffled once. New tables are as long as the old one, however
+    small their files are, so they are sorted and merged, never broadcast.
+    """
+    def renamed(table: DataFrame, columns: list[str], prefix: str) -> DataFrame:
+        return table.select(F.col(f"`{identity}`").alias("identity"), *[F.col(f"`{c}`").alias(f"{prefix}_{i}") for i, c in enumerate(columns)])
+
+    new = {name: [c for c in table.columns if c != identity] for name, table in tables.items()}
+    sides = [renamed(table, new[name], f"new_{t}").withColumn("table", F.lit(t)) for t, (name, table) in enumerate(tables.items())]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
+    joined = renamed(old, legacy, "old").join(rows.hint("merge"), "identity")
+    # Values become texts after the join: as numbers and dates they are shorter.
+    texts = joined.select("identity", "table", *[F.col(c).cast("string").alias(c) for c in joined.columns if c not in ("identity", "table")])
+
+    pairs, agreeing = [], F.lit(None)
+    for t, (name, columns) in enumerate(new.items()):
+        hits = []
+        for i, c in enumerate(legacy):
+            value = F.col(f"old_{i}")
+            for n, hit in [(None, value.isNotNull()), *[(n, value == F.col(f"new_{t}_{k}")) for k, n in enumerate(columns)]]:
+                hits.append(F.when(hit, F.lit(len(pairs))))
+                pairs.append((name, c, n))
+        agreeing = F.when(F.col("table") == t, F.array_compact(F.array(*hits))).otherwise(agreeing)
+    once = texts.select("identity", agreeing.alias("pairs")).groupBy("identity").agg(F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+    named = F.array(*[F.struct(*[F.lit(v).cast("string").alias(k) for k, v in zip(("source_table", "legacy_column", "source_column"), p)]) for p in pairs])
+    return once.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("identities")).select(
+        F.element_at(named, F.col("pair") + 1).alias("names"), "identities").select("names.*", "identities")

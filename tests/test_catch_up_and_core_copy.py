@@ -132,3 +132,12 @@ def test_column_suggestions_count_an_identity_once(spark):
               "s": spark.createDataFrame([(1, "a"), (3, None)], "id int, label string")}
     found = {r[0]: tuple(r)[1:] for r in matching_columns(old, tables, "id").collect()}
     assert found == {"name": ("t", "label", 2, 2), "size": ("t", "mixed", 2, 2), "gone": (None, None, 0, 0)}
+
+
+def test_column_suggestions_shuffle_each_row_once(spark):
+    old = spark.sql("SELECT * FROM VALUES (1, 'a', 7), (1, 'b', 7), (2, 'b', null), (null, 'c', 8) t(id, name, size)")
+    same = {name: old.selectExpr("id", f"name {name}_name", f"cast(size AS string) {name}_size") for name in ("s", "t")}
+    found = matching_columns(old, same, "id")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [("name", "s", "s_name", 2, 2), ("size", "s", "s_size", 1, 1)]
+    assert plan.count("SortMergeJoin [identity") == 1 and plan.count("Exchange hashpartitioning(identity") == 2
