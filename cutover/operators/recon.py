@@ -190,6 +190,30 @@ def _side(df: DataFrame, identity: str, compare: list[str], is_old: bool, weight
     )
 
 
+def _groups(old_side: DataFrame, view_side: DataFrame) -> DataFrame:
+    """Row counts and the smallest row of both sides for each identity: ``(__id, n_old, n_view, old, view)``."""
+    is_old = F.col("__is_old")
+    return old_side.unionByName(view_side).groupBy("__id").agg(
+        F.sum(F.when(is_old, F.col("__n")).otherwise(0)).alias("n_old"),
+        F.sum(F.when(~is_old, F.col("__n")).otherwise(0)).alias("n_view"),
+        F.min(F.when(is_old, F.col("__row"))).alias("old"),
+        F.min(F.when(~is_old, F.col("__row"))).alias("view"),
+    )
+
+
+def _joined_groups(old_side: DataFrame, view_side: DataFrame) -> DataFrame:
+    """The rows of ``_groups`` for a view that is distributed by identity: only the old side is shuffled.
+
+    A join doesn't match NULL with NULL, so rows without identity are grouped on their own.
+    """
+    known = F.col("__id").isNotNull()
+    old, view = (side.where(known).groupBy("__id").agg(F.sum("__n").alias(f"n_{name}"), F.min("__row").alias(name))
+                 for name, side in (("old", old_side), ("view", view_side)))
+    counts = [F.coalesce(n, F.lit(0).cast("bigint")).alias(n) for n in ("n_old", "n_view")]
+    joined = old.join(view, "__id", "full").select("__id", *counts, "old", "view")
+    return joined.unionByName(_groups(old_side.where(~known), view_side.where(~known)))
+
+
 def reconcile(
     old: DataFrame,
     view: DataFrame,
@@ -199,13 +223,16 @@ def reconcile(
     retired: set[str] | frozenset[str] = frozenset(),
     view_identity: str | None = None,
     view_weight: str | None = None,
+    view_by_identity: bool = False,
 ) -> Reconciliation:
     """Compare ``old`` and ``view`` keyed by ``identity``.
 
     ``compare`` defaults to every old column but the identity. Types are compared as typed
     values; where the two sides disagree on a column's type, both are compared as text.
     ``view_weight`` names a column saying how many view rows a row stands for, so a view whose
-    repeats come from a join can be reconciled from a pre-aggregated side.
+    repeats come from a join can be reconciled from a pre-aggregated side. ``view_by_identity`` says that
+    the view joins its tables by the identity. Its rows then lie together already, so they are counted in
+    place and joined with the old ones, instead of being shuffled again.
     """
     view_identity = view_identity or identity
     if compare is None:
@@ -215,17 +242,10 @@ def reconcile(
     casts = {c: T.StringType() for c in compare if old_types[c] != view_types[c]}
     types = [casts.get(c, old_types[c]) for c in compare]
 
-    sides = _side(old, identity, compare, True, None, casts).unionByName(
-        _side(view.withColumnRenamed(view_identity, identity) if view_identity != identity else view,
-              identity, compare, False, view_weight, casts)
-    )
-    is_old = F.col("__is_old")
-    grouped = sides.groupBy("__id").agg(
-        F.sum(F.when(is_old, F.col("__n")).otherwise(0)).alias("n_old"),
-        F.sum(F.when(~is_old, F.col("__n")).otherwise(0)).alias("n_view"),
-        F.min(F.when(is_old, F.col("__row"))).alias("old"),
-        F.min(F.when(~is_old, F.col("__row"))).alias("view"),
-    )
+    old_side = _side(old, identity, compare, True, None, casts)
+    view_side = _side(view.withColumnRenamed(view_identity, identity) if view_identity != identity else view,
+                      identity, compare, False, view_weight, casts)
+    grouped = _joined_groups(old_side, view_side) if view_by_identity else _groups(old_side, view_side)
     differs = []
     for i, c in enumerate(compare):
         o, v = F.col("old")[c], F.col("view")[c]

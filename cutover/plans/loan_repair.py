@@ -34,7 +34,7 @@ def repaired_tables(spark: SparkSession, base_dir: str, ws: Workspace) -> dict[s
 def _compare(spark: SparkSession, base_dir: str, ws: Workspace, definition: ViewDefinition) -> DataFrame:
     """Compare the old table with the view over the tables as they are now, and record it; the identities that don't match."""
     view = loans.view_rows(spark, base_dir, definition, repaired_tables(spark, base_dir, ws))
-    result = loans.loan_reconciliation(spark, base_dir, view=view)
+    result = loans.loan_reconciliation(spark, base_dir, view=view, view_by_identity=True)
     return loans.record_comparison(spark, ws, result, loans.LOAN_STATUS_V2.version)[1].frame
 
 

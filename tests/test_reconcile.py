@@ -62,6 +62,20 @@ def test_one_shuffle_and_no_python_in_reconcile(spark, sf001):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_a_view_joined_by_identity_is_not_shuffled_again(spark):
+    old = spark.sql("SELECT * FROM VALUES (1, 'a', 1), (1, 'b', 2), (2, 'a', 1), (3, 'a', null), (4, 'a', 1), (null, 'z', 1), (null, 'y', 1) t(id, name, size)")
+    names = spark.sql("SELECT * FROM VALUES (1, 'a'), (2, 'a'), (2, 'a'), (3, 'a'), (5, 'e'), (null, 'y') t(id, name)")
+    sizes = spark.sql("SELECT * FROM VALUES (1, 1), (3, 3), (5, 5) t(id, size)")
+    view = names.join(sizes.hint("merge"), "id", "left")
+    plain, joined = (recon.reconcile(old, view, "id", view_by_identity=known).frame for known in (False, True))
+    # Two shuffles are those of the view's own join; the third is that of the old rows.
+    plan = joined.where("__id > 0")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert joined.schema.simpleString() == plain.schema.simpleString()
+    assert sorted(map(str, joined.collect())) == sorted(map(str, plain.collect()))
+    assert {r["klass"] for r in joined.collect()} == {recon.MATCHED, recon.OLD_ONLY, recon.VIEW_ONLY, recon.INFLATED, recon.MISMATCHED}
+
+
 def test_digest_never_turns_equal_rows_into_mismatches(spark, sf001):
     old = spark.read.parquet(f"{sf001}/legacy_loan_application.parquet")
     row = recon.reconcile_digest(old, old, "application_id").first()
